@@ -1,0 +1,32 @@
+"""Transform-stage jobs against independent DuckDB reference SQL."""
+
+import pytest
+
+from clicktrail.jobs import transform
+from clicktrail.operators import encoding, features
+from clicktrail.operators.extract import EXTRACT_EVENTS_SQL
+from tests.compare import assert_same_as_sql
+
+CASES = [
+    (transform.hourly_funnel, features.HOURLY_FUNNEL_SQL),
+    (transform.hourly_page_views, features.HOURLY_PAGE_VIEWS_SQL),
+    (transform.journey_totals, features.JOURNEY_TOTALS_SQL),
+    (transform.first_event_type, features.FIRST_EVENT_TYPE_SQL),
+    (transform.pivot_event_types, features.PIVOT_EVENT_TYPES_SQL),
+    (transform.category_labels, encoding.CATEGORY_LABELS_SQL),
+    (transform.fit_category_index, encoding.FIT_CATEGORY_INDEX_SQL),
+    (transform.encode_with_saved_vocab, encoding.ENCODE_WITH_SAVED_VOCAB_SQL),
+    (transform.vocabulary_drift, encoding.VOCABULARY_DRIFT_SQL),
+    (transform.unseen_label_rate, encoding.UNSEEN_LABEL_RATE_SQL),
+    (transform.journey_features, features.JOURNEY_FEATURES_SQL),
+    (transform.journey_features_saved_vocab, features.JOURNEY_FEATURES_SAVED_VOCAB_SQL),
+]
+
+
+def test_flat_events_match_sql(spark, sf001):
+    assert_same_as_sql(transform.flat_events(spark, sf001), sf001, EXTRACT_EVENTS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, sf001, job, sql):
+    assert_same_as_sql(job(spark, sf001), sf001, sql)
