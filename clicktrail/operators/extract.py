@@ -45,7 +45,7 @@ def extract_events(raw: DataFrame, tz: str = "UTC", keep: tuple[str, ...] = ())
     )
 
 
-def _duckdb_instant(t: str) -> str:
+def duckdb_instant(t: str) -> str:
     """DuckDB expression for the UTC instant of date text ``t`` (same rules as Spark side)."""
     iso = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})"
     suffix = rf"regexp_extract({t}, '(Z|[+-]\d{{2}}:\d{{2}})$', 1)"
@@ -74,7 +74,7 @@ def _duckdb_instant(t: str) -> str:
     )
 
 
-def _duckdb_flat_select(source: str, extra: str = "") -> str:
+def duckdb_flat_select(source: str, extra: str = "") -> str:
     cols = []
     raw_types = {"Type_Value", "IsReferral", "IsProcessedIp", "Agent_Device_IsSpider", "IsDirect"}
     for field in FLAT_SCHEMA.fields:
@@ -83,7 +83,7 @@ def _duckdb_flat_select(source: str, extra: str = "") -> str:
             src = RAW_TO_FLAT[n]
             cols.append(f"{src} AS {n}" if src in raw_types else f"nullif({src}, '') AS {n}")
         elif n in RAW_DATE_COLUMNS:
-            cols.append(f"{_duckdb_instant(f'nullif({RAW_DATE_COLUMNS[n]}, {chr(39)}{chr(39)})')} AS {n}")
+            cols.append(f"{duckdb_instant(f'nullif({RAW_DATE_COLUMNS[n]}, {chr(39)}{chr(39)})')} AS {n}")
     inner = f"SELECT {', '.join(cols)}, CAST(batch_date AS DATE) AS batch_date{extra} FROM {source}"
     outer = []
     for n in FLAT_SCHEMA.fieldNames():
@@ -100,7 +100,7 @@ def _duckdb_flat_select(source: str, extra: str = "") -> str:
 
 
 # Reference SQL (DuckDB) for the flat table in UTC over a ``raw_events`` view.
-EXTRACT_EVENTS_SQL = _duckdb_flat_select("raw_events")
+EXTRACT_EVENTS_SQL = duckdb_flat_select("raw_events")
 
 
 def with_flat(sql: str) -> str:
