@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.jobs.transform import flat_events
-from clicktrail.operators import quality, reports
+from clicktrail.operators import approx, quality, reports
 from clicktrail.operators.extract import extract_events
 from clicktrail.sources.tables import read_raw_events, read_table
 
@@ -135,3 +135,23 @@ def referrer_hosts(spark: SparkSession, root: str) -> DataFrame:
 def calendar_columns(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Local date, weekday and hour of every event in the zone ``tz``."""
     return flat_events(spark, root, tz).select("id_binary", "create_date", "date", "weekday", "hour")
+
+
+def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors per customer and event date."""
+    return approx.approx_distinct_users(flat_events(spark, root))
+
+
+def approx_journey_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, approximate median, 90th and 99th percentile journey sizes."""
+    return approx.approx_journey_size_quantiles(flat_events(spark, root))
+
+
+def approx_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated rows per category label from a count-min sketch."""
+    return approx.approx_label_counts(flat_events(spark, root))
+
+
+def approx_top_referrer_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter referrer hosts with estimated counts."""
+    return approx.approx_top_referrer_hosts(flat_events(spark, root))
