@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.operators.extract import extract_events
-from clicktrail.schemas import FLAT_COLUMNS
+from clicktrail.schemas import INGEST_COLUMNS
 from clicktrail.sources import json_lines
 from clicktrail.sources.tables import read_table
 
-INGEST_COLUMNS = ["file_name", "line_no", *FLAT_COLUMNS]
-
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_json").select("file_name", "line_no", "body")

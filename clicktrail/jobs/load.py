@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.jobs.transform import flat_events
 from clicktrail.operators import export, features, quality
-from clicktrail.plans import daily
+from clicktrail.plans import daily, incremental
 from clicktrail.schemas import FEATURE_SCHEMA, FLAT_SCHEMA
 from clicktrail.session import materialize, scratch_path
 from clicktrail.sources.csv_files import read_csv, write_csv
@@ -135,3 +135,19 @@ def batch_journey_features(spark: SparkSession, root: str, out: str | None = Non
     daily.extract_stage(raw, layout, days)
     daily.transform_stage(spark, layout, days)
     return daily.batch_features(spark, layout, days)
+
+
+def upsert_daily_customer_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge every batch in date order into per-customer, per-event-date traffic."""
+    store = incremental.MergeStore(_out(spark, out, "daily-stats"))
+    incremental.merge_batches(
+        spark, store, flat_events(spark, root), incremental.merge_daily_customer_stats
+    )
+    return incremental.read_daily_customer_stats(spark, store)
+
+
+def upsert_journey_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge every batch in date order into the cumulative per-journey state."""
+    store = incremental.MergeStore(_out(spark, out, "journey-state"))
+    incremental.merge_batches(spark, store, flat_events(spark, root), incremental.merge_journey_state)
+    return incremental.read_journey_state(spark, store)

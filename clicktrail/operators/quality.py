@@ -215,3 +215,19 @@ DEDUPE_EVENTS_SQL = with_flat(
     "(SELECT *, row_number() OVER (PARTITION BY id_binary ORDER BY batch_date) AS r FROM flat) "
     "WHERE r = 1"
 )
+
+# Reference SQL (DuckDB): the merged tables' final content equals counts over distinct events.
+UPSERT_DAILY_CUSTOMER_STATS_SQL = with_flat(
+    "SELECT customer_binary, date, count(*) AS n_events, count(*) FILTER (WHERE url IS NOT "
+    "NULL) AS n_views, count(DISTINCT user_binary) AS n_users FROM (SELECT * FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY id_binary ORDER BY batch_date) AS r FROM flat) WHERE "
+    "r = 1) GROUP BY ALL"
+)
+UPSERT_JOURNEY_STATE_SQL = with_flat(
+    "SELECT customer_binary, user_binary, min(create_date) AS first_seen, max(create_date) AS "
+    "last_seen, count(*) AS n_events, count(url) AS n_views, count(url) FILTER (WHERE "
+    "type_value = 5) AS n_purchase_views, arg_min(type_value, (create_date IS NULL, "
+    "create_date, id_binary)) AS first_type, max(batch_date) AS last_batch FROM (SELECT * FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY id_binary ORDER BY batch_date) AS r FROM flat "
+    "WHERE user_binary IS NOT NULL) WHERE r = 1) GROUP BY ALL"
+)
