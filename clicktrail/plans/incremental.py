@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from clicktrail.operators.features import earliest_event
@@ -31,13 +32,20 @@ STATE_COLUMNS = [
 ]
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A stored table, or None before its first write; a declared schema keeps partition
+    column types fixed even when every stored value of one is null."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
 
+def _events_schema(batch: DataFrame) -> T.StructType:
+    return T.StructType([*batch.schema.fields, T.StructField("merged_in", T.DateType())])
+
+
 class MergeStore:
     """Folders of one merged table."""
 
@@ -81,7 +89,8 @@ def _fresh_events(
     one_copy = batch.dropDuplicates(["id_binary"])
     dates = [r["date"] for r in one_copy.select("date").distinct().collect()]
     committed = store.committed(spark)
-    seen = _read(spark, store.events)
+    schema = _events_schema(one_copy)
+    seen = _read(spark, store.events, schema)
     if seen is not None and committed:
         seen = seen.where(_date_filter(dates) & F.col("merged_in").isin([F.lit(d) for d in committed]))
         one_copy = one_copy.join(seen.select("id_binary"), "id_binary", "left_anti")
@@ -92,7 +101,7 @@ def _fresh_events(
         .partitionBy("merged_in", "date")
         .parquet(store.events)
     )
-    stored = spark.read.parquet(store.events).where(F.col("merged_in") == F.lit(batch_date))
+    stored = _read(spark, store.events, schema).where(F.col("merged_in") == F.lit(batch_date))
     return stored, dates, committed
 
 
@@ -103,8 +112,9 @@ def merge_daily_customer_stats(
     if batch_date in store.committed(spark):
         return
     cols = ["id_binary", "customer_binary", "date", "user_binary", "url"]
-    _, dates, committed = _fresh_events(spark, store, flat_batch.select(*cols), batch_date)
-    counted = spark.read.parquet(store.events).where(
+    batch = flat_batch.select(*cols)
+    _, dates, committed = _fresh_events(spark, store, batch, batch_date)
+    counted = _read(spark, store.events, _events_schema(batch)).where(
         _date_filter(dates) & F.col("merged_in").isin([F.lit(d) for d in [*committed, batch_date]])
     )
     stats = counted.groupBy("customer_binary", "date").agg(
@@ -122,7 +132,16 @@ def merge_daily_customer_stats(
 
 
 def read_daily_customer_stats(spark: SparkSession, store: MergeStore) -> DataFrame:
-    return spark.read.parquet(store.stats).select(*STATS_COLUMNS)
+    schema = T.StructType(
+        [
+            T.StructField("customer_binary", T.StringType()),
+            T.StructField("n_events", T.LongType()),
+            T.StructField("n_views", T.LongType()),
+            T.StructField("n_users", T.LongType()),
+            T.StructField("date", T.DateType()),
+        ]
+    )
+    return spark.read.schema(schema).parquet(store.stats).select(*STATS_COLUMNS)
 
 
 def _add(a: str, b: str) -> F.Column:
