@@ -22,10 +22,6 @@ NUMBER_LONG = r'^\{\s*"\$numberLong"\s*:\s*"(\d{1,15})"\s*\}$'
 EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, ISO_INSTANT, group)
-
-
 def parse_event_time(text: Column | str) -> Column:
     """UTC instant of an exported date text, or null when the text is not a valid date.
 
@@ -35,25 +31,28 @@ def parse_event_time(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     is_iso = t.rlike(ISO_INSTANT)
-    fraction = F.rpad(F.substring(F.coalesce(_part(t, 7), F.lit("")), 1, 6), 6, "0")
-    seconds = F.concat(_part(t, 6), F.lit("."), fraction).try_cast("decimal(8,6)")
-    whole_seconds = _part(t, 6).try_cast("int")
+
+    # Once the shape is validated every field sits at a fixed position.
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    tail = F.substring(t, 20, 40)  # optional fraction, then the zone
+    fraction = F.regexp_extract(tail, r"^\.(\d{1,6})", 1)
+    seconds = F.concat(F.substring(t, 18, 2), F.lit("."), F.rpad(fraction, 6, "0"))
     wall = F.try_make_timestamp_ntz(
-        _part(t, 1).try_cast("int"),
-        _part(t, 2).try_cast("int"),
-        _part(t, 3).try_cast("int"),
-        _part(t, 4).try_cast("int"),
-        _part(t, 5).try_cast("int"),
-        seconds,
+        field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
+        seconds.try_cast("decimal(8,6)"),
     )
-    off_h, off_m = _part(t, 10).try_cast("int"), _part(t, 11).try_cast("int")
-    offset_minutes = (
-        F.when(_part(t, 8) == "Z", F.lit(0))
-        .when((off_h <= 23) & (off_m <= 59), (off_h * 60 + off_m) * F.when(_part(t, 9) == "-", -1).otherwise(1))
+    zone = F.regexp_extract(tail, r"(Z|[+-]\d{2}:\d{2})$", 1)
+    off_h = F.substring(zone, 2, 2).try_cast("int")
+    off_m = F.substring(zone, 5, 2).try_cast("int")
+    sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
+    offset_minutes = F.when(zone == "Z", F.lit(0)).when(
+        (off_h <= 23) & (off_m <= 59), (off_h * 60 + off_m) * sign
     )
     # Seconds must be 00-59: make_timestamp would roll 60 over into the next minute.
     iso_instant = F.when(
-        is_iso & (whole_seconds <= 59) & offset_minutes.isNotNull(),
+        (field(18, 2) <= 59) & offset_minutes.isNotNull(),
         F.timestamp_add("MINUTE", -offset_minutes, wall),
     )
     millis = (

@@ -38,9 +38,7 @@ def stored_features(spark: SparkSession, root: str) -> DataFrame:
 def extract_events(spark: SparkSession, root: str, out: str | None = None, tz: str = "UTC") -> DataFrame:
     """Store the flat table by batch date and return it as stored."""
     layout = daily.Layout(_out(spark, out, "extract"))
-    raw = read_raw_events(spark, root)
-    days = [r["batch_date"] for r in raw.select("batch_date").distinct().collect()]
-    daily.extract_stage(raw, layout, daily._dates(days), tz)
+    daily.extract_stage(read_raw_events(spark, root), layout, None, tz)
     return spark.read.parquet(layout.flat).select(*FLAT_SCHEMA.fieldNames())
 
 

@@ -16,7 +16,6 @@ from clicktrail.functions.labels import label_columns
 from clicktrail.operators.extract import with_flat
 from clicktrail.operators.ranking import bounded_row_numbers
 from clicktrail.schemas import LABEL_COLUMNS
-from clicktrail.session import materialize
 
 VOCAB_COLUMNS = ["column_name", "label", "n", "label_index"]
 
@@ -43,9 +42,8 @@ def label_counts(
 
 def rank_vocabulary(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Index labels 0..k-1 per column (and group) by count descending, then label bytes."""
-    stored = materialize(counts, "label-counts")
     ranked = bounded_row_numbers(
-        stored, [F.desc("n"), F.asc("label")], [*group_cols, "column_name"], "_rank"
+        counts, [F.desc("n"), F.asc("label")], [*group_cols, "column_name"], "_rank"
     )
     return ranked.select(
         *group_cols,

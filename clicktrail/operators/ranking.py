@@ -98,7 +98,8 @@ def bounded_row_numbers(
     """Row numbers that pick the plan by size: a window when the whole input is at most
     ``local_limit`` rows (so no group can exceed it), the range-sorted plan otherwise.
 
-    ``df`` should be a stored table: its size is counted first.
+    ``df`` is counted first, so it should be cheap to evaluate twice (stored, or a small
+    aggregate of a stored table).
     """
     if df.count() <= local_limit:
         return small_row_numbers(df, order_by, partition_by, name)

@@ -51,7 +51,10 @@ def _dates(days: Iterable) -> list[dt.date]:
     return sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
 
 
-def _in(days: Sequence[dt.date]):
+def _in(days: Sequence[dt.date] | None):
+    """Filter on the batch dates ``days``; ``None`` keeps every date."""
+    if days is None:
+        return F.lit(True)
     return F.col("batch_date").isin([F.lit(d) for d in days])
 
 
@@ -64,8 +67,11 @@ def _write_by_day(df: DataFrame, path: str) -> None:
     )
 
 
-def extract_stage(raw: DataFrame, layout: Layout, days: Sequence[dt.date], tz: str = "UTC") -> None:
-    """Store the flat events of the batches ``days``, replacing only those dates."""
+def extract_stage(
+    raw: DataFrame, layout: Layout, days: Sequence[dt.date] | None, tz: str = "UTC"
+) -> None:
+    """Store the flat events of the batches ``days`` (all when None), replacing only the
+    dates written."""
     _write_by_day(extract_events(raw.where(_in(days)), tz), layout.flat)
 
 

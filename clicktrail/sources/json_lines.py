@@ -107,9 +107,11 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     (null for a good event line)."""
     text = F.col(body)
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    parsed = lines.withColumn("_v", F.when(single, F.try_parse_json(text)))
+    # Generated once per line: a generator output cannot be inlined into later projections
+    # or filters, so the text is parsed once however many fields are read from it.
+    parsed = lines.select("*", F.explode(F.array(F.when(single, F.try_parse_json(text)))).alias("_v"))
     pv = F.col("_v")
-    parsed = parsed.withColumn("_kinds", _path_kinds(pv))
+    parsed = parsed.select("*", F.explode(F.array(_path_kinds(pv))).alias("_kinds"))
     allowed = F.array(*[F.lit(_allowed(exp)) for _, exp in DECLARED_PATHS])
     fits = F.zip_with(
         F.col("_kinds"),

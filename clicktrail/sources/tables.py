@@ -17,9 +17,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, which then also run
+    every per-row expression up to the first shuffle. Large tables already split into many
+    more partitions than cores and are left alone. Filters and column selections still reach
+    the scan: Catalyst pushes them below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table of the deployment rooted at ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return widen(spark.read.parquet(table_path(root, name)))
 
 
 def read_raw_events(spark: SparkSession, root: str) -> DataFrame:

@@ -39,8 +39,9 @@ def test_feature_pass_over_events_is_jvm_only(spark, sf001):
     combos = event_combos(extract_events(read_raw_events(spark, sf001)))
     plan = _plan(combos)
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Exchange") == 1  # partial aggregates, shuffled once
-    assert "partial_" in combos._jdf.queryExecution().executedPlan().toString() or "HashAggregate" in plan
+    # Events are shuffled once, as partial aggregates keyed by the combination.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_count" in plan
 
 
 def test_flagship_has_no_python_evaluation(spark, sf001):
