@@ -226,8 +226,10 @@ UPSERT_DAILY_CUSTOMER_STATS_SQL = with_flat(
 UPSERT_JOURNEY_STATE_SQL = with_flat(
     "SELECT customer_binary, user_binary, min(create_date) AS first_seen, max(create_date) AS "
     "last_seen, count(*) AS n_events, count(url) AS n_views, count(url) FILTER (WHERE "
-    "type_value = 5) AS n_purchase_views, arg_min(type_value, (create_date IS NULL, "
-    "create_date, id_binary)) AS first_type, max(batch_date) AS last_batch FROM (SELECT * FROM "
-    "(SELECT *, row_number() OVER (PARTITION BY id_binary ORDER BY batch_date) AS r FROM flat "
-    "WHERE user_binary IS NOT NULL) WHERE r = 1) GROUP BY ALL"
+    "type_value = 5) AS n_purchase_views, any_value(first_type) AS first_type, max(batch_date) "
+    "AS last_batch FROM (SELECT *, first_value(type_value) OVER (PARTITION BY customer_binary, "
+    "user_binary ORDER BY create_date NULLS LAST, id_binary NULLS LAST ROWS BETWEEN UNBOUNDED "
+    "PRECEDING AND UNBOUNDED FOLLOWING) AS first_type FROM (SELECT * FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY id_binary ORDER BY batch_date) AS r FROM flat WHERE "
+    "user_binary IS NOT NULL) WHERE r = 1)) GROUP BY customer_binary, user_binary"
 )
