@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,21 +88,31 @@ def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date]
     _write_by_day(result.features, layout.features)
 
 
-def load_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date]) -> None:
-    """Number each day's customers, export them per customer and store the manifest."""
+def load_stage(
+    spark: SparkSession, layout: Layout, days: Sequence[dt.date], parallel_days: int = 4
+) -> None:
+    """Number each day's customers, export them per customer and store the manifest.
+
+    Each day's export folder is replaced by its own write; up to ``parallel_days`` of those
+    writes run at once, sharing the cluster.
+    """
     features = spark.read.parquet(layout.features).where(_in(days))
     numbers = number_customers(features, ["batch_date"])
-    manifests = []
-    for day in days:
+
+    def export_day(day: dt.date) -> DataFrame:
         one_day = features.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
         day_numbers = numbers.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
         manifest = write_customer_export(one_day, day_numbers, layout.export_day(day))
-        manifests.append(manifest.select(F.lit(day).alias("batch_date"), *MANIFEST_COLUMNS))
-    if manifests:
-        union = manifests[0]
-        for m in manifests[1:]:
-            union = union.unionByName(m)
-        _write_by_day(union.select(*MANIFEST_COLUMNS, "batch_date"), layout.manifest)
+        return manifest.select(F.lit(day).alias("batch_date"), *MANIFEST_COLUMNS)
+
+    if not days:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(days)))) as pool:
+        manifests = list(pool.map(export_day, days))
+    union = manifests[0]
+    for m in manifests[1:]:
+        union = union.unionByName(m)
+    _write_by_day(union.select(*MANIFEST_COLUMNS, "batch_date"), layout.manifest)
 
 
 def finished_dates(spark: SparkSession, layout: Layout) -> set[dt.date]:
