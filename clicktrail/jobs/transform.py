@@ -82,3 +82,18 @@ def journey_features_saved_vocab(spark: SparkSession, root: str) -> DataFrame:
     """The feature table with labels encoded by the stored vocabulary."""
     saved = encoding.saved_vocabulary(read_table(spark, root, "saved_vocab"))
     return features.journey_features(flat_events(spark, root), vocabulary=saved).features
+
+
+def attach_hourly_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per event with a visitor, its hour group's product, cart and purchase views."""
+    return features.attach_hourly_funnel(flat_events(spark, root))
+
+
+def attach_hourly_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Per event with a visitor, its hour group's page views."""
+    return features.attach_hourly_page_views(flat_events(spark, root))
+
+
+def attach_journey(spark: SparkSession, root: str) -> DataFrame:
+    """Per event with a visitor, its journey's view totals and first event type."""
+    return features.attach_journey(flat_events(spark, root))

@@ -278,3 +278,61 @@ JOURNEY_FEATURES_SAVED_VOCAB_SQL = _duck_features(
     "CAST(coalesce((SELECT label_index FROM saved s WHERE s.column_name = '{c}' AND s.label = "
     "l.{c}), (SELECT k FROM saved_size z WHERE z.column_name = '{c}')) AS DOUBLE)",
 )
+
+
+def _attach(flat: DataFrame, keys, aggregates, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Group counts repeated once per event of the group (events with a visitor only).
+
+    Every row of a group carries the same values, so the group is counted once and expanded
+    by its event count instead of joining counts back onto events by a possibly hot key.
+    """
+    known = flat.where(F.col("user_binary").isNotNull())
+    groups = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_events"), *aggregates)
+    return repeat_rows(groups, "_events", chunk_rows, shuffle_partitions(flat.sparkSession))
+
+
+def attach_hourly_funnel(flat: DataFrame, funnel: Mapping[str, int] = DEFAULT_FUNNEL) -> DataFrame:
+    """Per event with a visitor, its hour group's product, cart and purchase views."""
+    return _attach(flat, HOUR_KEYS, funnel_counts(funnel, "hour", page=False))
+
+
+def attach_hourly_page_views(flat: DataFrame) -> DataFrame:
+    """Per event with a visitor, its hour group's views of any type."""
+    return _attach(flat, HOUR_KEYS, [F.count("url").alias("page_views_hour")])
+
+
+def attach_journey(flat: DataFrame, funnel: Mapping[str, int] = DEFAULT_FUNNEL) -> DataFrame:
+    """Per event with a visitor, its journey's view totals and first event type."""
+    attached = _attach(
+        flat, JOURNEY_KEYS, [*funnel_counts(funnel, "journey"), earliest_event().alias("_first")]
+    )
+    return attached.select(
+        *[c for c in attached.columns if c != "_first"],
+        F.col("_first.type_value").alias("firstviewtypeloghour"),
+    )
+
+
+# Reference SQL (DuckDB): per event with a visitor, its group's counts (windows over groups).
+ATTACH_HOURLY_FUNNEL_SQL = with_flat(
+    "SELECT customer_binary, user_binary, hour, "
+    + ", ".join(
+        f"count(CASE WHEN type_value = {code} THEN url END) OVER h AS {step}_views_hour"
+        for step, code in DEFAULT_FUNNEL.items()
+    )
+    + " FROM flat WHERE user_binary IS NOT NULL "
+    "WINDOW h AS (PARTITION BY customer_binary, user_binary, hour)"
+)
+ATTACH_HOURLY_PAGE_VIEWS_SQL = with_flat(
+    "SELECT customer_binary, user_binary, hour, count(url) OVER (PARTITION BY customer_binary, "
+    "user_binary, hour) AS page_views_hour FROM flat WHERE user_binary IS NOT NULL"
+)
+ATTACH_JOURNEY_SQL = with_flat(
+    "SELECT customer_binary, user_binary, count(url) OVER j AS page_views_journey, "
+    + ", ".join(
+        f"count(CASE WHEN type_value = {code} THEN url END) OVER j AS {step}_views_journey"
+        for step, code in DEFAULT_FUNNEL.items()
+    )
+    + ", first_value(type_value) OVER (j ORDER BY create_date NULLS LAST, id_binary NULLS LAST "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS firstviewtypeloghour "
+    "FROM flat WHERE user_binary IS NOT NULL WINDOW j AS (PARTITION BY customer_binary, user_binary)"
+)

@@ -22,6 +22,9 @@ CASES = [
     (transform.encode_with_saved_vocab, encoding.ENCODE_WITH_SAVED_VOCAB_SQL),
     (transform.vocabulary_drift, encoding.VOCABULARY_DRIFT_SQL),
     (transform.unseen_label_rate, encoding.UNSEEN_LABEL_RATE_SQL),
+    (transform.attach_hourly_funnel, features.ATTACH_HOURLY_FUNNEL_SQL),
+    (transform.attach_hourly_page_views, features.ATTACH_HOURLY_PAGE_VIEWS_SQL),
+    (transform.attach_journey, features.ATTACH_JOURNEY_SQL),
     (transform.journey_features, features.JOURNEY_FEATURES_SQL),
     (transform.journey_features_saved_vocab, features.JOURNEY_FEATURES_SAVED_VOCAB_SQL),
     (load.dedupe_events, quality.DEDUPE_EVENTS_SQL),
