@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,14 +82,20 @@ def _date_filter(dates: list) -> F.Column:
 
 
 def _fresh_events(
-    spark: SparkSession, store: MergeStore, batch: DataFrame, batch_date: dt.date
+    spark: SparkSession,
+    store: MergeStore,
+    batch: DataFrame,
+    batch_date: dt.date,
+    committed: list[dt.date] | None = None,
 ) -> tuple[DataFrame, list, list[dt.date]]:
     """Events of ``batch`` (one copy per id) never merged by a committed batch, stored under
     ``merged_in = batch_date``; returns them as stored, the batch's event dates and the
     committed batches."""
-    one_copy = batch.dropDuplicates(["id_binary"])
+    # Kept for the length of this merge: its dates are read first, then it is written.
+    one_copy = batch.dropDuplicates(["id_binary"]).persist(StorageLevel.MEMORY_AND_DISK)
     dates = [r["date"] for r in one_copy.select("date").distinct().collect()]
-    committed = store.committed(spark)
+    if committed is None:
+        committed = store.committed(spark)
     schema = _events_schema(one_copy)
     seen = _read(spark, store.events, schema)
     if seen is not None and committed:
@@ -101,6 +108,7 @@ def _fresh_events(
         .partitionBy("merged_in", "date")
         .parquet(store.events)
     )
+    one_copy.unpersist()
     stored = _read(spark, store.events, schema).where(F.col("merged_in") == F.lit(batch_date))
     return stored, dates, committed
 
@@ -109,11 +117,12 @@ def merge_daily_customer_stats(
     spark: SparkSession, store: MergeStore, flat_batch: DataFrame, batch_date: dt.date
 ) -> None:
     """Merge one batch into per-(customer, event date) traffic; late events update old dates."""
-    if batch_date in store.committed(spark):
+    committed = store.committed(spark)
+    if batch_date in committed:
         return
     cols = ["id_binary", "customer_binary", "date", "user_binary", "url"]
     batch = flat_batch.select(*cols)
-    _, dates, committed = _fresh_events(spark, store, batch, batch_date)
+    _, dates, committed = _fresh_events(spark, store, batch, batch_date, committed)
     counted = _read(spark, store.events, _events_schema(batch)).where(
         _date_filter(dates) & F.col("merged_in").isin([F.lit(d) for d in [*committed, batch_date]])
     )
@@ -152,11 +161,12 @@ def merge_journey_state(
     spark: SparkSession, store: MergeStore, flat_batch: DataFrame, batch_date: dt.date
 ) -> None:
     """Merge one batch's new events into the cumulative per-journey state."""
-    if batch_date in store.committed(spark):
+    committed = store.committed(spark)
+    if batch_date in committed:
         return
     cols = ["id_binary", "customer_binary", "user_binary", "create_date", "url", "type_value", "date"]
     known = flat_batch.where(F.col("user_binary").isNotNull()).select(*cols)
-    fresh, _, _ = _fresh_events(spark, store, known, batch_date)
+    fresh, _, _ = _fresh_events(spark, store, known, batch_date, committed)
     keys = ["customer_binary", "user_binary"]
     delta = fresh.groupBy(*keys).agg(
         F.min("create_date").alias("d_first_seen"),
