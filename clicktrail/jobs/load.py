@@ -127,12 +127,10 @@ def backfill_range(
 
 def batch_journey_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Journey features of every batch date, each batch with its own vocabulary."""
-    raw = read_raw_events(spark, root)
     layout = daily.Layout(_out(spark, out, "batches"))
-    days = daily._dates(r["batch_date"] for r in raw.select("batch_date").distinct().collect())
-    daily.extract_stage(raw, layout, days)
-    daily.transform_stage(spark, layout, days)
-    return daily.batch_features(spark, layout, days)
+    daily.extract_stage(read_raw_events(spark, root), layout, None)
+    daily.transform_stage(spark, layout, None)
+    return daily.batch_features(spark, layout)
 
 
 def upsert_daily_customer_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -94,6 +94,7 @@ def encode_labels(
             "_v_index",
         )
         if group_cols:
+            # One row per group (batch date) of this run: small by construction.
             unseen_sizes = size_per_group.where(F.col("column_name") == c).select(
                 *[F.col(g).alias(f"_u_{g}") for g in group_cols], "_v_size"
             )
@@ -179,11 +180,18 @@ def vocabulary_drift(fresh: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def unseen_label_rate(flat: DataFrame, saved: DataFrame) -> DataFrame:
-    """Per label column, how many rows carry a label the stored vocabulary lacks."""
+def unseen_label_rate(
+    flat: DataFrame, saved: DataFrame, broadcast_limit: int = 1_000_000
+) -> DataFrame:
+    """Per label column, how many rows carry a label the stored vocabulary lacks.
+
+    The stored vocabulary is broadcast only when it holds at most ``broadcast_limit`` labels.
+    """
     counts = label_counts(category_labels(flat, keep=()))
     known = saved_vocabulary(saved).select("column_name", "label", F.lit(True).alias("_known"))
-    marked = counts.join(F.broadcast(known), ["column_name", "label"], "left")
+    if known.count() <= broadcast_limit:
+        known = F.broadcast(known)
+    marked = counts.join(known, ["column_name", "label"], "left")
     unseen = F.col("_known").isNull()
     out = marked.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("n_rows"),

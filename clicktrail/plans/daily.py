@@ -76,8 +76,9 @@ def extract_stage(
     _write_by_day(extract_events(raw.where(_in(days)), tz), layout.flat)
 
 
-def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date]) -> None:
-    """Fit each batch's vocabulary and store it with the batch's journey features."""
+def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date] | None) -> None:
+    """Fit each batch's vocabulary and store it with the batch's journey features (all stored
+    batches when ``days`` is None)."""
     flat = spark.read.parquet(layout.flat).where(_in(days))
 
     def store(vocab: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def backfill(
     return read_manifest(spark, layout, days)
 
 
-def batch_features(spark: SparkSession, layout: Layout, days: Iterable) -> DataFrame:
-    """The stored journey features of ``days``, with their batch date first."""
-    features = spark.read.parquet(layout.features).where(_in(_dates(days)))
+def batch_features(spark: SparkSession, layout: Layout, days: Iterable | None = None) -> DataFrame:
+    """The stored journey features of ``days`` (all when None), with their batch date first."""
+    features = spark.read.parquet(layout.features).where(_in(None if days is None else _dates(days)))
     return features.select("batch_date", *FEATURE_COLUMNS)
