@@ -60,3 +60,10 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
 def json_field_kinds(spark: SparkSession, root: str) -> DataFrame:
     """Lines per (field path, JSON kind) among landed lines that are one JSON object."""
     return json_lines.field_kinds(landed_lines(spark, root))
+
+
+# Reference SQL (DuckDB): every landed line of a listed file with the file's batch date.
+DAILY_BATCH_SCAN_SQL = (
+    "SELECT e.file_name, e.line_no, e.body, CAST(l.batch_date AS DATE) AS batch_date "
+    "FROM event_json e JOIN landed_files l ON e.file_name = l.file_name"
+)

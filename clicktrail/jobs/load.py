@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.jobs.transform import flat_events
+from clicktrail.operators.extract import EXTRACT_EVENTS_SQL, with_flat
 from clicktrail.operators import export, features, quality
 from clicktrail.plans import daily, incremental
 from clicktrail.schemas import FEATURE_SCHEMA, FLAT_SCHEMA
@@ -147,3 +148,18 @@ def upsert_journey_state(spark: SparkSession, root: str, out: str | None = None)
     store = incremental.MergeStore(_out(spark, out, "journey-state"))
     incremental.merge_batches(spark, store, flat_events(spark, root), incremental.merge_journey_state)
     return incremental.read_journey_state(spark, store)
+
+
+_FEATURES_SQL = features.JOURNEY_FEATURES_SQL
+
+# Reference SQL (DuckDB) for the load-stage jobs over all landed records as one batch.
+EXTRACT_EVENTS_JOB_SQL = EXTRACT_EVENTS_SQL
+EVENTS_CSV_SINK_SQL = with_flat(f"SELECT {', '.join(EVENTS_CSV_CHECKED)} FROM flat")
+FEATURES_CSV_SINK_SQL = _FEATURES_SQL
+DEDUPE_EVENTS_JOB_SQL = quality.DEDUPE_EVENTS_SQL
+NUMBER_CUSTOMERS_SQL = export.number_customers_sql(
+    with_flat("SELECT customer_binary FROM flat WHERE user_binary IS NOT NULL")
+)
+CUSTOMER_EXPORT_SQL = export.customer_export_sql(_FEATURES_SQL)
+EXPORT_FILE_CONTENTS_SQL = export.export_file_contents_sql(_FEATURES_SQL)
+CUSTOMER_SLICE_SQL = export.largest_customer_slice_sql(_FEATURES_SQL)

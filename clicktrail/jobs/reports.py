@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.jobs.transform import flat_events
 from clicktrail.operators import approx, quality, reports
-from clicktrail.operators.extract import extract_events
+from clicktrail.operators.extract import extract_events, with_flat
 from clicktrail.sources.tables import read_raw_events, read_table
 
 
@@ -155,3 +155,7 @@ def approx_label_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_referrer_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter referrer hosts with estimated counts."""
     return approx.approx_top_referrer_hosts(flat_events(spark, root))
+
+
+# Reference SQL (DuckDB): calendar fields in UTC.
+CALENDAR_COLUMNS_SQL = with_flat("SELECT id_binary, create_date, date, weekday, hour FROM flat")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.operators.extract import with_flat
 from clicktrail.session import scratch_path
 from clicktrail.sources.tables import read_table
 from clicktrail.streaming import counts
@@ -91,3 +92,7 @@ def stream_hourly_windows(
     records = file_stream(spark, landing, RAW_STREAM_SCHEMA, max_files_per_trigger=1)
     start_windowed_views(records, f"{out}/windows", f"{out}/checkpoint", lateness).awaitTermination()
     return spark.read.parquet(f"{out}/windows")
+
+
+# Reference SQL (DuckDB): the stream's final content is the flat table of every record.
+STREAM_EXTRACT_EVENTS_SQL = with_flat(f"SELECT {', '.join(STREAM_EXTRACT_CHECKED)} FROM flat")

@@ -91,3 +91,56 @@ def export_file_contents(spark, path: str) -> DataFrame:
     rows = read_customer_export(spark, path)
     numbered = row_numbers(rows, export_sort_keys(), ["customer_no"], name="position")
     return numbered.select("customer_no", "position", *EXPORT_COLUMNS)
+
+
+def _duck_order(prefix: str = "") -> str:
+    return ", ".join(f"{prefix}{c} NULLS LAST" for c in EXPORT_ORDER)
+
+
+def _duck_numbers(features_sql: str) -> str:
+    return (
+        f"numbers AS (SELECT customer_binary, CAST(CASE WHEN customer_binary IS NULL THEN 0 ELSE "
+        f"row_number() OVER (PARTITION BY customer_binary IS NULL ORDER BY customer_binary) END "
+        f"AS INT) AS customer_no FROM (SELECT DISTINCT customer_binary FROM ({features_sql})))"
+    )
+
+
+def _duck_with_features(features_sql: str, tail: str) -> str:
+    return f"WITH {_duck_numbers(features_sql)} {tail}"
+
+
+def number_customers_sql(features_sql: str) -> str:
+    """DuckDB: export numbers of the customers among the rows of ``features_sql``."""
+    return _duck_with_features(features_sql, "SELECT customer_binary, customer_no FROM numbers")
+
+
+def customer_export_sql(features_sql: str) -> str:
+    """DuckDB: the export manifest over the rows of ``features_sql``."""
+    return _duck_with_features(
+        features_sql,
+        "SELECT n.customer_no, n.customer_binary, count(*) AS n_rows FROM "
+        f"({features_sql}) f JOIN numbers n ON f.customer_binary IS NOT DISTINCT FROM "
+        "n.customer_binary GROUP BY ALL",
+    )
+
+
+def export_file_contents_sql(features_sql: str) -> str:
+    """DuckDB: every exported row with its customer number and position."""
+    cols = ", ".join(f"f.{c}" for c in EXPORT_COLUMNS)
+    return _duck_with_features(
+        features_sql,
+        f"SELECT n.customer_no, row_number() OVER (PARTITION BY n.customer_no ORDER BY "
+        f"{_duck_order('f.')}) AS position, {cols} FROM ({features_sql}) f JOIN numbers n ON "
+        "f.customer_binary IS NOT DISTINCT FROM n.customer_binary",
+    )
+
+
+def largest_customer_slice_sql(features_sql: str) -> str:
+    """DuckDB: the export rows of the customer with the most rows (ties by id, nulls last)."""
+    cols = ", ".join(EXPORT_COLUMNS)
+    return (
+        f"WITH f AS ({features_sql}), top AS (SELECT customer_binary FROM f GROUP BY ALL "
+        "ORDER BY count(*) DESC, customer_binary NULLS LAST LIMIT 1) SELECT row_number() OVER "
+        f"(ORDER BY {_duck_order()}) AS position, {cols} FROM f WHERE customer_binary IS NOT "
+        "DISTINCT FROM (SELECT customer_binary FROM top)"
+    )

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clicktrail.jobs import load, reports, transform
+from clicktrail.jobs import ingest, load, reports, streams, transform
 from clicktrail.operators import encoding, features, quality
 from clicktrail.operators import reports as report_ops
 from clicktrail.operators.extract import EXTRACT_EVENTS_SQL
@@ -51,6 +51,16 @@ CASES = [
     (reports.top_referrer_hosts, report_ops.TOP_REFERRER_HOSTS_SQL),
     (reports.weekday_hour_profile, report_ops.WEEKDAY_HOUR_PROFILE_SQL),
     (reports.late_events_report, report_ops.LATE_EVENTS_REPORT_SQL),
+    (ingest.daily_batch_scan, ingest.DAILY_BATCH_SCAN_SQL),
+    (reports.calendar_columns, reports.CALENDAR_COLUMNS_SQL),
+    (load.extract_events, load.EXTRACT_EVENTS_JOB_SQL),
+    (load.events_csv_sink, load.EVENTS_CSV_SINK_SQL),
+    (load.features_csv_sink, load.FEATURES_CSV_SINK_SQL),
+    (load.number_customers, load.NUMBER_CUSTOMERS_SQL),
+    (load.customer_export, load.CUSTOMER_EXPORT_SQL),
+    (load.export_file_contents, load.EXPORT_FILE_CONTENTS_SQL),
+    (load.customer_slice, load.CUSTOMER_SLICE_SQL),
+    (streams.stream_extract_events, streams.STREAM_EXTRACT_EVENTS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
