@@ -163,3 +163,10 @@ NUMBER_CUSTOMERS_SQL = export.number_customers_sql(
 CUSTOMER_EXPORT_SQL = export.customer_export_sql(_FEATURES_SQL)
 EXPORT_FILE_CONTENTS_SQL = export.export_file_contents_sql(_FEATURES_SQL)
 CUSTOMER_SLICE_SQL = export.largest_customer_slice_sql(_FEATURES_SQL)
+
+BATCH_JOURNEY_FEATURES_SQL = features.BATCH_JOURNEY_FEATURES_SQL
+DAILY_RUN_SQL = export.batch_manifest_sql(
+    features.BATCH_JOURNEY_FEATURES_SQL,
+    "batch_date = (SELECT max(CAST(batch_date AS DATE)) FROM raw_events)",
+)
+BACKFILL_RANGE_SQL = export.batch_manifest_sql(features.BATCH_JOURNEY_FEATURES_SQL)

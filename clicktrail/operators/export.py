@@ -144,3 +144,16 @@ def largest_customer_slice_sql(features_sql: str) -> str:
         f"(ORDER BY {_duck_order()}) AS position, {cols} FROM f WHERE customer_binary IS NOT "
         "DISTINCT FROM (SELECT customer_binary FROM top)"
     )
+
+
+def batch_manifest_sql(batch_features_sql: str, where: str = "TRUE") -> str:
+    """DuckDB: per batch date, each customer's number and exported rows."""
+    return (
+        f"WITH f AS (SELECT * FROM ({batch_features_sql}) WHERE {where}), numbers AS (SELECT "
+        "batch_date, customer_binary, CAST(CASE WHEN customer_binary IS NULL THEN 0 ELSE "
+        "row_number() OVER (PARTITION BY batch_date, customer_binary IS NULL ORDER BY "
+        "customer_binary) END AS INT) AS customer_no FROM (SELECT DISTINCT batch_date, "
+        "customer_binary FROM f)) SELECT n.batch_date, n.customer_no, n.customer_binary, "
+        "count(*) AS n_rows FROM f JOIN numbers n ON f.batch_date = n.batch_date AND "
+        "f.customer_binary IS NOT DISTINCT FROM n.customer_binary GROUP BY ALL"
+    )

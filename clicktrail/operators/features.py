@@ -336,3 +336,41 @@ ATTACH_JOURNEY_SQL = with_flat(
     "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS firstviewtypeloghour "
     "FROM flat WHERE user_binary IS NOT NULL WINDOW j AS (PARTITION BY customer_binary, user_binary)"
 )
+
+
+def _duck_batch_features() -> str:
+    """DuckDB: journey features per batch date, each batch with its own vocabulary."""
+    b = "batch_date"
+    h = f"PARTITION BY {b}, customer_binary, user_binary, hour"
+    j = f"PARTITION BY {b}, customer_binary, user_binary"
+    counts = []
+    for scope, w in (("hour", h), ("journey", j)):
+        counts.append(f"count(url) OVER ({w}) AS page_views_{scope}")
+        counts += [
+            f"count(CASE WHEN type_value = {code} THEN url END) OVER ({w}) AS {step}_views_{scope}"
+            for step, code in DEFAULT_FUNNEL.items()
+        ]
+    lookups = ", ".join(
+        f"(SELECT label_index FROM vocab v WHERE v.{b} = l.{b} AND v.column_name = '{c}' "
+        f"AND v.label = l.{c}) AS {c}"
+        for c in LABEL_COLUMNS
+    )
+    return with_flat(
+        f", labeled AS ({labeled_duckdb_sql()}), "
+        f"counts AS (SELECT {b}, column_name, label, count(*) AS n FROM labeled UNPIVOT (label "
+        "FOR column_name IN (device, os, browser, referral_label)) GROUP BY ALL), "
+        f"vocab AS (SELECT {b}, column_name, label, CAST(row_number() OVER (PARTITION BY {b}, "
+        "column_name ORDER BY n DESC, label) - 1 AS DOUBLE) AS label_index FROM counts), "
+        "counted AS (SELECT *, "
+        + ", ".join(counts)
+        + f", first_value(type_value) OVER ({j} ORDER BY create_date NULLS LAST, id_binary NULLS "
+        "LAST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS firstviewtypeloghour "
+        f"FROM labeled) SELECT {b}, customer_binary, user_binary, {lookups}, weekday, hour, "
+        "page_views_hour, product_views_hour, cart_views_hour, purchase_views_hour, "
+        "page_views_journey, product_views_journey, cart_views_journey, purchase_views_journey, "
+        "firstviewtypeloghour FROM counted l WHERE user_binary IS NOT NULL"
+    )
+
+
+# Reference SQL (DuckDB): features of every batch date computed separately.
+BATCH_JOURNEY_FEATURES_SQL = _duck_batch_features()

@@ -60,6 +60,8 @@ CASES = [
     (load.customer_export, load.CUSTOMER_EXPORT_SQL),
     (load.export_file_contents, load.EXPORT_FILE_CONTENTS_SQL),
     (load.customer_slice, load.CUSTOMER_SLICE_SQL),
+    (load.batch_journey_features, load.BATCH_JOURNEY_FEATURES_SQL),
+    (load.daily_run, load.DAILY_RUN_SQL),
     (streams.stream_extract_events, streams.STREAM_EXTRACT_EVENTS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
