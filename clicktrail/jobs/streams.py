@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.jobs.ingest import INGEST_EVENT_JSON_SQL
 from clicktrail.operators.extract import with_flat
 from clicktrail.session import scratch_path
 from clicktrail.sources.tables import read_table
@@ -96,3 +97,6 @@ def stream_hourly_windows(
 
 # Reference SQL (DuckDB): the stream's final content is the flat table of every record.
 STREAM_EXTRACT_EVENTS_SQL = with_flat(f"SELECT {', '.join(STREAM_EXTRACT_CHECKED)} FROM flat")
+STREAM_INGEST_EVENT_JSON_SQL = (
+    f"SELECT {', '.join(STREAM_INGEST_CHECKED)} FROM ({INGEST_EVENT_JSON_SQL})"
+)
