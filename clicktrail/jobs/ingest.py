@@ -99,11 +99,16 @@ def _duck_reasons() -> str:
     )
 
 
-def _duck_raw_columns() -> str:
+def _duck_raw_columns(with_parameters: bool = False) -> str:
     cols = []
     for f in json_lines.RAW_EVENT_SCHEMA.fields:
         name = f.name
         if name == "Parameters":
+            if with_parameters:
+                cols.append(
+                    "CASE WHEN coalesce(json_type(body, '/Parameters'), 'NULL') = 'NULL' THEN NULL "
+                    "ELSE CAST(json_extract(body, '/Parameters') AS VARCHAR) END AS Parameters"
+                )
             continue
         mapping = {
             "_id_binary": ("_id", "$binary"), "_id_type": ("_id", "$type"),
@@ -165,3 +170,9 @@ def _duck_field_kinds() -> str:
 
 # Reference SQL (DuckDB): lines per (field path, JSON kind) among object lines.
 JSON_FIELD_KINDS_SQL = _duck_field_kinds()
+
+# Reference SQL (DuckDB): good landed lines as raw_events columns with file and line.
+JSON_SCAN_SQL = (
+    f"SELECT file_name, line_no, {_duck_raw_columns(with_parameters=True)} FROM "
+    f"({_duck_reasons()}) WHERE reason IS NULL"
+)

@@ -133,10 +133,8 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
 def _flat_field(pv: Column, name: str, dtype) -> Column:
     segs = tuple(name.split("_")) if not name.startswith("_id_") else ("_id", name[4:])
     if name == "Parameters":
-        value = _sub(pv, ("Parameters",))
-        return F.when(variant_kind(value).isin("null", "missing"), F.lit(None)).otherwise(
-            F.to_json(value)
-        )
+        # The value's own JSON text, keys in the order the client sent them.
+        return F.get_json_object(F.col("body"), "$.Parameters")
     mapping = {
         "_id_binary": ("_id", "$binary"),
         "_id_type": ("_id", "$type"),

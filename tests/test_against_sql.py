@@ -52,6 +52,7 @@ CASES = [
     (reports.weekday_hour_profile, report_ops.WEEKDAY_HOUR_PROFILE_SQL),
     (reports.late_events_report, report_ops.LATE_EVENTS_REPORT_SQL),
     (ingest.daily_batch_scan, ingest.DAILY_BATCH_SCAN_SQL),
+    (ingest.json_scan, ingest.JSON_SCAN_SQL),
     (ingest.quarantined_lines, ingest.QUARANTINED_LINES_SQL),
     (ingest.ingest_event_json, ingest.INGEST_EVENT_JSON_SQL),
     (ingest.json_field_kinds, ingest.JSON_FIELD_KINDS_SQL),
