@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions import calendar_fields, parse_event_time, url_host
 
+# Made-up referrer URLs for the test; the credentials in them are invented.
 HOST_CASES = [
     ("https://WWW.Example.COM/a?b=1", "www.example.com"),
     ("http://u:p@shop.example.com:8080/x", "shop.example.com"),
@@ -55,6 +56,7 @@ def test_url_host_agrees_with_python_parser(spark, sf001):
     assert checked > 50
 
 
+# Made-up exported date texts for the test, valid and corrupted.
 TIME_CASES = [
     ("2019-03-14T23:30:00.123Z", dt.datetime(2019, 3, 14, 23, 30, 0, 123000)),
     ("2019-03-14T20:30:00.123-03:00", dt.datetime(2019, 3, 14, 23, 30, 0, 123000)),

@@ -13,6 +13,7 @@ from clicktrail.operators.ranking import row_numbers
 
 def test_row_numbers_equal_window(spark):
     rnd = random.Random(7)
+    # Made-up rows for the test: random groups (some null) and ordering values.
     rows = [(rnd.choice(["a", "b", None]), rnd.randint(0, 50), f"k{i}") for i in range(3000)]
     # One group holds most rows, as a hot customer would.
     rows += [("hot", rnd.randint(0, 50), f"h{i}") for i in range(5000)]

@@ -20,6 +20,7 @@ def _flat(spark, rows):
     return spark.createDataFrame(full, FLAT_SCHEMA)
 
 
+# Made-up events for the test: (id, customer, visitor, date, url, type, batch).
 ROWS = [
     ("a", "C", "u1", D1, "/x", 2, B1),
     ("a", "C", "u1", D1, "/x", 2, B1),   # repeated in its own batch
