@@ -126,9 +126,10 @@ def merge_daily_customer_stats(
     counted = _read(spark, store.events, _events_schema(batch)).where(
         _date_filter(dates) & F.col("merged_in").isin([F.lit(d) for d in [*committed, batch_date]])
     )
+    # The store holds each event once, so only visitors need a distinct count.
     stats = counted.groupBy("customer_binary", "date").agg(
-        F.count_distinct("id_binary").alias("n_events"),
-        F.count_distinct(F.when(F.col("url").isNotNull(), F.col("id_binary"))).alias("n_views"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count("url").alias("n_views"),
         F.count_distinct("user_binary").alias("n_users"),
     )
     (
