@@ -53,6 +53,11 @@ def fit_category_index(spark: SparkSession, root: str) -> DataFrame:
     return encoding.fit_category_index(flat_events(spark, root)).select(*encoding.VOCAB_COLUMNS)
 
 
+def encode_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of every event encoded with a vocabulary fitted on all landed records."""
+    return encoding.encode_categories(flat_events(spark, root))
+
+
 def encode_with_saved_vocab(spark: SparkSession, root: str) -> DataFrame:
     """Labels of every event encoded with the stored vocabulary."""
     return encoding.encode_with_saved_vocab(

@@ -144,6 +144,13 @@ def _lookup(
     return joined.withColumnRenamed("_v_index", c).drop("_v_label", *[f"_v_{g}" for g in group_cols])
 
 
+def encode_categories(flat: DataFrame) -> DataFrame:
+    """Each event's four labels replaced by their indexes in a vocabulary fitted on ``flat``."""
+    labeled = category_labels(flat)
+    vocab = fit_category_index(flat)
+    return encode_labels(labeled, vocab).select("id_binary", *LABEL_COLUMNS)
+
+
 def saved_vocabulary(saved: DataFrame) -> DataFrame:
     """A stored vocabulary in the fitted layout: column_name, label, n, label_index."""
     return saved.select(
@@ -281,3 +288,13 @@ def labeled_duckdb_sql() -> str:
     """DuckDB select adding the four label columns to a ``flat`` relation."""
     return _duckdb_labels()
 
+
+# Reference SQL (DuckDB): labels encoded with a vocabulary fitted on all extracted events.
+ENCODE_CATEGORIES_SQL = with_flat(
+    f", {_DUCKDB_VOCAB} SELECT id_binary, "
+    + ", ".join(
+        f"(SELECT label_index FROM vocab v WHERE v.column_name = '{c}' AND v.label = l.{c}) AS {c}"
+        for c in LABEL_COLUMNS
+    )
+    + " FROM labeled l"
+)

@@ -19,6 +19,7 @@ CASES = [
     (transform.pivot_event_types, features.PIVOT_EVENT_TYPES_SQL),
     (transform.category_labels, encoding.CATEGORY_LABELS_SQL),
     (transform.fit_category_index, encoding.FIT_CATEGORY_INDEX_SQL),
+    (transform.encode_categories, encoding.ENCODE_CATEGORIES_SQL),
     (transform.encode_with_saved_vocab, encoding.ENCODE_WITH_SAVED_VOCAB_SQL),
     (transform.vocabulary_drift, encoding.VOCABULARY_DRIFT_SQL),
     (transform.unseen_label_rate, encoding.UNSEEN_LABEL_RATE_SQL),
