@@ -40,10 +40,16 @@ def label_counts(
     return long.groupBy(*group_cols, "column_name", "label").agg(n.cast("bigint").alias("n"))
 
 
-def rank_vocabulary(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Index labels 0..k-1 per column (and group) by count descending, then label bytes."""
+def rank_vocabulary(
+    counts: DataFrame, group_cols: Sequence[str] = (), local_limit: int = 2_000_000
+) -> DataFrame:
+    """Index labels 0..k-1 per column (and group) by count descending, then label bytes.
+
+    Up to ``local_limit`` labels in all are ranked with a window; more are ranked with the
+    range-partitioned numbering, so a column with a huge label tail never sits in one task.
+    """
     ranked = bounded_row_numbers(
-        counts, [F.desc("n"), F.asc("label")], [*group_cols, "column_name"], "_rank"
+        counts, [F.desc("n"), F.asc("label")], [*group_cols, "column_name"], "_rank", local_limit
     )
     return ranked.select(
         *group_cols,
@@ -54,10 +60,12 @@ def rank_vocabulary(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
     )
 
 
-def fit_category_index(flat: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def fit_category_index(
+    flat: DataFrame, group_cols: Sequence[str] = (), local_limit: int = 2_000_000
+) -> DataFrame:
     """Fit the vocabulary over every flat row, anonymous rows and repeats included."""
     labeled = category_labels(flat, keep=tuple(group_cols))
-    return rank_vocabulary(label_counts(labeled, group_cols), group_cols)
+    return rank_vocabulary(label_counts(labeled, group_cols), group_cols, local_limit)
 
 
 def encode_labels(

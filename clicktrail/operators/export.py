@@ -28,12 +28,18 @@ def export_sort_keys():
     return [F.asc_nulls_last(c) for c in EXPORT_ORDER]
 
 
-def number_customers(customers: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Number distinct customer ids 1, 2, ... in byte order (per group); a null customer is 0."""
+def number_customers(
+    customers: DataFrame, group_cols: Sequence[str] = (), local_limit: int = 2_000_000
+) -> DataFrame:
+    """Number distinct customer ids 1, 2, ... in byte order (per group); a null customer is 0.
+
+    Up to ``local_limit`` customers are numbered with a window, more with the range-sorted
+    numbering.
+    """
     distinct = materialize(customers.select(*group_cols, "customer_binary").distinct(), "customers")
     known = distinct.where(F.col("customer_binary").isNotNull())
     numbered = bounded_row_numbers(
-        known, [F.asc("customer_binary")], group_cols, name="_no"
+        known, [F.asc("customer_binary")], group_cols, name="_no", local_limit=local_limit
     ).select(*group_cols, "customer_binary", F.col("_no").cast("int").alias("customer_no"))
     unknown = distinct.where(F.col("customer_binary").isNull()).select(
         *group_cols, "customer_binary", F.lit(0).cast("int").alias("customer_no")

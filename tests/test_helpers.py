@@ -59,3 +59,25 @@ def test_join_on_keys_matches_nulls(spark):
     assert got == sorted([(None, 1, 10), ("x", 2, 20)], key=str)
     full = join_on_keys(left, right, ["k"], "full_outer").collect()
     assert sorted(r["k"] or "" for r in full) == ["", "x", "y"]
+
+
+def test_vocabulary_ranks_the_same_on_the_range_sorted_path(spark, sf001):
+    from clicktrail.jobs.transform import flat_events
+    from clicktrail.operators.encoding import fit_category_index
+
+    flat = flat_events(spark, sf001)
+    windowed = fit_category_index(flat).collect()
+    sorted_path = fit_category_index(flat, local_limit=10).collect()
+    assert sorted(map(tuple, windowed), key=str) == sorted(map(tuple, sorted_path), key=str)
+
+
+def test_customer_numbers_the_same_on_the_range_sorted_path(spark, sf001):
+    from clicktrail.jobs.transform import flat_events
+    from clicktrail.operators.export import number_customers
+
+    flat = flat_events(spark, sf001)
+    per_batch = ["batch_date"]
+    a = number_customers(flat, per_batch).collect()
+    b = number_customers(flat, per_batch, local_limit=5).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+    assert {r["customer_no"] for r in a if r["customer_binary"] is None} <= {0}
