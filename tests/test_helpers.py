@@ -81,3 +81,25 @@ def test_customer_numbers_the_same_on_the_range_sorted_path(spark, sf001):
     b = number_customers(flat, per_batch, local_limit=5).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     assert {r["customer_no"] for r in a if r["customer_binary"] is None} <= {0}
+
+
+def test_flagship_exact_on_split_paths(spark, sf001):
+    from clicktrail.jobs.transform import flat_events
+    from clicktrail.operators.features import JOURNEY_FEATURES_SQL, journey_features
+    from tests.compare import assert_same_as_sql
+
+    result = journey_features(flat_events(spark, sf001), chunk_rows=2, broadcast_limit=5, head_size=3)
+    assert_same_as_sql(result.features, sf001, JOURNEY_FEATURES_SQL)
+
+
+def test_hot_visitor_expands_evenly(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up counts: one visitor's combination holds a third of all rows.
+    groups = spark.createDataFrame(
+        [("hot", 30_000)] + [(f"v{i}", 10) for i in range(6_000)], "k string, n long"
+    )
+    out = repeat_rows(groups, "n", chunk_rows=1_000, partitions=8)
+    sizes = [r["c"] for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()]
+    assert sum(sizes) == 90_000
+    assert max(sizes) <= 2 * (sum(sizes) / 8)
