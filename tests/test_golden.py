@@ -94,3 +94,39 @@ def test_customer_slice_order(spark):
         (2, 1.0, 0.0), (2, 1.0, 1.0), (10, 0.0, 1.0), (10, 1.0, 0.0)
     ]
     assert len(export.customer_slice(feats, None).collect()) == 1
+
+
+def test_hot_customer_is_written_by_many_tasks_in_order(spark, out_dir):
+    import random
+
+    from clicktrail.schemas import FEATURE_SCHEMA
+
+    rnd = random.Random(5)
+    rows = []
+    # Made-up feature rows: customer "H" holds a third of them.
+    for i in range(3000):
+        cust = "H" if i % 3 == 0 else f"c{i % 50}"
+        rows.append((cust, f"u{i % 97}", float(rnd.randint(0, 5)), 0.0, 1.0, float(rnd.randint(0, 3)),
+                     rnd.randint(1, 7), rnd.randint(0, 23), 1, 0, 0, 0, 2, 1, 0, 0, rnd.choice([None, 2])))
+    feats = spark.createDataFrame(rows, FEATURE_SCHEMA)
+    numbers = export.number_customers(feats)
+    # At this size adaptive execution would merge every slice into one task; keep the slices.
+    key_conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key_conf)
+    spark.conf.set(key_conf, "false")
+    try:
+        export.write_customer_export(feats, numbers, out_dir)
+    finally:
+        spark.conf.set(key_conf, before)
+    hot_no = [r["customer_no"] for r in numbers.collect() if r["customer_binary"] == "H"][0]
+    folder = os.path.join(out_dir, f"customer_no={hot_no}")
+    files = sorted(glob.glob(os.path.join(folder, "*.csv")))
+    assert len(files) > 1
+    got = _read_folder(folder)
+    assert len(got) == 1000
+
+    def key(r):
+        vals = [r[EXPORT_COLUMNS.index(c)] for c in ("weekday", "hour", "device", "os", "browser", "referral_label")]
+        return tuple(float(v) for v in vals)
+
+    assert [key(r) for r in got] == sorted(key(r) for r in got)
