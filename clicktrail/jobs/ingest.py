@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators.extract import duckdb_flat_select, extract_events
+from clicktrail.operators.extract import duckdb_flat_select
 from clicktrail.schemas import INGEST_COLUMNS
 from clicktrail.sources import json_lines
 from clicktrail.sources.tables import read_table
@@ -34,22 +34,15 @@ def json_scan(spark: SparkSession, root: str) -> DataFrame:
     return json_lines.json_scan(landed_lines(spark, root))
 
 
-def ingest_lines(lines: DataFrame, landed: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
-    """Validated, flattened and extracted events, and the quarantine, of landed ``lines``.
+def ingest_event_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest every landed line: good ones are stored as flat events by batch date (bad ones
+    in the quarantine) and returned as stored."""
+    from clicktrail.plans import daily
+    from clicktrail.session import scratch_path
 
-    The batch date of each line comes from its file's landed_files row (null when unlisted).
-    """
-    parsed = json_lines.parse_lines(lines)
-    files = landed.select("file_name", F.col("batch_date").cast("date").alias("batch_date"))
-    raw = json_lines.flatten_events(parsed).join(files, "file_name", "left")
-    events = extract_events(raw, tz, keep=("file_name", "line_no")).select(*INGEST_COLUMNS)
-    return events, json_lines.quarantine(parsed)
-
-
-def ingest_event_json(spark: SparkSession, root: str) -> DataFrame:
-    """Every good landed line as a flat event with its file, line and batch date."""
-    events, _ = ingest_lines(landed_lines(spark, root), read_table(spark, root, "landed_files"))
-    return events
+    layout = daily.Layout(out or scratch_path(spark, "ingest"))
+    daily.ingest_stage(landed_lines(spark, root), read_table(spark, root, "landed_files"), layout)
+    return spark.read.parquet(layout.ingested).select(*INGEST_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:

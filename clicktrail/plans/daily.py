@@ -23,6 +23,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ class Layout:
         self.export = f"{self.root}/export"
         self.manifest = f"{self.root}/manifest"
         self.finished = f"{self.root}/finished"
+        self.ingested = f"{self.root}/ingested"
+        self.quarantine = f"{self.root}/quarantine"
 
     def export_day(self, day: dt.date) -> str:
         return f"{self.export}/batch_date={day.isoformat()}"
@@ -76,6 +79,30 @@ def extract_stage(
     _write_by_day(extract_events(raw.where(_in(days)), tz), layout.flat)
 
 
+def ingest_stage(lines: DataFrame, landed: DataFrame, layout: Layout, tz: str = "UTC") -> None:
+    """Validate landed JSON lines once; store good ones as flat events and bad ones in the
+    quarantine, both by batch date.
+
+    Each write replaces the batch dates it holds, so re-ingesting a day's files replaces its
+    rows instead of doubling them. Lines of files missing from ``landed`` get a null batch
+    date, a partition of its own.
+    """
+    from clicktrail.schemas import INGEST_COLUMNS
+    from clicktrail.sources import json_lines
+
+    files = landed.select("file_name", F.col("batch_date").cast("date").alias("batch_date"))
+    # Parsed once, read by both writes.
+    parsed = json_lines.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        raw = json_lines.flatten_events(parsed).join(files, "file_name", "left")
+        events = extract_events(raw, tz, keep=("file_name", "line_no")).select(*INGEST_COLUMNS)
+        _write_by_day(events, layout.ingested)
+        bad = json_lines.quarantine(parsed).join(files, "file_name", "left")
+        _write_by_day(bad, layout.quarantine)
+    finally:
+        parsed.unpersist()
+
+
 def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date] | None) -> None:
     """Fit each batch's vocabulary and store it with the batch's journey features (all stored
     batches when ``days`` is None)."""

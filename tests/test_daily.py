@@ -57,3 +57,20 @@ def test_backfill_resumes_after_a_stop(spark, sf0001, tmp_path):
     resumed = daily.backfill(spark, raw, stopped, days[0], days[-1], days_per_run=2)
     assert daily.finished_dates(spark, stopped) == set(days)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_ingest_stores_and_reingest_replaces(spark, sf0001, out_dir):
+    from clicktrail.jobs.ingest import quarantined_lines
+    from clicktrail.sources.tables import read_table
+
+    layout = daily.Layout(out_dir)
+    lines = read_table(spark, sf0001, "event_json")
+    landed = read_table(spark, sf0001, "landed_files")
+    daily.ingest_stage(lines, landed, layout)
+    first = sorted(map(tuple, spark.read.parquet(layout.ingested).collect()), key=str)
+    daily.ingest_stage(lines, landed, layout)
+    again = sorted(map(tuple, spark.read.parquet(layout.ingested).collect()), key=str)
+    assert first == again and len(first) > 0
+    stored_bad = spark.read.parquet(layout.quarantine)
+    assert stored_bad.count() == quarantined_lines(spark, sf0001).count()
+    assert stored_bad.where("reason IS NULL").count() == 0
