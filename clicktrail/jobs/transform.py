@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import encoding, features
 from clicktrail.operators.extract import extract_events
+from clicktrail.session import scratch_path
 from clicktrail.sources.tables import read_raw_events, read_table
 
 
@@ -48,9 +49,13 @@ def category_labels(spark: SparkSession, root: str) -> DataFrame:
     return encoding.category_labels(flat_events(spark, root))
 
 
-def fit_category_index(spark: SparkSession, root: str) -> DataFrame:
-    """The frequency vocabulary of the four labels over every landed record."""
-    return encoding.fit_category_index(flat_events(spark, root)).select(*encoding.VOCAB_COLUMNS)
+def fit_category_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit the frequency vocabulary of the four labels over every landed record, store it as
+    a table (``out``, or a fresh folder under the checkpoint root) and return it as stored."""
+    path = out or scratch_path(spark, "vocabulary")
+    vocab = encoding.fit_category_index(flat_events(spark, root)).select(*encoding.VOCAB_COLUMNS)
+    vocab.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def encode_categories(spark: SparkSession, root: str) -> DataFrame:
