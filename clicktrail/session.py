@@ -7,13 +7,18 @@ executor never forces recomputation from the raw scan, and every step reads one
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). A local-mode session
+    without one, where every task runs on this machine, gets a fresh temporary folder.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -21,9 +26,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     root = root or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a folder that every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clicktrail-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
