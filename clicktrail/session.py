@@ -42,9 +42,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back."""
-    path = scratch_path(df.sparkSession, purpose)
+    return _stored(df, scratch_path(df.sparkSession, purpose))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    schema = df.schema
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, dropped when the job no longer reads them.
+
+    It deletes only tables it has written itself.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = scratch_path(spark, purpose)
+        self._paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back; ``name`` must be new or dropped."""
+        if name in self._paths:
+            raise ValueError(f"{name} is already stored")
+        self._paths[name] = f"{self.root}/{name}-{uuid.uuid4().hex}"
+        return _stored(df, self._paths[name])
+
+    def drop(self, *names: str) -> None:
+        """Delete the named tables, or all of them if none is named."""
+        for name in names or list(self._paths):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
