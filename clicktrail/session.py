@@ -45,9 +45,9 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return _stored(df, scratch_path(df.sparkSession, purpose))
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
+def _stored(df: DataFrame, path: str, **options: str) -> DataFrame:
     schema = df.schema
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -62,12 +62,13 @@ class Scratch:
         self.root = scratch_path(spark, purpose)
         self._paths: dict[str, str] = {}
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and read it back; ``name`` must be new or dropped."""
+    def store(self, df: DataFrame, name: str, **options: str) -> DataFrame:
+        """Write ``df`` and read it back; ``name`` must be new or dropped. ``options`` go to
+        Spark's Parquet writer."""
         if name in self._paths:
             raise ValueError(f"{name} is already stored")
         self._paths[name] = f"{self.root}/{name}-{uuid.uuid4().hex}"
-        return _stored(df, self._paths[name])
+        return _stored(df, self._paths[name], **options)
 
     def drop(self, *names: str) -> None:
         """Delete the named tables, or all of them if none is named."""
