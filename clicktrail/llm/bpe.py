@@ -15,8 +15,9 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,60 +62,46 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
 
 
 def encode_texts(
-    texts: pa.Array,
-    encode_words: Callable[[pa.Array], pa.ListArray],
-    added: dict[str, int],
+    texts: pa.Array, encode: Callable[[list[str], list[str]], pa.ListArray], marks: Iterable[str]
 ) -> pa.ListArray:
     """Token ids of each text; none for null.
 
-    ``encode_words`` gives the ids of words that the pre-tokenizer cut. Texts repeat most of
-    their words, so each distinct word of a block is encoded once and looked up from there.
-    A single space between two other characters always starts a word, which makes the pieces
-    between such spaces independent. Texts where a space meets other white space, or that
-    hold the string of an added token, are cut as a whole.
+    Texts repeat most of what stands between two spaces, so each distinct piece of a block is
+    encoded once and looked up from there. A single space between two other characters always
+    starts a word, which makes these pieces independent. Texts where a space meets other white
+    space, or that hold one of ``marks``, the strings of added tokens, are encoded as a whole.
+
+    ``encode`` takes pieces, each to be read with a space before it, and other texts, and gives
+    the ids of all of them in this order.
     """
-    marks = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
     texts = texts.cast(pa.string()).fill_null("")
     split = pc.split_pattern(texts, " ")
     starts = split.offsets.to_numpy()
     coded = split.values.dictionary_encode()
     codes, pieces = coded.indices.to_numpy(), coded.dictionary
     bound = pc.match_substring_regex(pieces, AT_WHITE_SPACE)
-    for mark in added:
+    for mark in marks:
         bound = pc.or_(bound, pc.match_substring(pieces, mark))
     bound = bound.to_numpy(zero_copy_only=False)
     has_bound = np.r_[0, np.cumsum(bound[codes])]
     whole = has_bound[starts[1:]] > has_bound[starts[:-1]]
 
     free = np.flatnonzero(~bound)
-    words = WORD.findall("".join(f" {p}" for p in pieces.take(pa.array(free)).to_pylist()))
-    opens = pc.starts_with(pa.array(words, pa.string()), " ").to_numpy(zero_copy_only=False)
-    sizes = [np.diff(np.r_[np.flatnonzero(opens), len(words)])]
-    unit = np.zeros(len(pieces), np.int64)
-    unit[free] = np.arange(len(free))
-    sequence, used = unit[codes], np.ones(len(codes), bool)
-    first = texts.to_pylist()
-    for n, (at, end, is_whole) in enumerate(zip(starts, starts[1:], whole)):
-        if is_whole:
-            text, done, own = first[n], 0, []
-            for mark in marks.finditer(text):
-                own += [*WORD.findall(text[done : mark.start()]), mark[0]]
-                done = mark.end()
-            own += WORD.findall(text[done:])
-            used[at + 1 : end] = False
-        else:
-            own = WORD.findall(first[n].partition(" ")[0])
-        sequence[at] = len(free) + n
-        words += own
-        sizes.append([len(own)])
-
-    coded = pa.array(words, pa.string()).dictionary_encode()
-    ids = encode_words(coded.dictionary).take(coded.indices)
-    units = np.r_[0, np.cumsum(np.concatenate(sizes))]
-    by_unit = pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[units], pa.int32()), ids.values)
-    spread = by_unit.take(pa.array(sequence[used]))
+    place = np.zeros(len(pieces), np.int64)
+    place[free] = np.arange(len(free))
+    sequence, used = place[codes], np.ones(len(codes), bool)
+    sequence[starts[:-1]] = len(free) + np.arange(len(texts))
+    for n in np.flatnonzero(whole):
+        used[starts[n] + 1 : starts[n + 1]] = False
+    others = [t if w else t.partition(" ")[0] for t, w in zip(texts.to_pylist(), whole)]
+    ids = encode(pieces.take(pa.array(free)).to_pylist(), others).take(pa.array(sequence[used]))
     ends = np.r_[0, np.cumsum(used)][starts]
-    return pa.ListArray.from_arrays(pa.array(spread.offsets.to_numpy()[ends], pa.int32()), spread.values)
+    return lists(ids.offsets.to_numpy()[ends], ids.values)
+
+
+def lists(ends: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """Arrow lists of ``values`` that end at ``ends`` (which begins with the first one's start)."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
 
 
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -130,6 +117,7 @@ class Transducer:
 
     def __init__(self, merges: list[tuple[bytes, bytes]], ids: dict[bytes, int], added: dict[str, int]):
         self.added = added
+        self.marks = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
         spelled = {i: token for token, i in ids.items()} | {i: s.encode() for s, i in added.items()}
         self.size = max(spelled, default=0) + 1
         self.table = pa.array([spelled.get(i, b"") for i in range(self.size)], pa.binary())
@@ -241,12 +229,30 @@ class Transducer:
                 parts.append(tokens[at[i + 1] : at[next_]])
             tokens = np.concatenate(parts)
             n[list(special)] = [len(x) for x in special.values()]
-        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)], pa.int32()), pa.array(tokens, pa.int32()))
+        return lists(np.r_[0, np.cumsum(n)], tokens)
+
+    def cut(self, text: str) -> list[str]:
+        """The words of a text, and the strings of added tokens in it."""
+        out, done = [], 0
+        for mark in self.marks.finditer(text):
+            out += [*WORD.findall(text[done : mark.start()]), mark[0]]
+            done = mark.end()
+        return out + WORD.findall(text[done:])
+
+    def pieces(self, pieces: list[str], others: list[str]) -> pa.ListArray:
+        """Ids of pieces that follow a space, and of other texts. Each distinct word is merged once."""
+        words = WORD.findall("".join(f" {p}" for p in pieces))
+        opens = pc.starts_with(pa.array(words, pa.string()), " ").to_numpy(zero_copy_only=False)
+        cuts = [self.cut(text) for text in others]
+        ends = np.r_[np.flatnonzero(opens), len(words) + np.cumsum([0, *map(len, cuts)])]
+        coded = pa.array([*words, *chain.from_iterable(cuts)], pa.string()).dictionary_encode()
+        ids = self.words(coded.dictionary).take(coded.indices)
+        return lists(ids.offsets.to_numpy()[ends], ids.values)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text."""
-        lists = [encode_texts(block, self.words, self.added) for block in blocks(texts)]
-        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+        found = [encode_texts(block, self.pieces, self.added) for block in blocks(texts)]
+        return pa.concat_arrays(found) if found else lists(np.zeros(1), [])
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids. Bytes that are no UTF-8 become U+FFFD."""
@@ -294,10 +300,10 @@ def decode(ids: Column, spark: SparkSession, vocabulary: str) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
-    def texts(lists: pa.Array) -> pa.Array:
+    def texts(rows: pa.Array) -> pa.Array:
         decoder = transducer(shared.value)
-        values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        rows = zip(ends, ends[1:], lists.is_null().to_pylist())
+        values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+        rows = zip(ends, ends[1:], rows.is_null().to_pylist())
         return pa.array([None if empty else decoder.decode(values[a:b]) for a, b, empty in rows], pa.string())
 
     return texts(ids)

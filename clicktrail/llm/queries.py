@@ -6,12 +6,14 @@ Each function takes a session and the folder that holds the tables and returns a
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import bpe, chunks, mixing, quality, simhash, toxicity
+from clicktrail.llm import bpe, chunks, mixing, quality, simhash, token_files, toxicity
 from clicktrail.llm.labels import held_out
+from clicktrail.session import scratch_path
 
 THRESHOLD = 0.7
 #: Folds by a checksum of the document's id, and the one kept from training.
@@ -53,6 +55,18 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
 
 
+def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, size and checksum of every document's ids, read back from token files."""
+    folder = scratch_path(spark, "tokens")
+    token_files.write(table(spark, sf_dir, "documents"), byte_bpe(spark), folder)
+    return token_files.read(
+        spark,
+        folder,
+        "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
+        lambda doc_id, start, ids: (doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())),
+    )
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = byte_bpe(spark)
