@@ -11,7 +11,9 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import bpe, chunks, mixing, quality, simhash, token_files, toxicity
+from clicktrail.llm import (
+    bpe, chunks, example_pages, html_text, mixing, neighbours, quality, simhash, token_files, toxicity, vector_links,
+)
 from clicktrail.llm.labels import held_out
 from clicktrail.session import scratch_path
 
@@ -34,6 +36,12 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, sf_dir, "documents"), words=3, radius=2)
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     docs = chunks.without_repeats(table(spark, sf_dir, "documents"))
@@ -55,6 +63,18 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
 
 
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of near-duplicates of every vector."""
+    return vector_links.near_duplicates(table(spark, sf_dir, "embeddings"), least=0.95)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    field = html_text.fit(example_pages.pages())
+    pages = html_text.main_text(table(spark, sf_dir, "pages").select("page_id", "url", "html"), field)
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place, size and checksum of every document's ids, read back from token files."""
     folder = scratch_path(spark, "tokens")
