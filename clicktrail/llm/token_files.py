@@ -28,6 +28,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clicktrail.llm.bpe import blocks, encode_texts, lists
 from clicktrail.session import Scratch, shuffle_partitions
@@ -262,9 +264,9 @@ def write(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 0, files:
             yield pa.record_batch([pa.array([f"{folder}/{name}"]), pa.array([number]), pa.array([total])], ["file", "number", "n_tokens"])
 
     ordered = ids.repartitionByRange(files or shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(save, "file string, number int, n_tokens bigint").write.parquet(f"{folder}/files")
+    ordered.mapInArrow(save, "file string, number bigint, n_tokens bigint").write.parquet(f"{folder}/files")
     scratch.drop()
-    return spark.read.schema("file string, number int, n_tokens bigint").parquet(f"{folder}/files")
+    return spark.read.schema("file string, number bigint, n_tokens bigint").parquet(f"{folder}/files")
 
 
 def read(spark: SparkSession, folder: str, schema: str, describe: Callable[[int | None, int, np.ndarray], tuple]) -> DataFrame:
@@ -280,15 +282,16 @@ def read(spark: SparkSession, folder: str, schema: str, describe: Callable[[int
     starts = np.cumsum([0, *(f.n_tokens for f in files)]).tolist()
     listed = spark.createDataFrame([(f.file, s) for f, s in zip(files, starts)], "file string, start bigint")
 
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequencies, kinds = Frequencies(table.value), None
+        frequencies = Frequencies(table.value)
         for batch in batches:
             for file in batch.to_pylist():
                 start, out = file["start"], []
                 for doc_id, ids in read_documents(file["file"], frequencies):
                     out.append(describe(doc_id, start, ids))
                     start += len(ids)
-                kinds = kinds or [c.split()[0] for c in schema.split(", ")]
-                yield pa.record_batch([pa.array(c) for c in zip(*out)], kinds)
+                yield pa.record_batch([pa.array(c, k.type) for c, k in zip(zip(*out), kinds)], schema=kinds)
 
     return listed.repartition(max(len(files), 1), "file").mapInArrow(rows, schema)
