@@ -34,6 +34,8 @@ WORD = regex.compile(
 AT_WHITE_SPACE = r"^$|^[\x09-\x0d\x1c-\x20\x{85}\p{Z}]|[\x09-\x0d\x1c-\x20\x{85}\p{Z}]$"
 #: Bytes of a word read between two emissions, characters of text and ids handled at once.
 BLOCK_BYTES, BLOCK_CHARS, BLOCK_IDS = 4096, 8_000_000, 65_536
+#: Pieces of text whose ids a worker keeps.
+REMEMBERED = 600_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -61,13 +63,30 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     return max(reach.values(), default=1) + longest
 
 
+class Remembered:
+    """Pieces of text that a worker has encoded, and their ids."""
+
+    def __init__(self):
+        self.pieces, self.ids = pa.array([], pa.string()), lists(np.zeros(1), [])
+
+    def add(self, pieces: pa.Array, ids: pa.ListArray) -> None:
+        """Keep more pieces; the oldest go first."""
+        keep = max(0, REMEMBERED - len(pieces))
+        old = slice(max(0, len(self.pieces) - keep), None)
+        self.pieces = pa.concat_arrays([self.pieces[old], pieces])
+        self.ids = pa.concat_arrays([self.ids[old], ids])
+
+
 def encode_texts(
-    texts: pa.Array, encode: Callable[[list[str], list[str]], pa.ListArray], marks: Iterable[str]
+    texts: pa.Array,
+    encode: Callable[[list[str], list[str]], pa.ListArray],
+    marks: Iterable[str],
+    memory: Remembered,
 ) -> pa.ListArray:
     """Token ids of each text; none for null.
 
     Texts repeat most of what stands between two spaces, so each distinct piece of a block is
-    encoded once and looked up from there. A single space between two other characters always
+    encoded once, unless ``memory`` has it, and looked up from there. A single space between two other characters always
     starts a word, which makes these pieces independent. Texts where a space meets other white
     space, or that hold one of ``marks``, the strings of added tokens, are encoded as a whole.
 
@@ -87,14 +106,19 @@ def encode_texts(
     whole = has_bound[starts[1:]] > has_bound[starts[:-1]]
 
     free = np.flatnonzero(~bound)
+    wanted = pieces.take(pa.array(free))
+    at = pc.index_in(wanted, value_set=memory.pieces).fill_null(-1).to_numpy()
+    old, new = len(memory.pieces), wanted.filter(pa.array(at < 0))
     place = np.zeros(len(pieces), np.int64)
-    place[free] = np.arange(len(free))
+    place[free] = np.where(at < 0, old + np.cumsum(at < 0) - 1, at)
     sequence, used = place[codes], np.ones(len(codes), bool)
-    sequence[starts[:-1]] = len(free) + np.arange(len(texts))
+    sequence[starts[:-1]] = old + len(new) + np.arange(len(texts))
     for n in np.flatnonzero(whole):
         used[starts[n] + 1 : starts[n + 1]] = False
     others = [t if w else t.partition(" ")[0] for t, w in zip(texts.to_pylist(), whole)]
-    ids = encode(pieces.take(pa.array(free)).to_pylist(), others).take(pa.array(sequence[used]))
+    found = encode(new.to_pylist(), others)
+    ids = pa.concat_arrays([memory.ids, found]).take(pa.array(sequence[used]))
+    memory.add(new, found[: len(new)])
     ends = np.r_[0, np.cumsum(used)][starts]
     return lists(ids.offsets.to_numpy()[ends], ids.values)
 
@@ -128,6 +152,7 @@ class Transducer:
         self.keys = keys[self.rank]
         self.joined = np.array([ids[a + b] for a, b in merges], np.int64)
         self.lookahead = sufficient_lookahead(merges)
+        self.memory = Remembered()
         pairs = np.arange(65_536)
         self.of_bytes = self.ranks(self.single[pairs >> 8], self.single[pairs & 255])
 
@@ -251,7 +276,7 @@ class Transducer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text."""
-        found = [encode_texts(block, self.pieces, self.added) for block in blocks(texts)]
+        found = [encode_texts(block, self.pieces, self.added, self.memory) for block in blocks(texts)]
         return pa.concat_arrays(found) if found else lists(np.zeros(1), [])
 
     def decode(self, ids: np.ndarray) -> str:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clicktrail.llm.bpe import blocks, encode_texts, lists
+from clicktrail.llm.bpe import Remembered, blocks, encode_texts, lists
 from clicktrail.session import Scratch, shuffle_partitions
 
 MAGIC = b"TOKRANS1"
@@ -202,7 +202,8 @@ def library_encoder(vocabulary: str) -> Callable[[pa.Array], pa.ListArray]:
         ends = np.r_[np.flatnonzero(spaced[ids]), len(ids) + np.cumsum([0, *map(len, rest)])]
         return lists(ends, np.concatenate([ids, *(np.array(r, np.int32) for r in rest)]))
 
-    return lambda texts: encode_texts(texts, encode, marks)
+    memory = Remembered()
+    return lambda texts: encode_texts(texts, encode, marks, memory)
 
 
 def write(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 0, files: int | None = None) -> DataFrame:
@@ -233,10 +234,10 @@ def write(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 0, files:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for row in batch.column("ids"):
-                own = np.bincount(np.frombuffer(row.as_buffer(), kind), minlength=len(total))
-                own[: len(total)] += total
-                total = own
+            own = b"".join(row.as_buffer() for row in batch.column("ids"))
+            own = np.bincount(np.frombuffer(own, kind), minlength=len(total))
+            own[: len(total)] += total
+            total = own
         some = np.flatnonzero(total)
         yield pa.record_batch([pa.array(some), pa.array(total[some])], ["id", "n"])
 
