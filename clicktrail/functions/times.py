@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 # ISO-8601 with seconds, optional fraction, then 'Z' or a '+HH:MM' / '-HH:MM' offset.
 ISO_INSTANT = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))\z"
 )
-# Epoch milliseconds as plain digits (15 digits reach past year 30000).
-EPOCH_MILLIS = r"^\d{1,15}$"
+# Epoch milliseconds as plain digits.
+EPOCH_MILLIS = r"^\d+\z"
 # Epoch milliseconds wrapped the way extended JSON writes 64-bit integers.
-NUMBER_LONG = r'^\{\s*"\$numberLong"\s*:\s*"(\d{1,15})"\s*\}$'
+NUMBER_LONG = r'^\{\s*"\$numberLong"\s*:\s*"(\d+)"\s*\}\z'
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
+# The last millisecond that a timestamp, which counts microseconds in 64 bits, can hold.
+LAST_MILLI = (2**63 - 1) // 1000
 
 
 def parse_event_time(text: Column | str) -> Column:
@@ -27,7 +29,8 @@ def parse_event_time(text: Column | str) -> Column:
 
     Accepted: ISO-8601 ``YYYY-MM-DDTHH:MM:SS[.fraction](Z|±HH:MM)``, converted to UTC by its
     offset; digits only, read as epoch milliseconds; ``{"$numberLong": "digits"}`` likewise.
-    Impossible fields (month 13, day 00, hour 99) give null instead of an error.
+    Impossible fields (month 13, day 00, hour 99) and times that no timestamp can hold give
+    null instead of an error. A fraction counts to the microsecond.
     """
     t = F.col(text) if isinstance(text, str) else text
     is_iso = t.rlike(ISO_INSTANT)
@@ -36,14 +39,14 @@ def parse_event_time(text: Column | str) -> Column:
     def field(pos: int, length: int) -> Column:
         return F.substring(t, pos, length).try_cast("int")
 
-    tail = F.substring(t, 20, 40)  # optional fraction, then the zone
+    tail = t.substr(F.lit(20), F.length(t))  # optional fraction, then the zone
     fraction = F.regexp_extract(tail, r"^\.(\d{1,6})", 1)
     seconds = F.concat(F.substring(t, 18, 2), F.lit("."), F.rpad(fraction, 6, "0"))
     wall = F.try_make_timestamp_ntz(
         field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
         seconds.try_cast("decimal(8,6)"),
     )
-    zone = F.regexp_extract(tail, r"(Z|[+-]\d{2}:\d{2})$", 1)
+    zone = F.regexp_extract(tail, r"(Z|[+-]\d{2}:\d{2})\z", 1)
     off_h = F.substring(zone, 2, 2).try_cast("int")
     off_m = F.substring(zone, 5, 2).try_cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
@@ -60,6 +63,7 @@ def parse_event_time(text: Column | str) -> Column:
         .when(t.rlike(NUMBER_LONG), F.regexp_extract(t, NUMBER_LONG, 1))
         .try_cast("bigint")
     )
+    millis = F.when(millis <= LAST_MILLI, millis)
     epoch_instant = F.timestamp_add("MILLISECOND", millis, F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
     return F.when(is_iso, iso_instant).otherwise(epoch_instant)
 

@@ -42,7 +42,7 @@ def ingest_event_json(spark: SparkSession, root: str, out: str | None = None) ->
 
     layout = daily.Layout(out or scratch_path(spark, "ingest"))
     daily.ingest_stage(landed_lines(spark, root), read_table(spark, root, "landed_files"), layout)
-    return spark.read.parquet(layout.ingested).select(*INGEST_COLUMNS)
+    return daily.read_ingested(spark, layout)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,6 @@ from clicktrail.functions.urls import url_host
 from clicktrail.operators.encoding import category_labels
 from clicktrail.operators.features import journey_totals
 from clicktrail.schemas import LABEL_COLUMNS
-from clicktrail.session import materialize
 
 
 def approx_distinct_users(flat: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -82,41 +80,21 @@ def approx_label_counts(
     return hits.groupBy("column_name", "label").agg(F.min("counter").cast("bigint").alias("est_n"))
 
 
-def _frequent_in_partition(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            hosts = batch["host"].dropna()
-            total += len(hosts)
-            for host, n in hosts.value_counts().items():
-                counts[host] = counts.get(host, 0) + int(n)
-        floor = total / capacity
-        kept = [(h, n) for h, n in counts.items() if n > floor]
-        yield pd.DataFrame(
-            {"host": [h for h, _ in kept] + [None], "n": [n for _, n in kept] + [total]}
-        )
-
-    return summarize
-
-
 def approx_top_referrer_hosts(
-    flat: DataFrame, report_share: float = 0.0075, capacity: int = 400
+    flat: DataFrame, report_share: float = 0.0075, tracked: int = 10_000
 ) -> DataFrame:
     """Hosts above ``report_share`` of all rows with a host, with estimated counts.
 
-    Each task drops hosts at or below ``1/capacity`` of its own rows, so an estimate is low by
-    at most ``1/capacity`` of all rows: with the defaults every host above 1% is reported,
-    none below 0.5%, and each estimate is within 0.25% of the total.
+    Spark's frequent-items sketch tracks ``tracked`` hosts; its counts are off by at most
+    ``3.5 / tracked`` of all rows. With the defaults every host above 1% is reported, none
+    below 0.5%, and each estimate is within 0.1% of the total.
     """
-    hosts = flat.select(url_host(F.col("referrer")).alias("host"))
-    # At most capacity + 1 rows per task: the stored summary stays small at any scale.
-    summaries = materialize(
-        hosts.mapInPandas(_frequent_in_partition(capacity), "host string, n long"),
-        "host-summaries",
+    hosts = flat.select(url_host(F.col("referrer")).alias("host")).where("host is not null")
+    most = int(1 / report_share) + 1
+    sketch = hosts.agg(
+        F.expr(f"approx_top_k(host, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
     )
-    total = summaries.where(F.col("host").isNull()).agg(F.sum("n")).collect()[0][0] or 0
-    merged = summaries.where(F.col("host").isNotNull()).groupBy("host").agg(F.sum("n").alias("n"))
-    return merged.where(F.col("n") >= F.lit(total * report_share)).select(
-        "host", F.col("n").cast("bigint").alias("est_events")
+    found = sketch.select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.col("n") * report_share).select(
+        F.col("item").alias("host"), F.col("count").alias("est_events")
     )

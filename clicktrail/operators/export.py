@@ -18,6 +18,7 @@ from clicktrail.operators.joins import join_on_keys
 from clicktrail.operators.ranking import bounded_row_numbers, row_numbers
 from clicktrail.schemas import EXPORT_COLUMNS, EXPORT_ORDER, FEATURE_SCHEMA
 from clicktrail.session import materialize
+from clicktrail.sources.csv_files import CSV_OPTIONS
 
 EXPORT_SCHEMA = T.StructType([f for f in FEATURE_SCHEMA.fields if f.name in EXPORT_COLUMNS])
 MANIFEST_COLUMNS = ["customer_no", "customer_binary", "n_rows"]
@@ -64,13 +65,14 @@ def write_customer_export(
     """
     numbered = join_on_keys(features.select(*EXPORT_COLUMNS), numbers, ["customer_binary"])
     keys = [F.col("customer_no"), *export_sort_keys()]
-    ordered = numbered.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The last key lets equal rows, which may be many, spread over several tasks.
+    ordered = numbered.withColumn("_spread", F.rand(0)).repartitionByRange(*keys, "_spread")
+    ordered = ordered.sortWithinPartitions(*keys)
     (
         ordered.select("customer_no", *EXPORT_COLUMNS)
         .write.mode("overwrite")
         .partitionBy("customer_no")
-        .option("header", True)
-        .option("escape", '"')
+        .options(**CSV_OPTIONS)
         .option("maxRecordsPerFile", max_records_per_file)
         .csv(path)
     )
@@ -84,8 +86,7 @@ def read_customer_export(spark, path: str) -> DataFrame:
     schema = T.StructType([*EXPORT_SCHEMA.fields, T.StructField("customer_no", T.IntegerType())])
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
+        .options(**CSV_OPTIONS)
         .option("multiLine", True)
         .option("basePath", path)
         .csv(path)

@@ -20,17 +20,24 @@ whose folders are replaced per day, writes once per date.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from clicktrail.operators.export import MANIFEST_COLUMNS, number_customers, write_customer_export
 from clicktrail.operators.extract import extract_events
 from clicktrail.operators.features import journey_features
-from clicktrail.schemas import FEATURE_COLUMNS
+from clicktrail.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA, INGEST_COLUMNS
+from clicktrail.sources import json_lines
+
+MANIFEST_SCHEMA = "batch_date date, customer_no int, customer_binary string, n_rows bigint"
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, body string, reason string, batch_date date"
 
 
 class Layout:
@@ -46,6 +53,7 @@ class Layout:
         self.finished = f"{self.root}/finished"
         self.ingested = f"{self.root}/ingested"
         self.quarantine = f"{self.root}/quarantine"
+        self.ingests = f"{self.root}/ingests"
 
     def export_day(self, day: dt.date) -> str:
         return f"{self.export}/batch_date={day.isoformat()}"
@@ -63,8 +71,11 @@ def _in(days: Sequence[dt.date] | None):
 
 
 def _write_by_day(df: DataFrame, path: str) -> None:
+    """Replace the dates that ``df`` holds. Rows are gathered by date first, large dates in
+    several tasks, so a date has about as many files as its size needs."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "batch_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date")
         .parquet(path)
@@ -83,24 +94,67 @@ def ingest_stage(lines: DataFrame, landed: DataFrame, layout: Layout, tz: str =
     """Validate landed JSON lines once; store good ones as flat events and bad ones in the
     quarantine, both by batch date.
 
-    Each write replaces the batch dates it holds, so re-ingesting a day's files replaces its
-    rows instead of doubling them. Lines of files missing from ``landed`` get a null batch
-    date, a partition of its own.
+    Re-ingesting a file replaces its rows and no others: every row carries the number of its
+    ingest, and the last one that finished for a file is the one that counts. A run that
+    stopped before it was logged leaves nothing that is read. Lines of files missing from
+    ``landed`` get a null batch date, a partition of its own.
     """
-    from clicktrail.schemas import INGEST_COLUMNS
-    from clicktrail.sources import json_lines
-
+    spark = lines.sparkSession
     files = landed.select("file_name", F.col("batch_date").cast("date").alias("batch_date"))
+    past = _ingests(spark, layout).agg(F.max("ingest")).first()[0]
+    # A run that stopped may have used the next number already, hence the random part.
+    number = F.lit(((past or 0) >> 32) + 1 << 32 | secrets.randbits(32))
+
+    def store(rows: DataFrame, path: str) -> None:
+        rows = rows.withColumn("ingest", number).hint("rebalance", "batch_date")
+        rows.write.mode("append").partitionBy("batch_date").parquet(path)
+
     # Parsed once, read by both writes.
     parsed = json_lines.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         raw = json_lines.flatten_events(parsed).join(files, "file_name", "left")
-        events = extract_events(raw, tz, keep=("file_name", "line_no")).select(*INGEST_COLUMNS)
-        _write_by_day(events, layout.ingested)
-        bad = json_lines.quarantine(parsed).join(files, "file_name", "left")
-        _write_by_day(bad, layout.quarantine)
+        store(extract_events(raw, tz, keep=("file_name", "line_no")).select(*INGEST_COLUMNS), layout.ingested)
+        store(json_lines.quarantine(parsed).join(files, "file_name", "left"), layout.quarantine)
     finally:
         parsed.unpersist()
+    done = lines.select("file_name").distinct().withColumn("ingest", number)
+    done.write.mode("append").parquet(layout.ingests)
+
+
+def _ingests(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The finished ingests of each file."""
+    schema = "file_name string, ingest bigint"
+    try:
+        return spark.read.schema(schema).parquet(layout.ingests)
+    except AnalysisException:  # nothing ingested yet
+        return spark.createDataFrame([], schema)
+
+
+def _current(spark: SparkSession, layout: Layout, path: str, schema: T.StructType) -> DataFrame:
+    rows = spark.read.schema(schema.add("ingest", T.LongType())).parquet(path)
+    last = _ingests(spark, layout).groupBy("file_name").agg(F.max("ingest").alias("ingest"))
+    return rows.join(last, ["file_name", "ingest"], "left_semi").drop("ingest")
+
+
+def read_ingested(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The good events of every file's last ingest."""
+    types = {f.name: f for f in FLAT_SCHEMA.fields} | {
+        "file_name": T.StructField("file_name", T.StringType()),
+        "line_no": T.StructField("line_no", T.LongType()),
+    }
+    rows = _current(spark, layout, layout.ingested, T.StructType([types[c] for c in INGEST_COLUMNS]))
+    return rows.select(*INGEST_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The bad lines of every file's last ingest, with the reason."""
+    return _current(spark, layout, layout.quarantine, T.StructType.fromDDL(QUARANTINE_SCHEMA))
+
+
+def read_features(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The stored features of all batches; no rows where no event had a visitor."""
+    schema = T.StructType([*FEATURE_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
+    return spark.read.schema(schema).parquet(layout.features)
 
 
 def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date] | None) -> None:
@@ -124,7 +178,7 @@ def load_stage(
     Each day's export folder is replaced by its own write; up to ``parallel_days`` of those
     writes run at once, sharing the cluster.
     """
-    features = spark.read.parquet(layout.features).where(_in(days))
+    features = read_features(spark, layout).where(_in(days))
     numbers = number_customers(features, ["batch_date"])
 
     def export_day(day: dt.date) -> DataFrame:
@@ -147,7 +201,7 @@ def finished_dates(spark: SparkSession, layout: Layout) -> set[dt.date]:
     """Dates whose run completed, from the finished markers (a small table)."""
     try:
         rows = spark.read.parquet(layout.finished).select("batch_date").distinct().collect()
-    except Exception:
+    except AnalysisException:  # nothing finished yet
         return set()
     return {r["batch_date"] for r in rows}
 
@@ -174,7 +228,7 @@ def run_days(
 
 def read_manifest(spark: SparkSession, layout: Layout, days: Iterable) -> DataFrame:
     days = _dates(days)
-    manifest = spark.read.parquet(layout.manifest).where(_in(days))
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(layout.manifest).where(_in(days))
     return manifest.select("batch_date", *MANIFEST_COLUMNS)
 
 
@@ -182,7 +236,7 @@ def daily_run(spark: SparkSession, raw: DataFrame, layout: Layout, day, tz: str
     """Run one batch date end to end and return its manifest (no rows if it has no data)."""
     day = _dates([day])[0]
     if raw.where(F.col("batch_date") == F.lit(day)).limit(1).count() == 0:
-        return spark.createDataFrame([], "batch_date date, customer_no int, customer_binary string, n_rows bigint")
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
     run_days(spark, raw, layout, [day], tz)
     return read_manifest(spark, layout, [day])
 
@@ -213,11 +267,11 @@ def backfill(
     for i in range(0, len(todo), days_per_run):
         run_days(spark, raw, layout, todo[i : i + days_per_run], tz)
     if not days:
-        return spark.createDataFrame([], "batch_date date, customer_no int, customer_binary string, n_rows bigint")
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
     return read_manifest(spark, layout, days)
 
 
 def batch_features(spark: SparkSession, layout: Layout, days: Iterable | None = None) -> DataFrame:
     """The stored journey features of ``days`` (all when None), with their batch date first."""
-    features = spark.read.parquet(layout.features).where(_in(None if days is None else _dates(days)))
+    features = read_features(spark, layout).where(_in(None if days is None else _dates(days)))
     return features.select("batch_date", *FEATURE_COLUMNS)

@@ -2,23 +2,24 @@
 
 Each store keeps three things under its root:
 
-- ``events/``: every merged event once, partitioned by the batch that merged it
-  (``merged_in``) and its event ``date``, so looking up a batch's ids reads only the date
-  partitions the batch touches;
-- ``log/``: one row per committed batch, written last; it is the commit point;
-- the keyed table itself (``stats/`` by event date, or ``state/<batch>/`` versions).
+- ``events/attempt=<attempt>/``: the events that each attempt at a merge added, partitioned by event
+  ``date``, so looking up a batch's ids reads only the dates the batch touches;
+- ``log/``: one row per committed batch, written last; it is the commit point and names the
+  attempt (and version of the state) that counts;
+- the keyed table itself (``stats/`` by event date, or ``state/<attempt>/`` versions).
 
 A batch already in the log is skipped, so re-merging it changes nothing. A merge that stopped
-before its log row is redone from scratch: its ``events`` partitions are overwritten, and only
-committed batches count as seen.
+before its log row is done again in a new attempt; what the old one left is never read.
+Batches may come in any order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -33,18 +34,7 @@ STATE_COLUMNS = [
 ]
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """A stored table, or None before its first write; a declared schema keeps partition
-    column types fixed even when every stored value of one is null."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _events_schema(batch: DataFrame) -> T.StructType:
-    return T.StructType([*batch.schema.fields, T.StructField("merged_in", T.DateType())])
+LOG_SCHEMA = "merged_in date, number int, attempt string"
 
 
 class MergeStore:
@@ -57,22 +47,24 @@ class MergeStore:
         self.stats = f"{self.root}/stats"
         self.state = f"{self.root}/state"
 
-    def committed(self, spark: SparkSession) -> list[dt.date]:
-        log = _read(spark, self.log)
-        if log is None:
+    def committed(self, spark: SparkSession) -> list[Row]:
+        """Committed batches in the order of their commits (one small row each)."""
+        try:
+            log = spark.read.schema(LOG_SCHEMA).parquet(self.log)
+        except AnalysisException:  # nothing merged yet
             return []
-        return sorted(r["merged_in"] for r in log.select("merged_in").distinct().collect())
+        return log.orderBy("number").collect()
 
-    def commit(self, spark: SparkSession, batch: dt.date, version: str | None = None) -> None:
-        row = spark.createDataFrame([(batch, version)], "merged_in date, version string")
-        row.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log)
+    def commit(self, spark: SparkSession, batch: dt.date, attempt: str) -> None:
+        row = (batch, len(self.committed(spark)) + 1, attempt)
+        spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(self.log)
 
-    def latest_version(self, spark: SparkSession) -> str | None:
-        log = _read(spark, self.log)
-        if log is None:
-            return None
-        rows = log.where(F.col("version").isNotNull()).orderBy(F.desc("merged_in")).limit(1).collect()
-        return rows[0]["version"] if rows else None
+    def read_events(self, spark: SparkSession, attempts: list[str], schema: T.StructType) -> DataFrame:
+        if not attempts:
+            return spark.createDataFrame([], schema)
+        schema = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+        events = spark.read.schema(schema).parquet(self.events)
+        return events.where(F.col("attempt").isin(attempts)).drop("attempt")
 
 
 def _date_filter(dates: list) -> F.Column:
@@ -82,35 +74,22 @@ def _date_filter(dates: list) -> F.Column:
 
 
 def _fresh_events(
-    spark: SparkSession,
-    store: MergeStore,
-    batch: DataFrame,
-    batch_date: dt.date,
-    committed: list[dt.date] | None = None,
-) -> tuple[DataFrame, list, list[dt.date]]:
-    """Events of ``batch`` (one copy per id) never merged by a committed batch, stored under
-    ``merged_in = batch_date``; returns them as stored, the batch's event dates and the
-    committed batches."""
-    # Kept for the length of this merge: its dates are read first, then it is written.
+    spark: SparkSession, store: MergeStore, batch: DataFrame, batch_date: dt.date
+) -> tuple[str, list]:
+    """Store the events of ``batch`` (one copy per id) that no committed batch has merged;
+    return the attempt that holds them and the batch's event dates."""
+    attempt = f"{batch_date.isoformat()}-{uuid.uuid4().hex}"
+    # Kept for the length of this step: its dates are read first, then it is written.
     one_copy = batch.dropDuplicates(["id_binary"]).persist(StorageLevel.MEMORY_AND_DISK)
-    dates = [r["date"] for r in one_copy.select("date").distinct().collect()]
-    if committed is None:
-        committed = store.committed(spark)
-    schema = _events_schema(one_copy)
-    seen = _read(spark, store.events, schema)
-    if seen is not None and committed:
-        seen = seen.where(_date_filter(dates) & F.col("merged_in").isin([F.lit(d) for d in committed]))
-        one_copy = one_copy.join(seen.select("id_binary"), "id_binary", "left_anti")
-    (
-        one_copy.withColumn("merged_in", F.lit(batch_date))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("merged_in", "date")
-        .parquet(store.events)
-    )
-    one_copy.unpersist()
-    stored = _read(spark, store.events, schema).where(F.col("merged_in") == F.lit(batch_date))
-    return stored, dates, committed
+    try:
+        dates = [r["date"] for r in one_copy.select("date").distinct().collect()]
+        seen = store.read_events(spark, [r.attempt for r in store.committed(spark)], batch.schema)
+        seen = seen.where(_date_filter(dates)).select("id_binary")
+        fresh = one_copy.join(seen, "id_binary", "left_anti")
+        fresh.hint("rebalance", "date").write.partitionBy("date").parquet(f"{store.events}/attempt={attempt}")
+    finally:
+        one_copy.unpersist()
+    return attempt, dates
 
 
 def merge_daily_customer_stats(
@@ -118,16 +97,13 @@ def merge_daily_customer_stats(
 ) -> None:
     """Merge one batch into per-(customer, event date) traffic; late events update old dates."""
     committed = store.committed(spark)
-    if batch_date in committed:
+    if batch_date in [r.merged_in for r in committed]:
         return
-    cols = ["id_binary", "customer_binary", "date", "user_binary", "url"]
-    batch = flat_batch.select(*cols)
-    _, dates, committed = _fresh_events(spark, store, batch, batch_date, committed)
-    counted = _read(spark, store.events, _events_schema(batch)).where(
-        _date_filter(dates) & F.col("merged_in").isin([F.lit(d) for d in [*committed, batch_date]])
-    )
+    batch = flat_batch.select("id_binary", "customer_binary", "date", "user_binary", "url")
+    attempt, dates = _fresh_events(spark, store, batch, batch_date)
+    counted = store.read_events(spark, [*(r.attempt for r in committed), attempt], batch.schema)
     # The store holds each event once, so only visitors need a distinct count.
-    stats = counted.groupBy("customer_binary", "date").agg(
+    stats = counted.where(_date_filter(dates)).groupBy("customer_binary", "date").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count("url").alias("n_views"),
         F.count_distinct("user_binary").alias("n_users"),
@@ -138,7 +114,7 @@ def merge_daily_customer_stats(
         .partitionBy("date")
         .parquet(store.stats)
     )
-    store.commit(spark, batch_date)
+    store.commit(spark, batch_date, attempt)
 
 
 def read_daily_customer_stats(spark: SparkSession, store: MergeStore) -> DataFrame:
@@ -163,11 +139,12 @@ def merge_journey_state(
 ) -> None:
     """Merge one batch's new events into the cumulative per-journey state."""
     committed = store.committed(spark)
-    if batch_date in committed:
+    if batch_date in [r.merged_in for r in committed]:
         return
     cols = ["id_binary", "customer_binary", "user_binary", "create_date", "url", "type_value", "date"]
     known = flat_batch.where(F.col("user_binary").isNotNull()).select(*cols)
-    fresh, _, _ = _fresh_events(spark, store, known, batch_date, committed)
+    attempt, _ = _fresh_events(spark, store, known, batch_date)
+    fresh = store.read_events(spark, [attempt], known.schema)
     keys = ["customer_binary", "user_binary"]
     delta = fresh.groupBy(*keys).agg(
         F.min("create_date").alias("d_first_seen"),
@@ -177,9 +154,7 @@ def merge_journey_state(
         F.count(F.when(F.col("type_value") == 5, F.col("url"))).alias("d_n_purchase_views"),
         earliest_event().alias("d_first"),
     )
-    previous = store.latest_version(spark)
-    version = f"{store.state}/{batch_date.isoformat()}"
-    if previous is None:
+    if not committed:
         merged = delta.select(
             *keys,
             F.col("d_first_seen").alias("first_seen"),
@@ -191,7 +166,7 @@ def merge_journey_state(
             F.lit(batch_date).alias("last_batch"),
         )
     else:
-        old = spark.read.parquet(previous)
+        old = spark.read.parquet(f"{store.state}/{committed[-1].attempt}")
         both = join_on_keys(old, delta, keys, "full_outer")
         merged = both.select(
             *keys,
@@ -201,17 +176,14 @@ def merge_journey_state(
             _add("n_views", "d_n_views").alias("n_views"),
             _add("n_purchase_views", "d_n_purchase_views").alias("n_purchase_views"),
             F.least("first", "d_first").alias("first"),
-            F.when(F.col("d_n_events").isNotNull(), F.lit(batch_date))
-            .otherwise(F.col("last_batch"))
-            .alias("last_batch"),
+            F.greatest("last_batch", F.when(F.col("d_n_events").isNotNull(), F.lit(batch_date))).alias("last_batch"),
         )
-    merged.write.mode("overwrite").parquet(version)
-    store.commit(spark, batch_date, version)
+    merged.write.parquet(f"{store.state}/{attempt}")
+    store.commit(spark, batch_date, attempt)
 
 
 def read_journey_state(spark: SparkSession, store: MergeStore) -> DataFrame:
-    version = store.latest_version(spark)
-    state = spark.read.parquet(version)
+    state = spark.read.parquet(f"{store.state}/{store.committed(spark)[-1].attempt}")
     return state.select(
         *STATE_COLUMNS[:7], F.col("first.type_value").alias("first_type"), "last_batch"
     )

@@ -112,6 +112,16 @@ RAW_EVENT_SCHEMA = T.StructType(
 )
 RAW_EVENT_COLUMNS = [f.name for f in RAW_EVENT_SCHEMA.fields]
 
+# Landed records as stored: with the batch day and file they came in.
+LANDED_EVENT_SCHEMA = T.StructType(
+    [
+        *RAW_EVENT_SCHEMA.fields,
+        T.StructField("batch_date", T.DateType()),
+        T.StructField("file_name", T.StringType()),
+    ]
+)
+
+
 FEATURE_SCHEMA = T.StructType(
     [
         T.StructField("customer_binary", T.StringType()),

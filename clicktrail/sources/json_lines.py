@@ -79,7 +79,7 @@ def _kind_of_schema(s: Column) -> Column:
         .when(s.startswith("ARRAY"), "array")
         .when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
+        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
         .otherwise("number")
     )
 
@@ -106,7 +106,11 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_v`` (the parsed line), ``_kinds`` (kind per declared path) and ``reason``
     (null for a good event line)."""
     text = F.col(body)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # One value and nothing after it: a closing bracket in the text would end one of the two
+    # wrappings early.
+    single = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    )
     # Generated once per line: a generator output cannot be inlined into later projections
     # or filters, so the text is parsed once however many fields are read from it.
     parsed = lines.select("*", F.explode(F.array(F.when(single, F.try_parse_json(text)))).alias("_v"))
@@ -134,7 +138,9 @@ def _flat_field(pv: Column, name: str, dtype) -> Column:
     segs = tuple(name.split("_")) if not name.startswith("_id_") else ("_id", name[4:])
     if name == "Parameters":
         # The value's own JSON text, keys in the order the client sent them.
-        return F.get_json_object(F.col("body"), "$.Parameters")
+        value = _sub(pv, ("Parameters",))
+        text = F.get_json_object(F.col("body"), "$.Parameters")
+        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
     mapping = {
         "_id_binary": ("_id", "$binary"),
         "_id_type": ("_id", "$type"),

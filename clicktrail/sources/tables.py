@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.schemas import RAW_EVENT_COLUMNS
+from clicktrail.schemas import LANDED_EVENT_SCHEMA
 
 TABLES = ("raw_events", "event_json", "landed_files", "event_types", "saved_vocab")
 
@@ -38,6 +38,4 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_raw_events(spark: SparkSession, root: str) -> DataFrame:
     """Landed event records with their batch date and file, as stored by the exporter."""
-    return read_table(spark, root, "raw_events").select(
-        *RAW_EVENT_COLUMNS, "batch_date", "file_name"
-    )
+    return widen(spark.read.schema(LANDED_EVENT_SCHEMA).parquet(table_path(root, "raw_events")))

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clicktrail.schemas import RAW_EVENT_SCHEMA
+from clicktrail.schemas import LANDED_EVENT_SCHEMA as RAW_STREAM_SCHEMA
 from clicktrail.sources.tables import table_path
 
-RAW_STREAM_SCHEMA = T.StructType(
-    [
-        *RAW_EVENT_SCHEMA.fields,
-        T.StructField("batch_date", T.DateType()),
-        T.StructField("file_name", T.StringType()),
-    ]
-)
 LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -38,4 +31,6 @@ def table_stream(
     spark: SparkSession, root: str, name: str, schema: T.StructType, max_files_per_trigger=None
 ) -> DataFrame:
     """Stream a stored table, whether it is stored as one file or as a folder of files."""
-    return file_stream(spark, table_path(root, name) + "*", schema, max_files_per_trigger)
+    path = table_path(root, name)
+    # A stream over a single file needs a pattern; this one matches nothing but the table.
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files_per_trigger)

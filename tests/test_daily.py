@@ -67,10 +67,36 @@ def test_ingest_stores_and_reingest_replaces(spark, sf0001, out_dir):
     lines = read_table(spark, sf0001, "event_json")
     landed = read_table(spark, sf0001, "landed_files")
     daily.ingest_stage(lines, landed, layout)
-    first = sorted(map(tuple, spark.read.parquet(layout.ingested).collect()), key=str)
+    first = sorted(map(tuple, daily.read_ingested(spark, layout).collect()), key=str)
     daily.ingest_stage(lines, landed, layout)
-    again = sorted(map(tuple, spark.read.parquet(layout.ingested).collect()), key=str)
+    again = sorted(map(tuple, daily.read_ingested(spark, layout).collect()), key=str)
     assert first == again and len(first) > 0
-    stored_bad = spark.read.parquet(layout.quarantine)
+    stored_bad = daily.read_quarantine(spark, layout)
     assert stored_bad.count() == quarantined_lines(spark, sf0001).count()
     assert stored_bad.where("reason IS NULL").count() == 0
+
+
+def test_reingest_leaves_other_files_alone(spark, out_dir):
+    """Made-up lines of two files of one day; the second file comes again, wholly bad."""
+    layout = daily.Layout(out_dir)
+    landed = spark.createDataFrame([("a.json", "2026-03-30"), ("b.json", "2026-03-30")], "file_name string, batch_date string")
+    good = '{"_id": {"$binary": "%s", "$type": "03"}}'
+
+    def ingest(rows):
+        lines = spark.createDataFrame(rows, "file_name string, line_no bigint, body string")
+        daily.ingest_stage(lines, landed, layout)
+        events = {(r.file_name, r.id_binary) for r in daily.read_ingested(spark, layout).collect()}
+        return events, {(r.file_name, r.body) for r in daily.read_quarantine(spark, layout).collect()}
+
+    first = ingest([("a.json", 1, good % "a1"), ("a.json", 2, "["), ("b.json", 1, good % "b1")])
+    assert first == ({("a.json", "a1"), ("b.json", "b1")}, {("a.json", "[")})
+    assert ingest([("b.json", 1, "{")]) == ({("a.json", "a1")}, {("a.json", "["), ("b.json", "{")})
+    assert ingest([("b.json", 1, good % "b2")]) == ({("a.json", "a1"), ("b.json", "b2")}, {("a.json", "[")})
+
+
+def test_batch_without_visitors_has_an_empty_manifest(spark, sf0001, out_dir):
+    from clicktrail.sources.tables import read_raw_events
+
+    raw = read_raw_events(spark, sf0001).where("UserId_binary is null")
+    day = raw.agg({"batch_date": "min"}).first()[0]
+    assert daily.daily_run(spark, raw, daily.Layout(out_dir), day).collect() == []

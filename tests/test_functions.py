@@ -3,6 +3,7 @@
 import datetime as dt
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +125,18 @@ def test_empty_text_is_null_in_flat_table(spark):
     )
     flat = extract_events(raw).collect()[0]
     assert flat["url"] is None and flat["device_family"] is None and flat["create_date"] is None
+
+
+def test_event_times_without_digit_limits(spark):
+    texts = {
+        "1552606200123000": "+" + str(np.datetime64(1552606200123000, "ms")).replace("T", " ").removesuffix(".000"),
+        "0001552606200123": "2019-03-14 23:30:00.123",
+        "2019-03-14T23:30:00.1234567890123Z": "2019-03-14 23:30:00.123456",
+        "2019-03-14T23:30:00Z\n": None,
+        "1552606200123\n": None,
+        "9" * 30: None,
+        "9223372036854775807": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.p for r in rows.select("t", parse_event_time("t").cast("string").alias("p")).collect()}
+    assert got == texts

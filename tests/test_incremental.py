@@ -75,3 +75,23 @@ def test_journey_state(spark, tmp_path):
     assert (u1["n_events"], u1["n_views"], u1["n_purchase_views"], u1["first_type"], u1["last_batch"]) == (2, 2, 1, 2, B2)
     assert got[("C", "u2")]["last_batch"] == B1 and got[(None, "u3")]["n_purchase_views"] == 1
     assert len(got) == 3
+
+
+def test_stopped_merge_that_another_batch_overtakes(spark, tmp_path, monkeypatch):
+    """Batch 1 stops before its commit, batch 2 brings the same event, batch 1 runs again."""
+    flat = _flat(spark, ROWS)
+    for merge, read in (
+        (incremental.merge_daily_customer_stats, incremental.read_daily_customer_stats),
+        (incremental.merge_journey_state, incremental.read_journey_state),
+    ):
+        results = []
+        for name, stops in (("whole", False), ("stopped", True)):
+            store = incremental.MergeStore(str(tmp_path / merge.__name__ / name))
+            if stops:
+                with monkeypatch.context() as m:
+                    m.setattr(store, "commit", lambda *_: None)
+                    incremental.merge_batches(spark, store, flat, merge, [B1])
+            incremental.merge_batches(spark, store, flat, merge, [B3, B2, B1])
+            results.append(sorted(map(tuple, read(spark, store).collect()), key=str))
+        assert results[0] == results[1]
+        assert sum(r[2] if merge is incremental.merge_daily_customer_stats else r[4] for r in results[0]) in (5, 4)

@@ -138,3 +138,19 @@ def test_field_kinds_match_python(spark, lines):
                 counts[key] = counts.get(key, 0) + 1
     got = {(r.path, r.kind): r.n_lines for r in json_lines.field_kinds(lines).collect()}
     assert got == counts
+
+
+def test_text_after_the_object_is_malformed(spark):
+    good = '{"_id": {"$binary": "x", "$type": "03"}}'
+    bodies = [good + end for end in ("]", "] trailing", "],[1", "}", '},"w":{', ",1", " x")]
+    rows = spark.createDataFrame([(b,) for b in [good, f" {good} ", *bodies]], "body string")
+    got = [r.reason for r in json_lines.parse_lines(rows).select("reason").collect()]
+    assert got == [None, None] + ["malformed"] * len(bodies)
+
+
+def test_parameters_keep_their_json_text(spark):
+    values = ['"abc"', '"0"', "0", "[1,2]", '{"b":1,"a":"x"}', "true", "null"]
+    rows = [("f", i, f'{{"_id": {{"$binary": "x", "$type": "03"}}, "Parameters": {v}}}') for i, v in enumerate(values)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, body string")
+    got = [r.Parameters for r in json_lines.json_scan(lines).orderBy("line_no").collect()]
+    assert got == [*values[:-1], None]
