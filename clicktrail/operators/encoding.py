@@ -222,12 +222,17 @@ def unseen_label_rate(
     )
 
 
-def _duckdb_labels(source: str = "flat") -> str:
-    host = (
-        r"nullif(lower(regexp_replace(regexp_extract(regexp_replace(referrer, '^\s+', ''), "
+def duckdb_host(url: str) -> str:
+    """DuckDB expression for the lower-case host of the URL in column ``url``."""
+    return (
+        rf"nullif(lower(regexp_replace(regexp_extract(regexp_replace({url}, '^\s+', ''), "
         r"'^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#\[\]]*)', 1), "
         r"'^\[|\]$', '', 'g')), '')"
     )
+
+
+def _duckdb_labels(source: str = "flat") -> str:
+    host = duckdb_host("referrer")
     return (
         "SELECT *, coalesce(device_family, '0') AS device, coalesce(os_family, '0') AS os, "
         f"coalesce(browser_family, '0') AS browser, coalesce({host}, '0') AS referral_label "

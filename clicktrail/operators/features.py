@@ -22,7 +22,7 @@ from clicktrail.operators.encoding import (
     rank_vocabulary,
 )
 from clicktrail.operators.extract import with_flat
-from clicktrail.operators.joins import join_on_keys
+from clicktrail.operators.joins import join_hot_keys, join_on_keys
 from clicktrail.schemas import DEFAULT_FUNNEL, EVENT_TYPE_CODES, FEATURE_SCHEMA, LABEL_COLUMNS
 from clicktrail.session import materialize, shuffle_partitions
 
@@ -287,41 +287,38 @@ JOURNEY_FEATURES_SAVED_VOCAB_SQL = _duck_features(
 )
 
 
-def _attach(flat: DataFrame, keys, aggregates, chunk_rows: int = 1_000_000) -> DataFrame:
-    """Group counts repeated once per event of the group (events with a visitor only).
+def _with_visitor(flat: DataFrame) -> DataFrame:
+    return flat.where(F.col("user_binary").isNotNull())
 
-    Every row of a group carries the same values, so the group is counted once and expanded
-    by its event count instead of joining counts back onto events by a possibly hot key.
-    """
-    known = flat.where(F.col("user_binary").isNotNull())
-    groups = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_events"), *aggregates)
-    return repeat_rows(groups, "_events", chunk_rows, shuffle_partitions(flat.sparkSession))
+
+def _attach(flat: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
+    """Every event with a visitor, by its id, with the counts of its group."""
+    known = _with_visitor(flat).select("id_binary", *keys)
+    return join_hot_keys(known, counts, keys).select("id_binary", *keys, *[c for c in counts.columns if c not in keys])
 
 
 def attach_hourly_funnel(flat: DataFrame, funnel: Mapping[str, int] = DEFAULT_FUNNEL) -> DataFrame:
     """Per event with a visitor, its hour group's product, cart and purchase views."""
-    return _attach(flat, HOUR_KEYS, funnel_counts(funnel, "hour", page=False))
+    return _attach(flat, HOUR_KEYS, hourly_funnel(_with_visitor(flat), funnel))
 
 
 def attach_hourly_page_views(flat: DataFrame) -> DataFrame:
     """Per event with a visitor, its hour group's views of any type."""
-    return _attach(flat, HOUR_KEYS, [F.count("url").alias("page_views_hour")])
+    return _attach(flat, HOUR_KEYS, hourly_page_views(_with_visitor(flat)))
 
 
 def attach_journey(flat: DataFrame, funnel: Mapping[str, int] = DEFAULT_FUNNEL) -> DataFrame:
     """Per event with a visitor, its journey's view totals and first event type."""
-    attached = _attach(
-        flat, JOURNEY_KEYS, [*funnel_counts(funnel, "journey"), earliest_event().alias("_first")]
-    )
-    return attached.select(
-        *[c for c in attached.columns if c != "_first"],
-        F.col("_first.type_value").alias("firstviewtypeloghour"),
+    totals = _with_visitor(flat).groupBy(*JOURNEY_KEYS).agg(
+        *funnel_counts(funnel, "journey"), earliest_event().alias("_first")
     )
+    totals = totals.withColumn("firstviewtypeloghour", F.col("_first.type_value")).drop("_first")
+    return _attach(flat, JOURNEY_KEYS, totals)
 
 
 # Reference SQL (DuckDB): per event with a visitor, its group's counts (windows over groups).
 ATTACH_HOURLY_FUNNEL_SQL = with_flat(
-    "SELECT customer_binary, user_binary, hour, "
+    "SELECT id_binary, customer_binary, user_binary, hour, "
     + ", ".join(
         f"count(CASE WHEN type_value = {code} THEN url END) OVER h AS {step}_views_hour"
         for step, code in DEFAULT_FUNNEL.items()
@@ -330,11 +327,11 @@ ATTACH_HOURLY_FUNNEL_SQL = with_flat(
     "WINDOW h AS (PARTITION BY customer_binary, user_binary, hour)"
 )
 ATTACH_HOURLY_PAGE_VIEWS_SQL = with_flat(
-    "SELECT customer_binary, user_binary, hour, count(url) OVER (PARTITION BY customer_binary, "
+    "SELECT id_binary, customer_binary, user_binary, hour, count(url) OVER (PARTITION BY customer_binary, "
     "user_binary, hour) AS page_views_hour FROM flat WHERE user_binary IS NOT NULL"
 )
 ATTACH_JOURNEY_SQL = with_flat(
-    "SELECT customer_binary, user_binary, count(url) OVER j AS page_views_journey, "
+    "SELECT id_binary, customer_binary, user_binary, count(url) OVER j AS page_views_journey, "
     + ", ".join(
         f"count(CASE WHEN type_value = {code} THEN url END) OVER j AS {step}_views_journey"
         for step, code in DEFAULT_FUNNEL.items()

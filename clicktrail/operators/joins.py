@@ -29,3 +29,17 @@ def join_on_keys(
         for k in keys:
             joined = joined.withColumn(k, F.coalesce(left[k], F.col(f"_r_{k}")))
     return joined.drop(*[f"_r_{k}" for k in keys])
+
+
+def join_hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", spread: int = 16
+) -> DataFrame:
+    """:func:`join_on_keys` for a ``left`` of which one key may hold a large part.
+
+    ``right`` has one row per key, which is repeated ``spread`` times; each row of ``left`` meets
+    one of them, by a hash of its values (so that a task that runs again makes the same choice).
+    The rows of a key are thus shared out to as many tasks.
+    """
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(spread)).cast("int"))
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return join_on_keys(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.times import parse_event_time
 from clicktrail.functions.urls import url_host
+from clicktrail.operators.encoding import duckdb_host
 from clicktrail.operators.extract import duckdb_flat_select, duckdb_instant, with_flat
 from clicktrail.schemas import FLAT_COLUMNS, RAW_EVENT_COLUMNS
 
@@ -154,11 +155,7 @@ def referrer_hosts(raw: DataFrame) -> DataFrame:
     return refs.distinct().select("referrer", url_host(F.col("referrer")).alias("host"))
 
 
-_HOST_SQL = (
-    r"nullif(lower(regexp_replace(regexp_extract(regexp_replace(Referrer, '^\s+', ''), "
-    r"'^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#\[\]]*)', 1), "
-    r"'^\[|\]$', '', 'g')), '')"
-)
+_HOST_SQL = duckdb_host("Referrer")
 
 # Reference SQL (DuckDB) for the checks above.
 EVENT_QUALITY_REPORT_SQL = (
@@ -209,11 +206,13 @@ REFERRER_HOSTS_SQL = (
     f"SELECT DISTINCT Referrer AS referrer, {_HOST_SQL} AS host FROM raw_events WHERE Referrer "
     "IS NOT NULL"
 )
-DEDUPE_EVENTS_SQL = with_flat(
-    "SELECT id_binary, customer_binary, user_binary, item_binary, type_value, url, "
-    "create_date, device_family, os_family, browser_family, referrer, hour, batch_date FROM "
-    "(SELECT *, row_number() OVER (PARTITION BY id_binary ORDER BY batch_date) AS r FROM flat) "
-    "WHERE r = 1"
+DEDUPE_ALL_SQL = with_flat(
+    ", deduped AS (SELECT * EXCLUDE r FROM (SELECT *, row_number() OVER (PARTITION BY id_binary "
+    "ORDER BY batch_date) AS r FROM flat) WHERE r = 1)"
+)
+DEDUPE_EVENTS_SQL = (
+    f"{DEDUPE_ALL_SQL} SELECT id_binary, customer_binary, user_binary, item_binary, type_value, url, "
+    "create_date, device_family, os_family, browser_family, referrer, hour, batch_date FROM deduped"
 )
 
 # Reference SQL (DuckDB): the merged tables' final content equals counts over distinct events.

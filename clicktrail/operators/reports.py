@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.labels import fill_label
 from clicktrail.functions.urls import url_host
+from clicktrail.operators.encoding import duckdb_host
 from clicktrail.operators.extract import with_flat
 from clicktrail.operators.features import JOURNEY_KEYS, funnel_counts, journey_totals
 from clicktrail.operators.joins import join_on_keys
@@ -216,11 +217,7 @@ def late_events_report(flat: DataFrame) -> DataFrame:
     )
 
 
-_HOST_SQL = (
-    r"nullif(lower(regexp_replace(regexp_extract(regexp_replace(referrer, '^\s+', ''), "
-    r"'^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#\[\]]*)', 1), "
-    r"'^\[|\]$', '', 'g')), '')"
-)
+_HOST_SQL = duckdb_host("referrer")
 
 # Reference SQL (DuckDB) for each report above, over the flat table.
 ANONYMOUS_EVENT_SHARE_SQL = with_flat(
