@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.graph import components
+from clicktrail.operators.joins import join_hot_keys
 from clicktrail.session import Scratch
 
 BITS = 64
@@ -106,14 +107,16 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     return meeting.select(F.array_min("met").alias("a"), F.explode("met").alias("b")).where("a != b").distinct()
 
 
-def grouped(docs: DataFrame, scratch: Scratch, words: int, radius: int) -> DataFrame:
-    """Each row's ``doc_id``, ``text_hash``, ``fingerprint`` and, by ``root``, its group."""
+def grouped(docs: DataFrame, scratch: Scratch, words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, ``text_hash`` and ``fingerprint``; and each ``fingerprint`` with its
+    group ``root`` and the ``first`` of its rows. Copies meet only as partial minimums."""
     columns = ["doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), words).alias("fingerprint")]
     prints = scratch.store(docs.select(*columns), "prints")
-    distinct = prints.select("fingerprint").distinct()
-    roots = components(link_fingerprints(distinct, radius), scratch)
-    named = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return named.withColumn("root", F.coalesce("root", "fingerprint"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = scratch.store(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct")
+    roots = components(link_fingerprints(distinct.select("fingerprint"), radius), scratch)
+    named = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return prints, named.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
@@ -125,19 +128,20 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFra
     are linked like others; a null ``doc_id`` is no component's id unless it has no other.
     Rows that repeat an id each get their own fingerprint. Other columns are not read.
     """
-    rows = grouped(docs, Scratch(docs.sparkSession, "simhash"), words, radius)
-    first = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    rows, named = grouped(docs, Scratch(docs.sparkSession, "simhash"), words, radius)
+    first = named.groupBy("root").agg(F.min("first").alias("first"))
+    ids = join_hot_keys(named.select("fingerprint", "root"), first, ["root"])
+    ids = ids.select("fingerprint", F.col("first.doc_id").alias("component_id"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    return rows.join(first, "root").select("doc_id", digits, "component_id")
+    return join_hot_keys(rows, ids, ["fingerprint"]).select("doc_id", digits, "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the smallest
     ``doc_id`` (a row without an id only if no other has one). Columns stay as they are."""
-    rows = grouped(docs, Scratch(docs.sparkSession, "simhash"), words, radius)
+    _, named = grouped(docs, Scratch(docs.sparkSession, "simhash"), words, radius)
     key = lambda doc_id, text_hash: F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("none")), text_hash)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    kept = rows.groupBy("root").agg(F.min(order).alias("first"))
+    kept = named.groupBy("root").agg(F.min("first").alias("first"))
     kept = kept.select(key(F.col("first.doc_id"), F.col("first.text_hash")).alias("_row"))
     marked = docs.withColumn("_row", key(F.col("doc_id"), F.xxhash64("text")))
     return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.graph import components
 from clicktrail.llm.vectors import common_length, matrix, unit, usable
+from clicktrail.operators.joins import join_hot_keys
 from clicktrail.session import Scratch, shuffle_partitions
 
 #: Passes, hashes in a key, neighbours compared on either side.
@@ -126,14 +127,14 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
         return pa.array(np.arccos(np.clip((x * m).sum(1) / norm, -1, 1)))
 
     near = angle("unit", "middle") < np.arccos(least) / 2 - 1e-6
-    placed = members.join(middle, "root").withColumn("near", near)
+    placed = join_hot_keys(members, middle, ["root"]).withColumn("near", near)
     inner = placed.where("near").groupBy("root").agg(F.sum("copies").alias("n"))
-    counted = placed.where("near").join(inner, "root").select("node", "n")
+    counted = join_hot_keys(placed.where("near").select("root", "node"), inner, ["root"]).select("node", "n")
 
     edge = placed.where("not near").groupBy("root").agg(F.count("*").alias("edge"))
     blocks = lambda n: F.sequence(F.lit(0), F.floor((F.col(n) - 1) / BLOCK).cast("int"))
     own = lambda n: F.pmod(F.xxhash64("node"), F.floor((F.col(n) - 1) / BLOCK) + 1).cast("int")
-    loose = placed.join(edge, "root")
+    loose = join_hot_keys(placed, edge, ["root"])
     rows = loose.select("root", own("size").alias("i"), F.explode(blocks("edge")).alias("j"), "node", "unit", "copies", "near")
     others = loose.where("not near").select("root", F.explode(blocks("size")).alias("i"), own("edge").alias("j"), "node", "unit", "copies")
     others = others.toDF("root_", "i_", "j_", "node_", "unit_", "copies_")
@@ -179,8 +180,8 @@ def near_duplicates(rows: DataFrame, least: float = 0.95) -> DataFrame:
         distinct.select("node", "copies").join(roots, "node", "left").join(links, "node", "left")
         .select("node", F.coalesce("root", "node").alias("root"), (F.coalesce("n", "copies") - 1).alias("n_links"))
     )
-    found = named.select("vec_id", "node").join(grouped, "node")
+    found = join_hot_keys(named.select("vec_id", "node"), grouped, ["node"])
     first = found.groupBy("root").agg(F.min("vec_id").alias("component_id"))
-    found = found.join(first, "root").select("vec_id", "n_links", "component_id")
+    found = join_hot_keys(found, first, ["root"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable(length)).select("vec_id", F.lit(0).cast("bigint"), "vec_id")
     return found.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
