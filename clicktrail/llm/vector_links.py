@@ -127,7 +127,7 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
         return pa.array(np.arccos(np.clip((x * m).sum(1) / norm, -1, 1)))
 
     near = angle("unit", "middle") < np.arccos(least) / 2 - 1e-6
-    placed = join_hot_keys(members, middle, ["root"]).withColumn("near", near)
+    placed = join_hot_keys(members, middle, ["root"], spread=4).withColumn("near", near)
     inner = placed.where("near").groupBy("root").agg(F.sum("copies").alias("n"))
     counted = join_hot_keys(placed.where("near").select("root", "node"), inner, ["root"]).select("node", "n")
 
