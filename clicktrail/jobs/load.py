@@ -6,14 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.jobs.ingest import INGEST_EVENT_JSON_SQL, landed_lines
 from clicktrail.jobs.transform import flat_events
 from clicktrail.operators.extract import EXTRACT_EVENTS_SQL, with_flat
 from clicktrail.operators import export, features, quality
 from clicktrail.plans import daily, incremental
-from clicktrail.schemas import FEATURE_SCHEMA, FLAT_SCHEMA
+from clicktrail.schemas import EXPORT_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA
 from clicktrail.session import materialize, scratch_path
 from clicktrail.sources.csv_files import read_csv, write_csv
-from clicktrail.sources.tables import read_raw_events
+from clicktrail.sources.tables import read_raw_events, read_table
 
 EVENTS_CSV_CHECKED = [
     "id_binary", "customer_binary", "user_binary", "type_value", "url", "url_raw",
@@ -111,19 +112,31 @@ def latest_batch_date(raw: DataFrame):
     return row["d"]
 
 
-def daily_run(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession, root: str, day=None, out: str | None = None, tz: str = "UTC"
+) -> DataFrame:
     """Run extract, transform and load for one batch date (default: the latest)."""
     raw = read_raw_events(spark, root)
     day = day or latest_batch_date(raw)
-    return daily.daily_run(spark, raw, daily.Layout(_out(spark, out, "daily")), day)
+    return daily.daily_run(spark, raw, daily.Layout(_out(spark, out, "daily")), day, tz)
 
 
 def backfill_range(
-    spark: SparkSession, root: str, first=None, last=None, out: str | None = None
+    spark: SparkSession, root: str, first=None, last=None, out: str | None = None, tz: str = "UTC"
 ) -> DataFrame:
     """Run the daily job for every batch date in a range, resuming after a stop."""
     raw = read_raw_events(spark, root)
-    return daily.backfill(spark, raw, daily.Layout(_out(spark, out, "backfill")), first, last)
+    return daily.backfill(spark, raw, daily.Layout(_out(spark, out, "backfill")), first, last, tz=tz)
+
+
+def full_run_local_time(
+    spark: SparkSession, root: str, tz: str = "Europe/Berlin", out: str | None = None
+) -> DataFrame:
+    """From landed JSON lines to the per-customer export, day by day, with weekdays and hours in
+    the zone ``tz``; returns every exported row as its file holds it."""
+    layout = daily.Layout(_out(spark, out, "full-run"))
+    daily.ingest_stage(landed_lines(spark, root), read_table(spark, root, "landed_files"), layout, tz)
+    return daily.read_exports(spark, layout, daily.run_ingested(spark, layout))
 
 
 def batch_journey_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -170,3 +183,16 @@ DAILY_RUN_SQL = export.batch_manifest_sql(
     "batch_date = (SELECT max(CAST(batch_date AS DATE)) FROM raw_events)",
 )
 BACKFILL_RANGE_SQL = export.batch_manifest_sql(features.BATCH_JOURNEY_FEATURES_SQL)
+
+# Reference SQL (DuckDB): features of every ingested batch in Berlin time, numbered by customer.
+_BERLIN_EVENTS_SQL = (
+    "SELECT * REPLACE (CAST(local_at AS DATE) AS date, CAST(dayofweek(local_at) + 1 AS INT) AS weekday, CAST(hour(local_at) AS INT) AS "
+    f"hour) FROM (SELECT *, create_date AT TIME ZONE 'UTC' AT TIME ZONE 'Europe/Berlin' AS local_at FROM ({INGEST_EVENT_JSON_SQL})) "
+    "WHERE batch_date IS NOT NULL"
+)
+FULL_RUN_LOCAL_TIME_SQL = (
+    "SELECT batch_date, CAST(CASE WHEN customer_binary IS NULL THEN 0 ELSE dense_rank() OVER (PARTITION BY batch_date, "
+    f"customer_binary IS NULL ORDER BY customer_binary) END AS INT) AS customer_no, {', '.join(EXPORT_COLUMNS)} FROM ("
+    + features.BATCH_JOURNEY_FEATURES_SQL.replace(EXTRACT_EVENTS_SQL, _BERLIN_EVENTS_SQL)
+    + ")"
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import encoding, features
 from clicktrail.operators.extract import extract_events
+from clicktrail.plans import daily
 from clicktrail.session import scratch_path
 from clicktrail.sources.tables import read_raw_events, read_table
 
@@ -83,9 +84,24 @@ def unseen_label_rate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def journey_features(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship feature table over all landed records taken as one batch."""
-    return features.journey_features(flat_events(spark, root)).features
+def journey_features(
+    spark: SparkSession, root: str, out: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """The flagship feature table over all landed records taken as one batch.
+
+    Stored under ``out`` (or a fresh folder under the checkpoint root): ``features`` by
+    ``batch_date``, and ``vocabulary``, which later batches can be encoded with.
+    """
+    layout = daily.Layout(out or scratch_path(spark, "journey-features"))
+
+    def store(vocabulary: DataFrame) -> DataFrame:
+        vocabulary.write.mode("overwrite").parquet(layout.vocabulary)
+        return spark.read.schema(vocabulary.schema).parquet(layout.vocabulary)
+
+    built = features.journey_features(flat_events(spark, root, tz), keep=["batch_date"], store_vocabulary=store)
+    rows = built.features.hint("rebalance", "batch_date")
+    rows.write.mode("overwrite").partitionBy("batch_date").parquet(layout.features)
+    return daily.read_features(spark, layout).drop("batch_date")
 
 
 def journey_features_saved_vocab(spark: SparkSession, root: str) -> DataFrame:

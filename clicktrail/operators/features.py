@@ -151,6 +151,7 @@ def journey_features(
     vocabulary: DataFrame | None = None,
     funnel: Mapping[str, int] = DEFAULT_FUNNEL,
     group_cols: Sequence[str] = (),
+    keep: Sequence[str] = (),
     chunk_rows: int = 1_000_000,
     store_vocabulary=None,
     broadcast_limit: int = 1_000_000,
@@ -159,7 +160,8 @@ def journey_features(
     """Per event with a visitor: encoded labels plus hourly and journey view counts by type.
 
     ``group_cols`` (for example ``batch_date``) split the input into independent batches: each
-    gets its own vocabulary, hour groups and journeys. Without ``vocabulary`` the labels are
+    gets its own vocabulary, hour groups and journeys. Columns in ``keep`` are carried along
+    without splitting anything. Without ``vocabulary`` the labels are
     refitted on all rows of the batch, anonymous ones included. ``store_vocabulary``, if
     given, is called with the fitted vocabulary and returns its stored copy.
     ``broadcast_limit`` and ``head_size`` bound what the label lookup broadcasts (see
@@ -171,7 +173,7 @@ def journey_features(
     combinations, encoded, and only then expanded to one row per event.
     """
     spark = flat.sparkSession
-    combos = materialize(event_combos(flat, funnel, group_cols), "event-combos")
+    combos = materialize(event_combos(flat, funnel, [*group_cols, *keep]), "event-combos")
     if vocabulary is None:
         fitted = rank_vocabulary(label_counts(combos, group_cols, weight="n"), group_cols)
         vocabulary = (
@@ -199,14 +201,14 @@ def journey_features(
         F.col("_journey_first.type_value").alias("firstviewtypeloghour"),
     )
     rows = join_on_keys(
-        known.select(*group_cols, *COMBO_KEYS, "n"), groups, [*group_cols, *HOUR_KEYS]
+        known.select(*group_cols, *keep, *COMBO_KEYS, "n"), groups, [*group_cols, *HOUR_KEYS]
     )
     encoded = encode_labels(
         rows, vocabulary, group_cols=group_cols, broadcast_limit=broadcast_limit, head_size=head_size
     )
     expanded = repeat_rows(encoded, "n", chunk_rows, shuffle_partitions(spark))
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FEATURE_SCHEMA.fields]
-    return FeatureTables(expanded.select(*group_cols, *columns), vocabulary)
+    return FeatureTables(expanded.select(*group_cols, *keep, *columns), vocabulary)
 
 
 def _duck_counts(suffix: str, page: bool = True) -> str:

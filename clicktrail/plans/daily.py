@@ -30,13 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from clicktrail.operators.export import MANIFEST_COLUMNS, number_customers, write_customer_export
+from clicktrail.operators.export import EXPORT_SCHEMA, MANIFEST_COLUMNS, number_customers, write_customer_export
 from clicktrail.operators.extract import extract_events
 from clicktrail.operators.features import journey_features
-from clicktrail.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA, INGEST_COLUMNS
+from clicktrail.schemas import EXPORT_COLUMNS, FEATURE_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA, INGEST_COLUMNS
 from clicktrail.sources import json_lines
+from clicktrail.sources.csv_files import CSV_OPTIONS
 
 MANIFEST_SCHEMA = "batch_date date, customer_no int, customer_binary string, n_rows bigint"
+#: What the folder names of an export tell.
+EXPORT_KEYS = [T.StructField("batch_date", T.DateType()), T.StructField("customer_no", T.IntegerType())]
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, body string, reason string, batch_date date"
 
 
@@ -226,6 +229,28 @@ def run_days(
     _mark_finished(spark, layout, days)
 
 
+def run_ingested(spark: SparkSession, layout: Layout) -> list[dt.date]:
+    """Transform and load every batch date that has ingested events, each by itself, and return
+    the dates. Lines of files that are not listed belong to no batch and stay out."""
+    events = read_ingested(spark, layout).where("batch_date is not null").select(*FLAT_SCHEMA.fieldNames())
+    days = [r["batch_date"] for r in events.select("batch_date").distinct().sort("batch_date").collect()]
+    if days:
+        _write_by_day(events, layout.flat)
+        transform_stage(spark, layout, days)
+        load_stage(spark, layout, days)
+        _mark_finished(spark, layout, days)
+    return days
+
+
+def read_exports(spark: SparkSession, layout: Layout, days: Sequence[dt.date]) -> DataFrame:
+    """Every row in the export files of ``days``, with its batch date and customer number."""
+    if not days:
+        return spark.createDataFrame([], T.StructType([*EXPORT_KEYS, *EXPORT_SCHEMA.fields]))
+    schema = T.StructType([*EXPORT_SCHEMA.fields, *EXPORT_KEYS])
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).csv(layout.export)
+    return rows.where(_in(days)).select(*[f.name for f in EXPORT_KEYS], *EXPORT_COLUMNS)
+
+
 def read_manifest(spark: SparkSession, layout: Layout, days: Iterable) -> DataFrame:
     days = _dates(days)
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(layout.manifest).where(_in(days))

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from clicktrail.jobs import transform
 from clicktrail.jobs.transform import flat_events
 from clicktrail.operators.features import journey_features
 from clicktrail.plans import daily
@@ -100,3 +101,12 @@ def test_batch_without_visitors_has_an_empty_manifest(spark, sf0001, out_dir):
     raw = read_raw_events(spark, sf0001).where("UserId_binary is null")
     day = raw.agg({"batch_date": "min"}).first()[0]
     assert daily.daily_run(spark, raw, daily.Layout(out_dir), day).collect() == []
+
+
+def test_journey_features_are_stored_by_batch_date(spark, sf0001, out_dir):
+    rows = transform.journey_features(spark, sf0001, out=out_dir)
+    stored = spark.read.parquet(f"{out_dir}/features")
+    batches = transform.flat_events(spark, sf0001).where("user_binary is not null").groupBy("batch_date").count()
+    assert rows.count() == stored.count()
+    assert sorted(stored.groupBy("batch_date").count().collect()) == sorted(batches.collect())
+    assert spark.read.parquet(f"{out_dir}/vocabulary").where("label_index = 0").count() == 4
