@@ -14,6 +14,7 @@ from clicktrail.plans import daily, incremental
 from clicktrail.schemas import EXPORT_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA
 from clicktrail.session import materialize, scratch_path
 from clicktrail.sources.csv_files import read_csv, write_csv
+from clicktrail.sources.json_files import read_event_files
 from clicktrail.sources.tables import read_raw_events, read_table
 
 EVENTS_CSV_CHECKED = [
@@ -44,6 +45,16 @@ def extract_events(spark: SparkSession, root: str, out: str | None = None, tz: s
     return spark.read.parquet(layout.flat).select(*FLAT_SCHEMA.fieldNames())
 
 
+def extract_json_files(
+    spark: SparkSession, folder: str, dates=None, out: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """Read the daily JSON files of ``folder`` (all, or those of ``dates``), store the flat table by
+    batch date and return it as stored."""
+    layout = daily.Layout(_out(spark, out, "extract"))
+    daily.extract_stage(read_event_files(spark, folder, dates), layout, None, tz)
+    return spark.read.schema(FLAT_SCHEMA).parquet(layout.flat)
+
+
 def events_csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the flat table as CSV with a header and read it back with its schema."""
     path = _out(spark, out, "events-csv")
