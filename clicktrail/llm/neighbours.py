@@ -124,21 +124,25 @@ def train(x: np.ndarray, goal: np.ndarray, hidden: int, rng: np.random.Generator
 
 
 def closest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's ``k`` nearest ``rows`` of another id, by exact distance, then by id."""
+    """The ``k`` other ids whose ``rows`` are nearest to each query, by exact distance, then by id."""
+    rows = rows.sort_values("vec_id")
     ids, x = rows["vec_id"].to_numpy(), np.stack(rows["embedding"])
+    starts = np.unique(ids, return_index=True)[1]
     squares, out = (x**2).sum(1), []
     for at in range(0, len(queries), 100):
         some = queries.iloc[at : at + 100]
         q = np.stack(some["embedding_"])
         far = squares - 2 * q @ x.T
         far[some["query_id"].to_numpy()[:, None] == ids] = np.inf
-        kth = np.partition(far, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+        least = far if len(starts) == len(ids) else np.minimum.reduceat(far, starts, axis=1)
+        kth = np.partition(least, min(k, len(starts)) - 1, axis=1)[:, min(k, len(starts)) - 1]
         # Rounding may swap neighbours: all that could be among the nearest are measured anew.
         slack = 1e-9 * (squares.max() + (q**2).sum(1))
         for query, own, row, most in zip(some["query_id"], q, far, kth + slack):
             near = np.flatnonzero((row <= most) & (row < np.inf))
             score = np.sqrt(((x[near] - own) ** 2).sum(1))
-            best = np.lexsort((ids[near], score))[:k]
+            best = np.lexsort((ids[near], score))
+            best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])[:k]]
             out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
@@ -150,15 +154,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``score``, the Euclidean distance in double precision; of equally near vectors the smaller
     id comes first. A vector is no neighbour of a query with its own id. Vectors that are null,
     zero, of another length, or hold null or non-finite parts take no part, nor do rows without
-    an id. Rows that repeat an id with another vector are candidates of their own, and as
+    an id. Rows that repeat an id take one place at most, that of the nearest vector, and as
     queries they share one list.
     """
     spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession, "neighbours")
     length = common_length(vectors)
-    good = lambda rows: rows.where(usable(length) & F.col("vec_id").isNotNull()).select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("embedding")
-    )
-    vectors, queries = good(vectors), good(queries)
+    good = lambda rows: rows.where(usable(length) & F.col("vec_id").isNotNull()).select("vec_id", "embedding").distinct()
+    double = F.col("embedding").cast("array<double>")
+    vectors = scratch.store(good(vectors), "distinct").withColumn("embedding", double)
+    queries = good(queries).withColumn("embedding", double)
     router = fit(vectors, k=k)
     shared = spark.sparkContext.broadcast(router)
 
@@ -167,6 +171,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return pa.array(list(shared.value.parts(matrix(x)).astype(np.int32)), pa.list_(pa.int32()))
 
     placed = scratch.store(vectors.withColumn("part", parts("embedding")[0]), "placed")
+    scratch.drop("distinct")
     sent = queries.withColumn("part", F.explode(F.slice(parts("embedding"), 1, router.probes)))
     sent = scratch.store(sent.toDF("query_id", "embedding_", "part_"), "sent")
     # Large parts are split into blocks; every block of queries meets every block of its part.
@@ -191,6 +196,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     found = left.groupBy("part", "i", "j").cogroup(right.groupBy("part_", "i_", "j_"))
     found = found.applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

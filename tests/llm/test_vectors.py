@@ -49,6 +49,17 @@ def test_neighbours_are_found(spark, vectors):
     assert hits / total >= 0.9
 
 
+def test_repeated_rows_take_one_place(spark, vectors):
+    rows = table(spark, vectors)
+    once = neighbours.search(rows, rows.where("vec_id % 50 = 0"), k=5)
+    twice = rows.union(rows)
+    got = neighbours.search(twice, twice.where("vec_id % 50 = 0"), k=5)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, once.collect()))
+    moved = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [1.0, 0.2]), (2, [1.0, 0.3]), (3, [0.0, 1.0])]
+    some = spark.createDataFrame(moved, "vec_id long, embedding array<double>")
+    assert [r.vec_id for r in neighbours.search(some, some.where("vec_id = 1"), k=2).sort("rank").collect()] == [2, 3]
+
+
 def test_few_or_no_vectors(spark):
     some = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (None, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in neighbours.search(some, some.where("vec_id = 1")).collect()] == [(1, 1, 2)]
