@@ -2,7 +2,8 @@
 
 A gear hash rolls over the bytes of each text and ends a chunk after a word wherever its value
 is low, so chunk borders depend only on the few bytes before them: text inserted further up
-moves no border below it, and two copies of a passage are cut alike. Chunks that an earlier
+moves no border below it, and two copies of a passage are cut alike. Where white space is far,
+as in Chinese, Japanese or Thai, a chunk may end after any character. Chunks that an earlier
 document has too are known by their digest, and longer runs of them are removed.
 """
 
@@ -20,8 +21,12 @@ from clicktrail.session import Scratch
 
 #: Bytes that decide whether a chunk ends; bits of the gear hash.
 WINDOW = 16
-#: A stretch without any border, such as text without spaces, is cut after so many bytes.
+#: A stretch without any border, such as one character repeated, is cut after so many bytes.
 LONGEST = 512
+#: Bytes after white space from which on a chunk may end inside a word; few words are longer.
+UNSPACED = 48
+#: Bytes that count as a word in such long stretches: three Chinese, Japanese or Thai characters.
+WORD = 9
 NO_ID = 2**63 - 1
 
 
@@ -46,6 +51,12 @@ def borders(data: bytes, words: int) -> np.ndarray:
     blank = (b == 32) | ((b >= 9) & (b <= 13))
     ends = np.flatnonzero(blank[:-1] & ~blank[1:] & (h[:-1] < (1 << WINDOW) // words)) + 1
     ends = np.r_[ends, len(b)]
+    spaces = np.r_[-1, np.flatnonzero(blank), len(b)]
+    unspaced = np.flatnonzero(np.diff(spaces) > UNSPACED + 1)
+    if len(unspaced):
+        inside = np.concatenate([np.arange(spaces[i] + 1 + UNSPACED, spaces[i + 1]) for i in unspaced])
+        inside = inside[(b[inside] & 0xC0) != 0x80]  # where a character starts
+        ends = np.union1d(ends, inside[h[inside - 1] < (1 << WINDOW) // (3 * words)])
     long = np.flatnonzero(np.diff(ends, prepend=0) > LONGEST)
     if len(long):
         begins = np.r_[0, ends[:-1]]
@@ -76,6 +87,11 @@ def chunk_digests(words: int):
     return found
 
 
+def n_words(passage: bytes) -> int:
+    """White-space separated words; stretches too long for a word count by their length."""
+    return sum(len(w) // WORD if len(w) > UNSPACED else 1 for w in passage.split())
+
+
 def cut(text: str, known: np.ndarray, words: int, least: int) -> tuple[str, int]:
     """``text`` without runs of at least ``least`` words that consist of chunks in ``known``
     or found earlier in the text, and how many characters went."""
@@ -91,7 +107,7 @@ def cut(text: str, known: np.ndarray, words: int, least: int) -> tuple[str, int]
     edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
     kept, at = [], 0
     for a, b in zip(edges[::2], edges[1::2]):
-        if len(data[begins[a] : ends[b - 1]].split()) >= least:
+        if n_words(data[begins[a] : ends[b - 1]]) >= least:
             kept.append(data[at : begins[a]])
             at = ends[b - 1]
     left = b"".join([*kept, data[at:]]).decode()
@@ -103,7 +119,8 @@ def without_repeats(docs: DataFrame, words: int = 4, least: int = 20) -> DataFra
 
     A passage of ``least`` words or more stays in the document with the smallest ``doc_id``
     that has it, at its first place, and goes everywhere else (up to a few words at either
-    end, as cuts fall between chunks of ``words`` words on average). A document that only
+    end, as cuts fall between chunks of ``words`` words on average). In text without spaces
+    every nine bytes, or three Chinese, Japanese or Thai characters, count as a word. A document that only
     repeats others has an empty text left. Null texts stay null. Rows with the same id count
     as one document when it comes to which copy stays, as do rows without an id, which come
     last. Other columns stay as they are; an ``n_removed`` column is replaced.

@@ -31,5 +31,22 @@ def test_borders_do_not_move_with_text_before(spark):
     assert set(a[a > 16]) == set(b[b > 16])
 
 
+def test_passages_without_spaces_stay_once(spark):
+    def signs(seed, n, first, last):
+        return "".join(map(chr, random.Random(seed).choices(range(first, last), k=n)))
+
+    # Random characters made up for the test: Chinese, then Thai.
+    for first, last in ((0x4E00, 0x9000), (0x0E01, 0x0E2F)):
+        passage = signs(0, 300, first, last)
+        rows = [(i, signs(2 * i, 150 + i, first, last) + passage + signs(2 * i + 1, 200, first, last)) for i in range(1, 5)]
+        rows.append((9, passage))
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        got = {r.doc_id: r.text for r in chunks.without_repeats(docs).collect()}
+        assert got[1] == rows[0][1]
+        for i, text in rows[1:4]:
+            assert passage[80:220] not in got[i] and got[i].startswith(text[:100]) and got[i].endswith(text[-120:])
+        assert len(got[9]) < 80
+
+
 def test_empty_table(spark):
     assert chunks.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
