@@ -3,8 +3,10 @@
 In every pass each vector gets a key of random hyperplane hashes, one after another. Vectors at a
 small angle agree on most hashes, so in the order of the keys they often stand close. Each vector
 is compared with a bounded window of neighbours, and the pairs that are close enough are united
-over all passes. The passes find which vectors belong together; inside each group all links are
-then counted, in blocks and mostly without comparing pairs.
+over all passes. The denser the vectors lie, the more passes that takes: a sample is compared
+with all vectors, and passes are added until its links are found. The passes find which vectors
+belong together; inside each group all links are then counted, in blocks and mostly without
+comparing pairs.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ from clicktrail.llm.graph import components
 from clicktrail.llm.vectors import common_length, matrix, unit, usable
 from clicktrail.session import Scratch, shuffle_partitions
 
-#: Passes, hashes in a key, neighbours compared on either side.
+#: Passes made at a time, hashes in a key, neighbours compared on either side.
 PASSES, HASHES, WINDOW = 16, 32, 24
 #: Vectors of a group that are compared with as many others at once.
 BLOCK = 1000
+#: Vectors that are compared with all others to measure how many links the passes find.
+SAMPLE = 4000
 
 
-def hashed(dimensions: int, seed: int = 5):
+def hashed(dimensions: int, seed: int):
     planes = np.random.default_rng(seed).normal(size=(dimensions, PASSES * HASHES))
 
     @F.arrow_udf("array<bigint>")
@@ -59,14 +63,14 @@ def forest(nodes: np.ndarray, x: np.ndarray, least: float) -> list[tuple[int, in
     return out
 
 
-def pass_links(vectors: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+def pass_links(vectors: DataFrame, least: float, scratch: Scratch, seed: int) -> DataFrame:
     """Links (``a``, ``b``) found by comparing neighbours in the order of each pass's keys.
 
     Windows that reach over the end of a partition are compared in a second step, from the
     first and last rows of every partition.
     """
     first = vectors.select(F.size("embedding")).first()
-    keys = hashed(first[0] if first else 1)("embedding")
+    keys = hashed(first[0] if first else 1, seed)("embedding")
     placed = vectors.select("node", "embedding", F.posexplode(keys).alias("pass", "key"))
     parts = shuffle_partitions(vectors.sparkSession)
     ordered = placed.repartitionByRange(parts, "pass", "key", "node").sortWithinPartitions("pass", "key", "node")
@@ -107,6 +111,53 @@ def pass_links(vectors: DataFrame, least: float, scratch: Scratch) -> DataFrame:
     return found.where("a is not null").select("a", "b").union(borders).distinct()
 
 
+def share_found(vectors: DataFrame, roots: DataFrame, least: float) -> float:
+    """Share of the links of a sample of ``vectors`` whose ends have one root.
+
+    Every sampled vector is compared with all others. It weighs the less the more links it has,
+    so that large groups, which are easy to find, don't hide lost pairs. 1 without any link.
+    """
+    rooted = vectors.join(roots, "node", "left").select("node", "embedding", F.coalesce("root", "node").alias("root"))
+    sample = rooted.orderBy("node").limit(SAMPLE).collect()  # nodes are hashes
+    if not sample:
+        return 1.0
+    own = np.array([r.root for r in sample])
+    shared = vectors.sparkSession.sparkContext.broadcast((unit(np.array([r.embedding for r in sample])), own))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x, own = shared.value
+        linked, together = np.zeros(len(x), np.int64), np.zeros(len(x), np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                rows = batch.slice(at, BLOCK)
+                near = unit(matrix(rows["embedding"])) @ x.T >= least
+                linked += near.sum(0)
+                together += (near & (rows["root"].to_numpy()[:, None] == own)).sum(0)
+        yield pa.record_batch([pa.array(np.arange(len(x))), pa.array(linked), pa.array(together)], ["i", "linked", "together"])
+
+    counts = rooted.select("embedding", "root").mapInArrow(compare, "i bigint, linked bigint, together bigint")
+    counts = counts.groupBy("i").agg(F.sum("linked").alias("n"), F.sum("together").alias("found")).where("n > 1")
+    # Each vector is linked to itself, which is no link to find.
+    sums = counts.agg(F.sum((F.col("found") - 1) / (F.col("n") - 1) / F.col("n")), F.sum(1 / F.col("n"))).first()
+    return sums[0] / sums[1] if sums[1] else 1.0
+
+
+def groups(vectors: DataFrame, least: float, recall: float) -> DataFrame:
+    """``node`` and ``root`` of all vectors with links, by as many passes as ``recall`` needs."""
+    roots = before = None
+    seed = 5
+    while True:
+        scratch = Scratch(vectors.sparkSession, "vector-passes")
+        links = pass_links(vectors, least, scratch, seed)
+        roots = components(links if roots is None else links.union(roots), scratch)
+        scratch.drop("passes")
+        if before:
+            before.drop()
+        if share_found(vectors, roots, least) >= recall:
+            return roots
+        before, seed = scratch, seed + 1
+
+
 def count_links(members: DataFrame, least: float) -> DataFrame:
     """``node`` and ``n``: the vectors whose cosine with it is at least ``least``, itself included.
 
@@ -152,12 +203,13 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
     return counted.union(grid.applyInPandas(compare, "node bigint, n bigint")).groupBy("node").agg(F.sum("n").alias("n"))
 
 
-def near_duplicates(rows: DataFrame, least: float = 0.95) -> DataFrame:
+def near_duplicates(rows: DataFrame, least: float = 0.95, recall: float = 0.99) -> DataFrame:
     """One row per row of ``rows``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other vectors with a cosine of at least ``least``, as far as the
     passes put them in one group; ``component_id`` is the smallest ``vec_id`` reachable by
-    links, and ``kept`` marks the vector that has it. Equal vectors are compared once and
+    links, and ``kept`` marks the vector that has it. Passes are added until they have found a
+    share of ``recall`` of the links of a sample. Equal vectors are compared once and
     counted as often as they occur. Vectors that are null, zero, of another length, or hold
     null or non-finite parts link with nothing. Other columns are not read.
     """
@@ -167,7 +219,7 @@ def near_duplicates(rows: DataFrame, least: float = 0.95) -> DataFrame:
     named = scratch.store(rows.where(usable(length)).select("vec_id", node.alias("node"), F.col("embedding").cast("array<double>")), "named")
     distinct = named.groupBy("node").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
     distinct = scratch.store(distinct, "distinct")
-    roots = components(pass_links(distinct, least, scratch), scratch)
+    roots = groups(distinct, least, recall)
 
     @F.arrow_udf("array<double>")
     def scaled(vectors: pa.Array) -> pa.Array:

@@ -49,6 +49,17 @@ def test_neighbours_are_found(spark, vectors):
     assert hits / total >= 0.9
 
 
+def test_passes_are_added_until_pairs_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "PASSES", 2)
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    topic = unit(0.7**0.5 * unit(rng.normal(size=(1, 64))) + 0.3**0.5 * unit(rng.normal(size=(3000, 64))))
+    pairs = unit(topic[:500] + 0.29 * unit(rng.normal(size=(500, 64))))  # cosine 0.96
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.r_[topic, pairs])], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in vector_links.near_duplicates(rows).collect()}
+    assert np.mean([got[3000 + i] == got[i] for i in range(500)]) > 0.97
+
+
 def test_repeated_rows_take_one_place(spark, vectors):
     rows = table(spark, vectors)
     once = neighbours.search(rows, rows.where("vec_id % 50 = 0"), k=5)
