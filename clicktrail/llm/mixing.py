@@ -14,9 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.session import Scratch
-
-#: Everything a marginal's targets don't name, null included, shares one class.
+#: Everything that given targets don't name shares one class, and so do nulls.
 OTHER = "other"
 DIMENSIONS = ("source", "lang", "topic")
 TOPICS, PROFILE = 8, 256
@@ -70,44 +68,41 @@ def with_topic(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     return found.withColumns({"topic": F.col("_found.topic"), "n_tokens": F.col("_found.n_tokens")}).drop("_found")
 
 
-def flattened(totals: DataFrame, dimension: str, power: float = 0.7, named: int = 200) -> dict[str, float]:
-    """Target shares that favour small classes: each class's tokens to ``power``, normed.
+def flattened(tokens: np.ndarray, power: float = 0.7) -> np.ndarray:
+    """Target shares that favour small classes: each class's tokens to ``power``, normed."""
+    weights = tokens**power
+    return weights / max(weights.sum(), 1e-300)
 
-    The ``named`` largest classes have a target of their own, the rest one together.
-    """
-    by = totals.where(F.col(dimension).isNotNull() & (F.col(dimension) != OTHER)).groupBy(dimension)
-    rows = by.agg(F.sum("n_tokens").alias("n")).where("n > 0").orderBy(F.desc("n"), dimension).limit(named).collect()
-    all_tokens = totals.agg(F.sum("n_tokens")).first()[0] or 0
-    tokens = {r[0]: float(r.n) for r in rows}
-    rest = all_tokens - sum(tokens.values())
-    weights = {k: n**power for k, n in (tokens | ({OTHER: rest} if rest > 0 else {})).items()}
-    return {k: w / sum(weights.values()) for k, w in weights.items()}
 
+def class_of(dimension: str, targets: Mapping[str, float] | None) -> Column:
+    """The class of a row's value: itself, or ``other`` if it is null or ``targets`` lack it."""
+    value = F.coalesce(dimension, F.lit(OTHER))
+    return F.when(value.isin(*targets), value).otherwise(OTHER) if targets else value
 
-def class_of(dimension: str, targets: Mapping[str, float]) -> Column:
-    """The class of a row's value: itself if it has a target, else ``other``."""
-    return F.when(F.col(dimension).isin(*targets), F.col(dimension)).otherwise(OTHER)
 
+def rake(
+    tokens: np.ndarray, classes: list[np.ndarray], targets: list[np.ndarray], share: float, rounds: int = 500
+) -> np.ndarray:
+    """Probability of each cell of ``tokens`` with which every dimension has its target shares
+    of the ``share`` of all tokens that is kept.
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], share: float, rounds: int = 500) -> np.ndarray:
-    """Probability of each cell of ``tokens`` with which every axis has its target shares of
-    the ``share`` of all tokens that is kept.
+    ``classes`` has each cell's class number in every dimension, ``targets`` the share of each
+    class. Only combinations that occur need a cell.
 
     No cell can give more than it has: what is missing then comes from the others of its
     class, in proportion, as far as they reach. Classes without tokens leave their target to
     the others.
     """
     fitted = tokens * share
-    axes = range(tokens.ndim)
-    rest = [tuple(a for a in axes if a != axis) for axis in axes]
-    goals = [np.where(tokens.sum(axis=r) > 0, target, 0.0) for r, target in zip(rest, targets)]
+    sums = lambda of, cells, target: np.bincount(of, cells, len(target))
+    goals = [np.where(sums(of, tokens, target) > 0, target, 0.0) for of, target in zip(classes, targets)]
     goals = [g / max(g.sum(), 1e-300) * fitted.sum() for g in goals]
     for _ in range(rounds):
         before = fitted
-        for axis, goal in zip(axes, goals):
-            now = fitted.sum(axis=rest[axis])
+        for of, goal in zip(classes, goals):
+            now = sums(of, fitted, goal)
             factor = np.divide(goal, now, out=np.ones_like(goal), where=now > 0)
-            fitted = np.minimum(fitted * factor.reshape([-1 if a == axis else 1 for a in axes]), tokens)
+            fitted = np.minimum(fitted * factor[of], tokens)
         if np.abs(fitted - before).max(initial=0) <= 1e-9 * tokens.sum():
             break
     return np.divide(fitted, tokens, out=np.full_like(fitted, share), where=tokens > 0)
@@ -123,33 +118,29 @@ def mixed(
 
     ``targets`` names shares of tokens by dimension (source, lang, topic) and value; what is
     not named shares the class ``other``, and so do nulls. Without targets for a dimension
-    small classes are raised by flattening the present shares. About ``share`` of all tokens is
+    every value is a class, and small ones are raised by flattening the present shares. About ``share`` of all tokens is
     kept. Texts without tokens are kept like others of their combination. The choice depends only on
     ``seed``, ``doc_id`` and the text, so rows that repeat share one fate.
     """
-    scratch = Scratch(docs.sparkSession, "mixing")
     described = with_topic(docs, fit_topics(docs))
-    small = scratch.store(described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), "totals")
-    targets = {d: dict((targets or {}).get(d) or flattened(small, d)) for d in DIMENSIONS}
-    for shares in targets.values():
-        shares.setdefault(OTHER, 0.0)
-    classes = [class_of(d, targets[d]).alias(d) for d in DIMENSIONS]
-    cells = small.select(*classes, "n_tokens").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n")).collect()
-    scratch.drop("totals")
-    place = [{value: i for i, value in enumerate(targets[d])} for d in DIMENSIONS]
-    tokens = np.zeros([len(p) for p in place])
-    for r in cells:
-        tokens[tuple(p[r[d]] for p, d in zip(place, DIMENSIONS))] = r.n
-    chances = rake(tokens, [np.array(list(targets[d].values())) for d in DIMENSIONS], share)
-    at = [tuple(p[r[d]] for p, d in zip(place, DIMENSIONS)) for r in cells]
-    rates = [(*(r[d] for d in DIMENSIONS), float(chances[i])) for r, i in zip(cells, at)]
-    # At most one row for each combination of named classes.
-    kinds = ", ".join(f"_{d} string" for d in DIMENSIONS)
-    table = docs.sparkSession.createDataFrame(rates, f"{kinds}, probability double")
-    marked = described.drop("probability", "kept").withColumns({f"_{d}": class_of(d, targets[d]) for d in DIMENSIONS})
+    targets = {d: dict((targets or {}).get(d) or {}) for d in DIMENSIONS}
+    classes = {f"_{d}": class_of(d, targets[d]) for d in DIMENSIONS}
+    totals = described.groupBy(*(c.alias(d) for d, c in classes.items())).agg(F.sum("n_tokens").alias("n"))
+    cells = totals.toArrow().sort_by([(c, "ascending") for c in classes])
+    tokens = cells["n"].to_numpy().astype(float)
+    places, shares = [], []
+    for d in DIMENSIONS:
+        values, place = np.unique(np.array(cells[f"_{d}"].to_pylist(), object), return_inverse=True)
+        places.append(place)
+        given = np.array([targets[d].get(v, 0.0) for v in values], float)
+        shares.append(given if targets[d] else flattened(np.bincount(place, tokens, len(values))))
+    chances = pa.array(rake(tokens, places, shares, share), pa.float64())
+    # One row for each combination of classes that occurs.
+    table = docs.sparkSession.createDataFrame(cells.drop(["n"]).append_column("probability", chances))
+    marked = described.drop("probability", "kept").withColumns(classes)
     chance = (F.xxhash64(F.lit(seed), "doc_id", "text") / 2.0**64) + 0.5
     return (
-        marked.join(F.broadcast(table), [f"_{d}" for d in DIMENSIONS], "left")
+        marked.join(F.broadcast(table), list(classes), "left")
         .withColumn("kept", chance < F.col("probability"))
-        .drop(*(f"_{d}" for d in DIMENSIONS))
+        .drop(*classes)
     )

@@ -6,7 +6,8 @@ from clicktrail.llm import mixing
 def test_raking_meets_every_marginal():
     tokens = np.random.default_rng(0).integers(1000, 2000, (3, 4)).astype(float)
     targets = [np.array([0.3, 0.3, 0.4]), np.array([0.2, 0.3, 0.25, 0.25])]
-    kept = mixing.rake(tokens, targets, 0.3) * tokens
+    places = list(np.indices(tokens.shape).reshape(2, -1))
+    kept = mixing.rake(tokens.ravel(), places, targets, 0.3).reshape(tokens.shape) * tokens
     for axis, target in enumerate(targets):
         assert np.allclose(kept.sum(axis=1 - axis) / kept.sum(), target, atol=1e-6)
     assert np.isclose(kept.sum(), 0.3 * tokens.sum())
@@ -20,6 +21,15 @@ def test_sample_has_the_target_shares(spark):
     assert abs(share - 0.2) < 0.03 and kept.where("lang is null").count()
 
 
+def test_each_of_many_small_sources_is_raised(spark):
+    sizes = [12] * 200 + [3] * 100
+    rows = [(i, "the same few words", f"s{i}", "en") for i, n in enumerate(sizes) for _ in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    chance = {r.source: r.probability for r in mixing.mixed(docs).collect()}
+    assert len(chance) == 300
+    assert all(np.isclose(chance[f"s{i}"] / chance["s0"], 4**0.3, atol=1e-6) for i in range(200, 300))
+
+
 def test_odd_rows(spark):
     kinds = "doc_id long, text string, source string, lang string, kept string"
     odd = spark.createDataFrame([(None, None, None, None, "x"), (1, "", "a", "other", "x"), (1, "", "a", "other", "x")], kinds)
