@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (
-    bpe, chunks, example_pages, html_text, mixing, neighbours, quality, simhash, token_files, toxicity, vector_links,
+    bpe, chunks, example_pages, html_text, mixing, neighbours, quality, simhash, token_files, toxicity, vector_links, whitening,
 )
 from clicktrail.llm.labels import held_out
 from clicktrail.session import scratch_path
@@ -105,3 +105,15 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = held_out(F.col("doc_id"), *QUALITY_FOLDS)
     scored = quality.document_scores(docs, labels, ~out)
     return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, a row for each.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    found = whitening.whitened(table(spark, sf_dir, "embeddings"), components=32)
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return found.select("vec_id", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "identity_error", component).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
