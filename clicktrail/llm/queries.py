@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (
-    bpe, chunks, example_pages, html_text, mixing, neighbours, quality, simhash, token_files, toxicity, vector_links, whitening,
+    bpe, chunks, example_pages, html_text, lexical_search, mixing, neighbours, quality, simhash, token_files, toxicity, vector_links, warc_files, whitening,
 )
 from clicktrail.llm.labels import held_out
 from clicktrail.session import scratch_path
@@ -117,3 +117,14 @@ def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("vec_id", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "identity_error", component).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
     )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's record, read back from the archives that all pages were written to."""
+    records = warc_files.read(warc_files.write(table(spark, sf_dir, "pages"), scratch_path(spark, "archives")), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "file", "position", "problem")
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return lexical_search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=10)
