@@ -22,7 +22,7 @@ from clicktrail.operators.encoding import (
     rank_vocabulary,
 )
 from clicktrail.operators.extract import with_flat
-from clicktrail.operators.joins import join_hot_keys, join_on_keys
+from clicktrail.operators.joins import join_on_keys, join_sized_keys
 from clicktrail.schemas import DEFAULT_FUNNEL, EVENT_TYPE_CODES, FEATURE_SCHEMA, LABEL_COLUMNS
 from clicktrail.session import materialize, shuffle_partitions
 
@@ -293,29 +293,27 @@ def _with_visitor(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("user_binary").isNotNull())
 
 
-def _attach(flat: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
-    """Every event with a visitor, by its id, with the counts of its group."""
-    known = _with_visitor(flat).select("id_binary", *keys)
-    return join_hot_keys(known, counts, keys).select("id_binary", *keys, *[c for c in counts.columns if c not in keys])
+def _attach(flat: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Every event with a visitor, by its id, with the measures of its group."""
+    known = _with_visitor(flat)
+    counts = materialize(known.groupBy(*keys).agg(*measures, F.count(F.lit(1)).alias("_rows")), "groups")
+    return join_sized_keys(known.select("id_binary", *keys), counts, keys, "_rows")
 
 
 def attach_hourly_funnel(flat: DataFrame, funnel: Mapping[str, int] = DEFAULT_FUNNEL) -> DataFrame:
     """Per event with a visitor, its hour group's product, cart and purchase views."""
-    return _attach(flat, HOUR_KEYS, hourly_funnel(_with_visitor(flat), funnel))
+    return _attach(flat, HOUR_KEYS, *funnel_counts(funnel, "hour", page=False))
 
 
 def attach_hourly_page_views(flat: DataFrame) -> DataFrame:
     """Per event with a visitor, its hour group's views of any type."""
-    return _attach(flat, HOUR_KEYS, hourly_page_views(_with_visitor(flat)))
+    return _attach(flat, HOUR_KEYS, F.count("url").alias("page_views_hour"))
 
 
 def attach_journey(flat: DataFrame, funnel: Mapping[str, int] = DEFAULT_FUNNEL) -> DataFrame:
     """Per event with a visitor, its journey's view totals and first event type."""
-    totals = _with_visitor(flat).groupBy(*JOURNEY_KEYS).agg(
-        *funnel_counts(funnel, "journey"), earliest_event().alias("_first")
-    )
-    totals = totals.withColumn("firstviewtypeloghour", F.col("_first.type_value")).drop("_first")
-    return _attach(flat, JOURNEY_KEYS, totals)
+    events = _attach(flat, JOURNEY_KEYS, *funnel_counts(funnel, "journey"), earliest_event().alias("_first"))
+    return events.withColumn("firstviewtypeloghour", F.col("_first.type_value")).drop("_first")
 
 
 # Reference SQL (DuckDB): per event with a visitor, its group's counts (windows over groups).

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.encoding import encode_labels
 from clicktrail.operators.features import repeat_rows
-from clicktrail.operators.joins import join_on_keys
+from clicktrail.operators.joins import join_on_keys, join_sized_keys
 from clicktrail.operators.ranking import row_numbers
 
 
@@ -103,3 +103,25 @@ def test_hot_visitor_expands_evenly(spark):
     sizes = [r["c"] for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()]
     assert sum(sizes) == 90_000
     assert max(sizes) <= 2 * (sum(sizes) / 8)
+
+
+def test_frequent_keys_are_shared_out_by_their_size(spark):
+    """A key with half of all rows is joined by several tasks, a rare one by one."""
+    keys = ["a"] * 4000 + [None] * 2000 + [f"k{i}" for i in range(2000)]
+    left = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    right = left.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        rows = join_sized_keys(left, right, ["key"], "n").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    last = {k: i for i, k in enumerate(keys)}
+    assert len(rows) == 8000 and all(r["last"] == last[r["key"]] for r in rows)
+    tasks = lambda key: len({r["task"] for r in rows if r["key"] == key})
+    assert tasks("a") > 1 and tasks(None) > 1 and tasks("k7") == 1
+    assert join_sized_keys(left, right.limit(0), ["key"], "n").count() == 0
+    assert join_sized_keys(left, right.limit(0), ["key"], "n", "left").count() == 8000
