@@ -11,23 +11,13 @@ from clicktrail.jobs.transform import flat_events
 from clicktrail.operators.extract import EXTRACT_EVENTS_SQL, with_flat
 from clicktrail.operators import export, features, quality
 from clicktrail.plans import daily, incremental
+from clicktrail.plans.daily import read_flat
 from clicktrail.schemas import EXPORT_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA
 from clicktrail.session import materialize, scratch_path
 from clicktrail.sources.csv_files import read_csv, write_csv
 from clicktrail.sources.json_files import read_event_files
 from clicktrail.sources.tables import read_raw_events, read_table
 
-EVENTS_CSV_CHECKED = [
-    "id_binary", "customer_binary", "user_binary", "type_value", "url", "url_raw",
-    "create_date", "device_family", "is_referral", "referrer", "date", "weekday", "hour",
-    "batch_date",
-]
-DEDUPE_CHECKED = [
-    "id_binary", "customer_binary", "user_binary", "item_binary", "type_value", "url",
-    "create_date", "device_family", "os_family", "browser_family", "referrer", "hour",
-    "batch_date",
-]
-
 
 def _out(spark: SparkSession, out: str | None, purpose: str) -> str:
     return out or scratch_path(spark, purpose)
@@ -42,7 +32,7 @@ def extract_events(spark: SparkSession, root: str, out: str | None = None, tz: s
     """Store the flat table by batch date and return it as stored."""
     layout = daily.Layout(_out(spark, out, "extract"))
     daily.extract_stage(read_raw_events(spark, root), layout, None, tz)
-    return spark.read.parquet(layout.flat).select(*FLAT_SCHEMA.fieldNames())
+    return read_flat(spark, layout.flat)
 
 
 def extract_json_files(
@@ -52,14 +42,14 @@ def extract_json_files(
     batch date and return it as stored."""
     layout = daily.Layout(_out(spark, out, "extract"))
     daily.extract_stage(read_event_files(spark, folder, dates), layout, None, tz)
-    return spark.read.schema(FLAT_SCHEMA).parquet(layout.flat)
+    return read_flat(spark, layout.flat)
 
 
 def events_csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the flat table as CSV with a header and read it back with its schema."""
     path = _out(spark, out, "events-csv")
     write_csv(flat_events(spark, root), path)
-    return read_csv(spark, path, FLAT_SCHEMA).select(*EVENTS_CSV_CHECKED)
+    return read_csv(spark, path, FLAT_SCHEMA)
 
 
 def features_csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -72,9 +62,9 @@ def features_csv_sink(spark: SparkSession, root: str, out: str | None = None) ->
 def dedupe_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One copy per event, attributed to its earliest batch, stored by batch date."""
     path = _out(spark, out, "deduped")
-    deduped = quality.dedupe_events(flat_events(spark, root))
+    deduped = quality.dedupe_events(flat_events(spark, root, keep=("file_name",)))
     deduped.write.mode("overwrite").partitionBy("batch_date").parquet(path)
-    return spark.read.parquet(path).select(*DEDUPE_CHECKED)
+    return read_flat(spark, path)
 
 
 def number_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +168,7 @@ _FEATURES_SQL = features.JOURNEY_FEATURES_SQL
 
 # Reference SQL (DuckDB) for the load-stage jobs over all landed records as one batch.
 EXTRACT_EVENTS_JOB_SQL = EXTRACT_EVENTS_SQL
-EVENTS_CSV_SINK_SQL = with_flat(f"SELECT {', '.join(EVENTS_CSV_CHECKED)} FROM flat")
+EVENTS_CSV_SINK_SQL = EXTRACT_EVENTS_SQL
 FEATURES_CSV_SINK_SQL = _FEATURES_SQL
 DEDUPE_EVENTS_JOB_SQL = quality.DEDUPE_EVENTS_SQL
 NUMBER_CUSTOMERS_SQL = export.number_customers_sql(

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.jobs.ingest import INGEST_EVENT_JSON_SQL
-from clicktrail.operators.extract import with_flat
+from clicktrail.operators.extract import EXTRACT_EVENTS_SQL
+from clicktrail.plans.daily import read_flat
+from clicktrail.schemas import INGEST_SCHEMA
 from clicktrail.session import scratch_path
 from clicktrail.sources.tables import read_table
 from clicktrail.streaming import counts
@@ -24,15 +26,6 @@ from clicktrail.streaming.sources import (
 )
 from clicktrail.streaming.windows import start_windowed_views
 
-STREAM_EXTRACT_CHECKED = [
-    "id_binary", "customer_binary", "user_binary", "type_value", "url", "create_date",
-    "referrer", "device_family", "date", "weekday", "hour", "batch_date",
-]
-STREAM_INGEST_CHECKED = [
-    "file_name", "line_no", "id_binary", "customer_binary", "user_binary", "type_value", "url",
-    "create_date", "referrer", "hour", "batch_date",
-]
-
 
 def _records(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
     return table_stream(spark, root, "raw_events", RAW_STREAM_SCHEMA, max_files)
@@ -44,7 +37,7 @@ def stream_extract_events(
     """Extract landed records continuously into the flat table by batch date."""
     out = out or scratch_path(spark, "stream-extract")
     start_extract(_records(spark, root, max_files), f"{out}/flat", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/flat").select(*STREAM_EXTRACT_CHECKED)
+    return read_flat(spark, f"{out}/flat")
 
 
 def _running(spark, root, out, purpose, keys_and_aggs, max_files):
@@ -81,7 +74,7 @@ def stream_ingest_event_json(
     queries = start_ingest(lines, landed, f"{out}/flat", f"{out}/quarantine", f"{out}/checkpoint")
     for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(f"{out}/flat").select(*STREAM_INGEST_CHECKED)
+    return spark.read.schema(INGEST_SCHEMA).parquet(f"{out}/flat").select(*INGEST_SCHEMA.fieldNames())
 
 
 def stream_hourly_windows(
@@ -96,7 +89,5 @@ def stream_hourly_windows(
 
 
 # Reference SQL (DuckDB): the stream's final content is the flat table of every record.
-STREAM_EXTRACT_EVENTS_SQL = with_flat(f"SELECT {', '.join(STREAM_EXTRACT_CHECKED)} FROM flat")
-STREAM_INGEST_EVENT_JSON_SQL = (
-    f"SELECT {', '.join(STREAM_INGEST_CHECKED)} FROM ({INGEST_EVENT_JSON_SQL})"
-)
+STREAM_EXTRACT_EVENTS_SQL = EXTRACT_EVENTS_SQL
+STREAM_INGEST_EVENT_JSON_SQL = INGEST_EVENT_JSON_SQL

@@ -15,9 +15,9 @@ from clicktrail.session import scratch_path
 from clicktrail.sources.tables import read_raw_events, read_table
 
 
-def flat_events(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
-    """The flat event table over every landed record."""
-    return extract_events(read_raw_events(spark, root), tz)
+def flat_events(spark: SparkSession, root: str, tz: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The flat event table over every landed record, followed by the landed columns ``keep``."""
+    return extract_events(read_raw_events(spark, root), tz, keep)
 
 
 def hourly_funnel(spark: SparkSession, root: str) -> DataFrame:

@@ -55,13 +55,14 @@ def duplicate_events_report(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_events(flat: DataFrame) -> DataFrame:
-    """One row per event id: its fields from the copy in the earliest batch, and that batch.
+    """One row per event id: all its fields from the copy in the earliest batch, and of that
+    batch from the file that comes first by name. ``flat`` carries ``file_name`` too.
 
     Copies of one event are few, so grouping by id spreads evenly; ``min`` of a struct led by
-    ``batch_date`` keeps the earliest copy in one partial aggregation.
+    batch and file keeps the first copy in one partial aggregation.
     """
     rest = [c for c in FLAT_COLUMNS if c not in ("id_binary", "batch_date")]
-    earliest = F.min(F.struct(F.col("batch_date"), *[F.col(c) for c in rest])).alias("_e")
+    earliest = F.min(F.struct("batch_date", "file_name", *rest)).alias("_e")
     kept = flat.groupBy("id_binary").agg(earliest)
     return kept.select(
         *[F.col("id_binary") if c == "id_binary" else F.col(f"_e.{c}").alias(c) for c in FLAT_COLUMNS]
@@ -206,21 +207,16 @@ REFERRER_HOSTS_SQL = (
     f"SELECT DISTINCT Referrer AS referrer, {_HOST_SQL} AS host FROM raw_events WHERE Referrer "
     "IS NOT NULL"
 )
-DEDUPE_ALL_SQL = with_flat(
-    ", deduped AS (SELECT * EXCLUDE r FROM (SELECT *, row_number() OVER (PARTITION BY id_binary "
-    "ORDER BY batch_date) AS r FROM flat) WHERE r = 1)"
-)
-DEDUPE_EVENTS_SQL = (
-    f"{DEDUPE_ALL_SQL} SELECT id_binary, customer_binary, user_binary, item_binary, type_value, url, "
-    "create_date, device_family, os_family, browser_family, referrer, hour, batch_date FROM deduped"
+DEDUPE_ALL_SQL = (
+    f"WITH flat AS ({duckdb_flat_select('raw_events', ', file_name')}), deduped AS (SELECT * EXCLUDE (r, file_name) FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY id_binary ORDER BY batch_date, file_name) AS r FROM flat) WHERE r = 1)"
 )
+DEDUPE_EVENTS_SQL = f"{DEDUPE_ALL_SQL} SELECT * FROM deduped"
 
 # Reference SQL (DuckDB): the merged tables' final content equals counts over distinct events.
-UPSERT_DAILY_CUSTOMER_STATS_SQL = with_flat(
-    "SELECT customer_binary, date, count(*) AS n_events, count(*) FILTER (WHERE url IS NOT "
-    "NULL) AS n_views, count(DISTINCT user_binary) AS n_users FROM (SELECT * FROM (SELECT *, "
-    "row_number() OVER (PARTITION BY id_binary ORDER BY batch_date) AS r FROM flat) WHERE "
-    "r = 1) GROUP BY ALL"
+UPSERT_DAILY_CUSTOMER_STATS_SQL = (
+    f"{DEDUPE_ALL_SQL} SELECT customer_binary, date, count(*) AS n_events, count(*) FILTER (WHERE url IS NOT "
+    "NULL) AS n_views, count(DISTINCT user_binary) AS n_users FROM deduped GROUP BY ALL"
 )
 UPSERT_JOURNEY_STATE_SQL = with_flat(
     "SELECT customer_binary, user_binary, min(create_date) AS first_seen, max(create_date) AS "

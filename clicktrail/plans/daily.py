@@ -33,7 +33,7 @@ from pyspark.sql.utils import AnalysisException
 from clicktrail.operators.export import EXPORT_SCHEMA, MANIFEST_COLUMNS, number_customers, write_customer_export
 from clicktrail.operators.extract import extract_events
 from clicktrail.operators.features import journey_features
-from clicktrail.schemas import EXPORT_COLUMNS, FEATURE_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA, INGEST_COLUMNS
+from clicktrail.schemas import EXPORT_COLUMNS, FEATURE_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA, INGEST_COLUMNS, INGEST_SCHEMA
 from clicktrail.sources import json_lines
 from clicktrail.sources.csv_files import CSV_OPTIONS
 
@@ -134,19 +134,14 @@ def _ingests(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def _current(spark: SparkSession, layout: Layout, path: str, schema: T.StructType) -> DataFrame:
-    rows = spark.read.schema(schema.add("ingest", T.LongType())).parquet(path)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("ingest", T.LongType())])).parquet(path)
     last = _ingests(spark, layout).groupBy("file_name").agg(F.max("ingest").alias("ingest"))
     return rows.join(last, ["file_name", "ingest"], "left_semi").drop("ingest")
 
 
 def read_ingested(spark: SparkSession, layout: Layout) -> DataFrame:
     """The good events of every file's last ingest."""
-    types = {f.name: f for f in FLAT_SCHEMA.fields} | {
-        "file_name": T.StructField("file_name", T.StringType()),
-        "line_no": T.StructField("line_no", T.LongType()),
-    }
-    rows = _current(spark, layout, layout.ingested, T.StructType([types[c] for c in INGEST_COLUMNS]))
-    return rows.select(*INGEST_COLUMNS)
+    return _current(spark, layout, layout.ingested, INGEST_SCHEMA).select(*INGEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -154,6 +149,11 @@ def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
     return _current(spark, layout, layout.quarantine, T.StructType.fromDDL(QUARANTINE_SCHEMA))
 
 
+def read_flat(spark: SparkSession, path: str) -> DataFrame:
+    """Flat events stored by batch date, in column order; no rows where none were stored."""
+    return spark.read.schema(FLAT_SCHEMA).parquet(path).select(*FLAT_SCHEMA.fieldNames())
+
+
 def read_features(spark: SparkSession, layout: Layout) -> DataFrame:
     """The stored features of all batches; no rows where no event had a visitor."""
     schema = T.StructType([*FEATURE_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
@@ -163,11 +163,11 @@ def read_features(spark: SparkSession, layout: Layout) -> DataFrame:
 def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date] | None) -> None:
     """Fit each batch's vocabulary and store it with the batch's journey features (all stored
     batches when ``days`` is None)."""
-    flat = spark.read.parquet(layout.flat).where(_in(days))
+    flat = read_flat(spark, layout.flat).where(_in(days))
 
     def store(vocab: DataFrame) -> DataFrame:
         _write_by_day(vocab, layout.vocabulary)
-        return spark.read.parquet(layout.vocabulary).where(_in(days))
+        return spark.read.schema(vocab.schema).parquet(layout.vocabulary).where(_in(days))
 
     result = journey_features(flat, group_cols=["batch_date"], store_vocabulary=store)
     _write_by_day(result.features, layout.features)
@@ -259,6 +259,8 @@ def read_manifest(spark: SparkSession, layout: Layout, days: Iterable) -> DataFr
 
 def daily_run(spark: SparkSession, raw: DataFrame, layout: Layout, day, tz: str = "UTC") -> DataFrame:
     """Run one batch date end to end and return its manifest (no rows if it has no data)."""
+    if day is None:  # the latest date of a table without rows
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
     day = _dates([day])[0]
     if raw.where(F.col("batch_date") == F.lit(day)).limit(1).count() == 0:
         return spark.createDataFrame([], MANIFEST_SCHEMA)

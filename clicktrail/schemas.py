@@ -76,7 +76,10 @@ FLAT_SCHEMA = T.StructType(
 )
 FLAT_COLUMNS = [f.name for f in FLAT_SCHEMA.fields]
 # Ingested JSON lines keep their file and line number in front of the flat columns.
-INGEST_COLUMNS = ["file_name", "line_no", *FLAT_COLUMNS]
+INGEST_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *FLAT_SCHEMA.fields]
+)
+INGEST_COLUMNS = INGEST_SCHEMA.fieldNames()
 
 # The landed raw_events layout: nested export fields flattened with '_', '$' dropped.
 RAW_EVENT_SCHEMA = T.StructType(
