@@ -10,7 +10,8 @@ from clicktrail.jobs.ingest import INGEST_EVENT_JSON_SQL, landed_lines
 from clicktrail.jobs.transform import flat_events
 from clicktrail.operators.extract import EXTRACT_EVENTS_SQL, with_flat
 from clicktrail.operators import export, features, quality
-from clicktrail.plans import daily, incremental
+from clicktrail.operators.reports import multi_customer_users
+from clicktrail.plans import daily, erasure, incremental
 from clicktrail.plans.daily import read_flat
 from clicktrail.schemas import EXPORT_COLUMNS, FEATURE_SCHEMA, FLAT_SCHEMA
 from clicktrail.session import materialize, scratch_path
@@ -130,6 +131,18 @@ def backfill_range(
     return daily.backfill(spark, raw, daily.Layout(_out(spark, out, "backfill")), first, last, tz=tz)
 
 
+def erase_visitors(
+    spark: SparkSession, root: str, visitors: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
+    """Run every batch date, then erase ``visitors`` (by default those seen at several customers) from
+    all that was stored; returns the rows erased and left by date and table."""
+    layout = daily.Layout(_out(spark, out, "erasure"))
+    daily.backfill(spark, read_raw_events(spark, root), layout)
+    if visitors is None:
+        visitors = multi_customer_users(daily.read_flat(spark, layout.flat))
+    return erasure.erase_visitors(spark, layout, visitors)
+
+
 def full_run_local_time(
     spark: SparkSession, root: str, tz: str = "Europe/Berlin", out: str | None = None
 ) -> DataFrame:

@@ -73,7 +73,7 @@ def _in(days: Sequence[dt.date] | None):
     return F.col("batch_date").isin([F.lit(d) for d in days])
 
 
-def _write_by_day(df: DataFrame, path: str) -> None:
+def write_by_day(df: DataFrame, path: str) -> None:
     """Replace the dates that ``df`` holds. Rows are gathered by date first, large dates in
     several tasks, so a date has about as many files as its size needs."""
     (
@@ -90,7 +90,7 @@ def extract_stage(
 ) -> None:
     """Store the flat events of the batches ``days`` (all when None), replacing only the
     dates written."""
-    _write_by_day(extract_events(raw.where(_in(days)), tz), layout.flat)
+    write_by_day(extract_events(raw.where(_in(days)), tz), layout.flat)
 
 
 def ingest_stage(lines: DataFrame, landed: DataFrame, layout: Layout, tz: str = "UTC") -> None:
@@ -166,11 +166,11 @@ def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date]
     flat = read_flat(spark, layout.flat).where(_in(days))
 
     def store(vocab: DataFrame) -> DataFrame:
-        _write_by_day(vocab, layout.vocabulary)
+        write_by_day(vocab, layout.vocabulary)
         return spark.read.schema(vocab.schema).parquet(layout.vocabulary).where(_in(days))
 
     result = journey_features(flat, group_cols=["batch_date"], store_vocabulary=store)
-    _write_by_day(result.features, layout.features)
+    write_by_day(result.features, layout.features)
 
 
 def load_stage(
@@ -182,7 +182,14 @@ def load_stage(
     writes run at once, sharing the cluster.
     """
     features = read_features(spark, layout).where(_in(days))
-    numbers = number_customers(features, ["batch_date"])
+    export_days(layout, features, number_customers(features, ["batch_date"]), days, parallel_days)
+
+
+def export_days(
+    layout: Layout, features: DataFrame, numbers: DataFrame, days: Sequence[dt.date], parallel_days: int = 4
+) -> None:
+    """Replace the exports of ``days`` and their manifest. ``numbers`` has the customer numbers of
+    each date."""
 
     def export_day(day: dt.date) -> DataFrame:
         one_day = features.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
@@ -197,7 +204,7 @@ def load_stage(
     union = manifests[0]
     for m in manifests[1:]:
         union = union.unionByName(m)
-    _write_by_day(union.select(*MANIFEST_COLUMNS, "batch_date"), layout.manifest)
+    write_by_day(union.select(*MANIFEST_COLUMNS, "batch_date"), layout.manifest)
 
 
 def finished_dates(spark: SparkSession, layout: Layout) -> set[dt.date]:
@@ -213,7 +220,7 @@ def _mark_finished(spark: SparkSession, layout: Layout, days: Sequence[dt.date])
     marks = spark.createDataFrame([(d,) for d in days], "batch_date date").withColumn(
         "finished_at", F.current_timestamp()
     )
-    _write_by_day(marks, layout.finished)
+    write_by_day(marks, layout.finished)
 
 
 def run_days(
@@ -235,7 +242,7 @@ def run_ingested(spark: SparkSession, layout: Layout) -> list[dt.date]:
     events = read_ingested(spark, layout).where("batch_date is not null").select(*FLAT_SCHEMA.fieldNames())
     days = [r["batch_date"] for r in events.select("batch_date").distinct().sort("batch_date").collect()]
     if days:
-        _write_by_day(events, layout.flat)
+        write_by_day(events, layout.flat)
         transform_stage(spark, layout, days)
         load_stage(spark, layout, days)
         _mark_finished(spark, layout, days)

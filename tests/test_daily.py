@@ -3,13 +3,15 @@
 import datetime as dt
 import glob
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from clicktrail.jobs import transform
 from clicktrail.jobs.transform import flat_events
 from clicktrail.operators.features import journey_features
-from clicktrail.plans import daily
+from clicktrail.plans import daily, erasure
+from clicktrail.schemas import EXPORT_COLUMNS
 from clicktrail.sources.tables import read_raw_events
 
 
@@ -110,3 +112,38 @@ def test_journey_features_are_stored_by_batch_date(spark, sf0001, out_dir):
     assert rows.count() == stored.count()
     assert sorted(stored.groupBy("batch_date").count().collect()) == sorted(batches.collect())
     assert spark.read.parquet(f"{out_dir}/vocabulary").where("label_index = 0").count() == 4
+
+
+def test_erased_visitors_are_gone_from_every_table(spark, sf0001, out_dir):
+    raw = read_raw_events(spark, sf0001)
+    days = sorted(r[0] for r in raw.select("batch_date").distinct().collect())[:3]
+    layout = daily.Layout(out_dir)
+    daily.run_days(spark, raw, layout, days)
+    flat, rows = daily.read_flat(spark, layout.flat), lambda df: Counter(map(tuple, df.collect()))
+    # Everyone of the first date, so that only its anonymous events stay.
+    gone = flat.where(F.col("batch_date") == F.lit(days[0])).select("user_binary")
+    names = {r[0] for r in gone.distinct().collect() if r[0]}
+    features = daily.batch_features(spark, layout)
+    stays = ~F.coalesce(F.col("user_binary").isin(list(names)), F.lit(False))
+    want_flat, want_features = rows(flat.where(stays)), rows(features.where(stays))
+    manifest = {r[:2]: r[2] for r in map(tuple, daily.read_manifest(spark, layout, days).collect())}
+    numbered = features.where(stays).select("batch_date", "customer_binary", *EXPORT_COLUMNS)
+    numbers = {(r[0], r[2]): r[1] for r in ((*k, v) for k, v in manifest.items())}
+    want_export = Counter((r[0], numbers[r[0], r[1]], *r[2:]) for r in map(tuple, numbered.collect()))
+    n_flat = sum(rows(flat).values())
+
+    report = {tuple(r)[:2]: tuple(r)[2:] for r in erasure.erase_visitors(spark, layout, gone).collect()}
+    assert rows(daily.read_flat(spark, layout.flat)) == want_flat
+    assert rows(daily.batch_features(spark, layout)) == want_features
+    assert rows(daily.read_exports(spark, layout, days)) == want_export
+    assert set(report) == {(d, t) for d in days for t in ("flat", "features", "export")}
+    assert report[days[0], "features"][1] == 0 == report[days[0], "export"][1] and report[days[0], "flat"][1] > 0
+    assert all(report[d, "features"] == report[d, "export"] for d in days)
+    assert sum(report[d, "flat"][1] for d in days) == n_flat - sum(report[d, "flat"][0] for d in days) == sum(want_flat.values())
+    left = daily.read_manifest(spark, layout, days).collect()
+    assert all(manifest[r.batch_date, r.customer_no] == r.customer_binary for r in left)
+    assert sum(r.n_rows for r in left) == sum(want_export.values())
+
+    gone = spark.createDataFrame([(name,) for name in names], "user_binary string")
+    again = erasure.erase_visitors(spark, layout, gone).collect()
+    assert all(r.n_erased == 0 and r.n_left == report[r.batch_date, r.stored_table][1] for r in again)
