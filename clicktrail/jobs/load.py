@@ -101,9 +101,18 @@ def largest_customer(feats: DataFrame) -> str | None:
     return top[0]["customer_binary"] if top else None
 
 
-def customer_slice(spark: SparkSession, root: str, customer: str | None = ..., ) -> DataFrame:
+def features_by_customer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Journey features over all landed records, stored with a folder for each customer, so that a
+    filter on the customer reads only its files."""
+    path = _out(spark, out, "features-by-customer")
+    built = features.journey_features(flat_events(spark, root)).features.hint("rebalance", "customer_binary")
+    built.write.mode("overwrite").partitionBy("customer_binary").parquet(path)
+    return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_SCHEMA.fieldNames())
+
+
+def customer_slice(spark: SparkSession, root: str, customer: str | None = ..., out: str | None = None) -> DataFrame:
     """One customer's exported rows in export order (default: the largest customer)."""
-    feats = stored_features(spark, root)
+    feats = features_by_customer(spark, root, out)
     if customer is ...:
         customer = largest_customer(feats)
     return export.customer_slice(feats, customer)

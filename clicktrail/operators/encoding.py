@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.labels import label_columns
 from clicktrail.operators.extract import with_flat
-from clicktrail.operators.ranking import bounded_row_numbers
+from clicktrail.operators.joins import join_on_keys, join_sized_keys
+from clicktrail.operators.ranking import row_numbers
 from clicktrail.schemas import LABEL_COLUMNS
+from clicktrail.session import materialize
 
 VOCAB_COLUMNS = ["column_name", "label", "n", "label_index"]
 
@@ -40,122 +42,52 @@ def label_counts(
     return long.groupBy(*group_cols, "column_name", "label").agg(n.cast("bigint").alias("n"))
 
 
-def rank_vocabulary(
-    counts: DataFrame, group_cols: Sequence[str] = (), local_limit: int = 2_000_000
-) -> DataFrame:
+def rank_vocabulary(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Index labels 0..k-1 per column (and group) by count descending, then label bytes.
 
-    Up to ``local_limit`` labels in all are ranked with a window; more are ranked with the
-    range-partitioned numbering, so a column with a huge label tail never sits in one task.
+    ``counts`` is stored once, so ranking doesn't count again.
     """
-    ranked = bounded_row_numbers(
-        counts, [F.desc("n"), F.asc("label")], [*group_cols, "column_name"], "_rank", local_limit
-    )
-    return ranked.select(
-        *group_cols,
-        "column_name",
-        "label",
-        "n",
-        (F.col("_rank") - 1).cast("double").alias("label_index"),
-    )
+    keys = [*group_cols, "column_name"]
+    ranked = row_numbers(materialize(counts, "label-counts"), [F.desc("n"), F.asc("label")], keys, "_rank")
+    index = (F.col("_rank") - 1).cast("double").alias("label_index")
+    return ranked.select(*group_cols, "column_name", "label", "n", index)
 
 
-def fit_category_index(
-    flat: DataFrame, group_cols: Sequence[str] = (), local_limit: int = 2_000_000
-) -> DataFrame:
+def fit_category_index(flat: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Fit the vocabulary over every flat row, anonymous rows and repeats included."""
     labeled = category_labels(flat, keep=tuple(group_cols))
-    return rank_vocabulary(label_counts(labeled, group_cols), group_cols, local_limit)
+    return rank_vocabulary(label_counts(labeled, group_cols), group_cols)
 
 
 def encode_labels(
-    df: DataFrame,
-    vocab: DataFrame,
-    columns: Sequence[str] = LABEL_COLUMNS,
-    group_cols: Sequence[str] = (),
-    index_col: str = "label_index",
-    broadcast_limit: int = 1_000_000,
-    head_size: int = 100_000,
+    df: DataFrame, vocab: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Replace each label column of ``df`` by its index in ``vocab`` (a double).
 
     A label missing from the vocabulary gets the number of labels of that column (per group
-    when ``group_cols`` are given). A column whose vocabulary holds at most
-    ``broadcast_limit`` labels is looked up with a broadcast join. A larger one is split:
-    its ``head_size`` most frequent labels are broadcast, and only rows with rarer labels are
-    shuffled to meet the rest, so no frequent label concentrates rows in one task.
+    when ``group_cols`` are given). The vocabulary knows how frequent each label is, so rows of
+    frequent labels are shared out to several tasks; a small vocabulary is broadcast by Spark as
+    any small table is. ``vocab`` is read once for each column: store it first.
     """
-    vocab = vocab.select(*group_cols, "column_name", "label", F.col(index_col).alias("_v_index"))
-    sizes = {
-        r["column_name"]: r["k"]
-        for r in vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()
-    }
-    size_per_group = vocab.groupBy(*group_cols, "column_name").agg(
-        F.count(F.lit(1)).cast("double").alias("_v_size")
-    )
-    out = df
-    for c in columns:
-        v = vocab.where(F.col("column_name") == c).drop("column_name")
-        v = v.select(
-            *[F.col(g).alias(f"_v_{g}") for g in group_cols],
-            F.col("label").alias("_v_label"),
-            "_v_index",
-        )
-        if group_cols:
-            # One row per group (batch date) of this run: small by construction.
-            unseen_sizes = size_per_group.where(F.col("column_name") == c).select(
-                *[F.col(g).alias(f"_u_{g}") for g in group_cols], "_v_size"
-            )
-        else:
-            unseen_sizes = None
-        k = sizes.get(c, 0)
-        if k <= broadcast_limit:
-            out = _lookup(out, F.broadcast(v), c, group_cols)
-        else:
-            head = F.broadcast(v.where(F.col("_v_index") < head_size))
-            tail = v.where(F.col("_v_index") >= head_size)
-            first = _lookup(out, head, c, group_cols, keep_label=True)
-            hit = first.where(F.col(c).isNotNull()).drop("_label")
-            miss = _lookup(
-                first.where(F.col(c).isNull()).drop(c).withColumnRenamed("_label", c),
-                tail,
-                c,
-                group_cols,
-            )
-            out = hit.unionByName(miss)
-        if unseen_sizes is None:
-            out = out.withColumn(c, F.coalesce(F.col(c), F.lit(float(k))))
-        else:
-            cond = None
-            for g in group_cols:
-                t = out[g].eqNullSafe(unseen_sizes[f"_u_{g}"])
-                cond = t if cond is None else cond & t
-            out = (
-                out.join(F.broadcast(unseen_sizes), cond, "left")
-                .withColumn(c, F.coalesce(F.col(c), F.col("_v_size")))
-                .drop("_v_size", *[f"_u_{g}" for g in group_cols])
-            )
-    return out
-
-
-def _lookup(
-    df: DataFrame, v: DataFrame, c: str, group_cols: Sequence[str], keep_label: bool = False
-) -> DataFrame:
-    cond = df[c] == v["_v_label"]
-    for g in group_cols:
-        cond = cond & df[g].eqNullSafe(v[f"_v_{g}"])
-    joined = df.join(v, cond, "left")
-    if keep_label:
-        joined = joined.withColumnRenamed(c, "_label")
+    sizes = vocab.groupBy(*group_cols).pivot("column_name", list(columns)).agg(F.count(F.lit(1)).cast("double"))
+    if group_cols:  # one row for each group (batch date) of this run
+        sizes = F.broadcast(sizes.select(*group_cols, *[F.col(c).alias(f"_size_{c}") for c in columns]))
+        out = join_on_keys(df, sizes, group_cols, "left")
     else:
-        joined = joined.drop(c)
-    return joined.withColumnRenamed("_v_index", c).drop("_v_label", *[f"_v_{g}" for g in group_cols])
+        found = sizes.first() or {}
+        out = df.withColumns({f"_size_{c}": F.lit(found[c] if found else None).cast("double") for c in columns})
+    for c in columns:
+        labels = vocab.where(F.col("column_name") == c)
+        labels = labels.select(*group_cols, F.col("label").alias(c), "n", F.col("label_index").alias("_index"))
+        out = join_sized_keys(out, labels, [*group_cols, c], "n", "left")
+        out = out.withColumn(c, F.coalesce("_index", f"_size_{c}", F.lit(0.0))).drop("_index", f"_size_{c}")
+    return out.select(*df.columns)
 
 
 def encode_categories(flat: DataFrame) -> DataFrame:
     """Each event's four labels replaced by their indexes in a vocabulary fitted on ``flat``."""
     labeled = category_labels(flat)
-    vocab = fit_category_index(flat)
+    vocab = materialize(fit_category_index(flat), "vocabulary")
     return encode_labels(labeled, vocab).select("id_binary", *LABEL_COLUMNS)
 
 
@@ -195,17 +127,10 @@ def vocabulary_drift(fresh: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def unseen_label_rate(
-    flat: DataFrame, saved: DataFrame, broadcast_limit: int = 1_000_000
-) -> DataFrame:
-    """Per label column, how many rows carry a label the stored vocabulary lacks.
-
-    The stored vocabulary is broadcast only when it holds at most ``broadcast_limit`` labels.
-    """
+def unseen_label_rate(flat: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per label column, how many rows carry a label the stored vocabulary lacks."""
     counts = label_counts(category_labels(flat, keep=()))
     known = saved_vocabulary(saved).select("column_name", "label", F.lit(True).alias("_known"))
-    if known.count() <= broadcast_limit:
-        known = F.broadcast(known)
     marked = counts.join(known, ["column_name", "label"], "left")
     unseen = F.col("_known").isNull()
     out = marked.groupBy("column_name").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators.joins import join_on_keys
-from clicktrail.operators.ranking import bounded_row_numbers, row_numbers
+from clicktrail.operators.ranking import row_numbers
 from clicktrail.schemas import EXPORT_COLUMNS, EXPORT_ORDER, FEATURE_SCHEMA
 from clicktrail.session import materialize
 from clicktrail.sources.csv_files import CSV_OPTIONS
@@ -29,19 +29,11 @@ def export_sort_keys():
     return [F.asc_nulls_last(c) for c in EXPORT_ORDER]
 
 
-def number_customers(
-    customers: DataFrame, group_cols: Sequence[str] = (), local_limit: int = 2_000_000
-) -> DataFrame:
-    """Number distinct customer ids 1, 2, ... in byte order (per group); a null customer is 0.
-
-    Up to ``local_limit`` customers are numbered with a window, more with the range-sorted
-    numbering.
-    """
+def number_customers(customers: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Number distinct customer ids 1, 2, ... in byte order (per group); a null customer is 0."""
     distinct = materialize(customers.select(*group_cols, "customer_binary").distinct(), "customers")
     known = distinct.where(F.col("customer_binary").isNotNull())
-    numbered = bounded_row_numbers(
-        known, [F.asc("customer_binary")], group_cols, name="_no", local_limit=local_limit
-    ).select(*group_cols, "customer_binary", F.col("_no").cast("int").alias("customer_no"))
+    numbered = row_numbers(known, [F.asc("customer_binary")], group_cols, name="_no").select(*group_cols, "customer_binary", F.col("_no").cast("int").alias("customer_no"))
     unknown = distinct.where(F.col("customer_binary").isNull()).select(
         *group_cols, "customer_binary", F.lit(0).cast("int").alias("customer_no")
     )
@@ -61,12 +53,14 @@ def write_customer_export(
 ) -> DataFrame:
     """Write ``path/customer_no=<n>/part-*.csv`` with a header, replacing ``path`` as a whole.
 
+    ``features`` must be a stored table: a row's place in it tells equal rows apart, which may be
+    many and are spread over several tasks. A task that runs again finds every row in its place.
     Returns the manifest: customer_no, customer_binary and the rows written for it.
     """
-    numbered = join_on_keys(features.select(*EXPORT_COLUMNS), numbers, ["customer_binary"])
+    placed = features.select(*EXPORT_COLUMNS, F.monotonically_increasing_id().alias("_place"))
+    numbered = join_on_keys(placed, numbers, ["customer_binary"])
     keys = [F.col("customer_no"), *export_sort_keys()]
-    # The last key lets equal rows, which may be many, spread over several tasks.
-    ordered = numbered.withColumn("_spread", F.rand(0)).repartitionByRange(*keys, "_spread")
+    ordered = numbered.repartitionByRange(*keys, "_place")
     ordered = ordered.sortWithinPartitions(*keys)
     (
         ordered.select("customer_no", *EXPORT_COLUMNS)

@@ -154,8 +154,6 @@ def journey_features(
     keep: Sequence[str] = (),
     chunk_rows: int = 1_000_000,
     store_vocabulary=None,
-    broadcast_limit: int = 1_000_000,
-    head_size: int = 100_000,
 ) -> FeatureTables:
     """Per event with a visitor: encoded labels plus hourly and journey view counts by type.
 
@@ -163,10 +161,8 @@ def journey_features(
     gets its own vocabulary, hour groups and journeys. Columns in ``keep`` are carried along
     without splitting anything. Without ``vocabulary`` the labels are
     refitted on all rows of the batch, anonymous ones included. ``store_vocabulary``, if
-    given, is called with the fitted vocabulary and returns its stored copy.
-    ``broadcast_limit`` and ``head_size`` bound what the label lookup broadcasts (see
-    :func:`clicktrail.operators.encoding.encode_labels`); ``chunk_rows`` bounds how many rows
-    one task expands from a single combination.
+    given, is called with the fitted vocabulary and returns its stored copy. ``chunk_rows`` bounds
+    how many rows one task expands from a single combination.
 
     Plan: events collapse to distinct label/time combinations (one shuffle of partial
     aggregates), hour groups and journeys are summed from those, attached back to the
@@ -203,9 +199,7 @@ def journey_features(
     rows = join_on_keys(
         known.select(*group_cols, *keep, *COMBO_KEYS, "n"), groups, [*group_cols, *HOUR_KEYS]
     )
-    encoded = encode_labels(
-        rows, vocabulary, group_cols=group_cols, broadcast_limit=broadcast_limit, head_size=head_size
-    )
+    encoded = encode_labels(rows, vocabulary, group_cols=group_cols)
     expanded = repeat_rows(encoded, "n", chunk_rows, shuffle_partitions(spark))
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FEATURE_SCHEMA.fields]
     return FeatureTables(expanded.select(*group_cols, *keep, *columns), vocabulary)

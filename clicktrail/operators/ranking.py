@@ -75,32 +75,3 @@ def row_numbers(
     joined = tagged.join(stats, cond, "inner")
     number = (F.col(_BEFORE) + F.col(_POS) - F.col(_FIRST) + 1).cast("bigint")
     return joined.select(*df.columns, number.alias(name))
-
-
-def small_row_numbers(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    partition_by: Sequence[str] = (),
-    name: str = "row_number",
-) -> DataFrame:
-    """Window row numbers, for inputs whose groups are known to be small."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-
-
-def bounded_row_numbers(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    partition_by: Sequence[str] = (),
-    name: str = "row_number",
-    local_limit: int = 2_000_000,
-) -> DataFrame:
-    """Row numbers that pick the plan by size: a window when the whole input is at most
-    ``local_limit`` rows (so no group can exceed it), the range-sorted plan otherwise.
-
-    ``df`` is counted first, so it should be cheap to evaluate twice (stored, or a small
-    aggregate of a stored table).
-    """
-    if df.count() <= local_limit:
-        return small_row_numbers(df, order_by, partition_by, name)
-    return row_numbers(df, order_by, partition_by, name)

@@ -104,7 +104,12 @@ def _allowed(expected: str) -> str:
 
 def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_v`` (the parsed line), ``_kinds`` (kind per declared path) and ``reason``
-    (null for a good event line)."""
+    (null for a good event line).
+
+    Of a key that an object has twice the last value counts. Spark takes such objects only with a
+    setting of the session, which this turns on.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(body)
     # One value and nothing after it: a closing bracket in the text would end one of the two
     # wrappings early.

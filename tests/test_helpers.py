@@ -5,7 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.encoding import encode_labels
+from clicktrail.operators.encoding import encode_labels, rank_vocabulary
+from clicktrail.operators.export import number_customers
 from clicktrail.operators.features import repeat_rows
 from clicktrail.operators.joins import join_on_keys, join_sized_keys
 from clicktrail.operators.ranking import row_numbers
@@ -31,19 +32,18 @@ def test_row_numbers_with_ties_are_dense_and_ordered(spark):
     assert [r["v"] for r in rows] == sorted(r["v"] for r in rows)
 
 
-def test_split_lookup_equals_broadcast_lookup(spark):
-    rnd = random.Random(3)
-    labels = [f"l{i}" for i in range(40)]
+def test_labels_are_looked_up_per_group(spark):
+    """A label that the vocabulary of its group lacks gets the number of labels there."""
     vocab = spark.createDataFrame(
-        [("device", lab, float(i)) for i, lab in enumerate(labels)], "column_name string, label string, label_index double"
+        [("a", "device", "x", 90, 0.0), ("a", "device", "y", 1, 1.0), (None, "device", "y", 5, 0.0), ("a", "os", "y", 5, 0.0)],
+        "g string, column_name string, label string, n long, label_index double",
     )
-    events = spark.createDataFrame(
-        [(i, rnd.choice(labels + ["unseen"])) for i in range(2000)], "id int, device string"
-    )
-    plain = encode_labels(events, vocab, columns=["device"]).collect()
-    split = encode_labels(events, vocab, columns=["device"], broadcast_limit=5, head_size=5).collect()
-    assert sorted(map(tuple, plain)) == sorted(map(tuple, split))
-    assert {r["device"] for r in plain if r["id"] >= 0} <= {float(i) for i in range(41)}
+    rows = [("a", "x")] * 50 + [("a", "y"), ("a", "z"), (None, "y"), (None, "x"), ("b", "x")]
+    got = encode_labels(spark.createDataFrame(rows, "g string, device string"), vocab, ["device"], ["g"]).collect()
+    want = [("a", 0.0)] * 50 + [("a", 1.0), ("a", 2.0), (None, 0.0), (None, 1.0), ("b", 0.0)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    whole = encode_labels(spark.createDataFrame(rows, "g string, device string"), vocab.where("g = 'a'").drop("g"), ["device"])
+    assert {r["device"] for r in whole.collect()} == {0.0, 1.0, 2.0}
 
 
 def test_repeat_rows_keeps_multiplicity(spark):
@@ -61,34 +61,23 @@ def test_join_on_keys_matches_nulls(spark):
     assert sorted(r["k"] or "" for r in full) == ["", "x", "y"]
 
 
-def test_vocabulary_ranks_the_same_on_the_range_sorted_path(spark, sf001):
-    from clicktrail.jobs.transform import flat_events
-    from clicktrail.operators.encoding import fit_category_index
-
-    flat = flat_events(spark, sf001)
-    windowed = fit_category_index(flat).collect()
-    sorted_path = fit_category_index(flat, local_limit=10).collect()
-    assert sorted(map(tuple, windowed), key=str) == sorted(map(tuple, sorted_path), key=str)
-
-
-def test_customer_numbers_the_same_on_the_range_sorted_path(spark, sf001):
-    from clicktrail.jobs.transform import flat_events
-    from clicktrail.operators.export import number_customers
-
-    flat = flat_events(spark, sf001)
-    per_batch = ["batch_date"]
-    a = number_customers(flat, per_batch).collect()
-    b = number_customers(flat, per_batch, local_limit=5).collect()
-    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
-    assert {r["customer_no"] for r in a if r["customer_binary"] is None} <= {0}
+def test_ties_and_null_groups_are_ranked(spark):
+    counts = spark.createDataFrame(
+        [("a", "os", "y", 3), ("a", "os", "x", 3), ("a", "os", "Z", 3), ("a", "os", "w", 9), (None, "os", "x", 1), (None, "os", "é", 1)],
+        "g string, column_name string, label string, n long",
+    )
+    ranks = {(r["g"], r["label"]): r["label_index"] for r in rank_vocabulary(counts, ["g"]).collect()}
+    assert ranks == {("a", "w"): 0, ("a", "Z"): 1, ("a", "x"): 2, ("a", "y"): 3, (None, "x"): 0, (None, "é"): 1}
+    shops = spark.createDataFrame([("a", "q"), ("a", None), ("a", "Q"), (None, "q"), ("a", "q")], "g string, customer_binary string")
+    assert {tuple(r) for r in number_customers(shops, ["g"]).collect()} == {("a", "Q", 1), ("a", "q", 2), ("a", None, 0), (None, "q", 1)}
 
 
-def test_flagship_exact_on_split_paths(spark, sf001):
+def test_flagship_exact_when_rows_are_expanded_in_pieces(spark, sf001):
     from clicktrail.jobs.transform import flat_events
     from clicktrail.operators.features import JOURNEY_FEATURES_SQL, journey_features
     from tests.compare import assert_same_as_sql
 
-    result = journey_features(flat_events(spark, sf001), chunk_rows=2, broadcast_limit=5, head_size=3)
+    result = journey_features(flat_events(spark, sf001), chunk_rows=2)
     assert_same_as_sql(result.features, sf001, JOURNEY_FEATURES_SQL)
 
 
