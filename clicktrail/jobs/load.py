@@ -174,7 +174,7 @@ def upsert_daily_customer_stats(spark: SparkSession, root: str, out: str | None
     """Merge every batch in date order into per-customer, per-event-date traffic."""
     store = incremental.MergeStore(_out(spark, out, "daily-stats"))
     incremental.merge_batches(
-        spark, store, flat_events(spark, root), incremental.merge_daily_customer_stats
+        spark, store, flat_events(spark, root, keep=("file_name",)), incremental.merge_daily_customer_stats
     )
     return incremental.read_daily_customer_stats(spark, store)
 
@@ -182,7 +182,8 @@ def upsert_daily_customer_stats(spark: SparkSession, root: str, out: str | None
 def upsert_journey_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge every batch in date order into the cumulative per-journey state."""
     store = incremental.MergeStore(_out(spark, out, "journey-state"))
-    incremental.merge_batches(spark, store, flat_events(spark, root), incremental.merge_journey_state)
+    flat = flat_events(spark, root, keep=("file_name",))
+    incremental.merge_batches(spark, store, flat, incremental.merge_journey_state)
     return incremental.read_journey_state(spark, store)
 
 

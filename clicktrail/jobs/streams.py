@@ -2,7 +2,8 @@
 
 Each starts its queries with checkpoints under the output folder, waits until every landed
 file is processed, and returns the sink as a batch DataFrame. Run again with the same
-``out`` and only files that landed since are processed.
+``out`` and only files that landed since are processed. ``max_files`` bounds the files of one
+micro-batch; without it, their size does.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from clicktrail.streaming.sources import (
     file_stream,
     table_stream,
 )
-from clicktrail.streaming.windows import start_windowed_views
+from clicktrail.streaming.windows import start_windowed_views, windowed_views
 
 
 def _records(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
@@ -32,7 +33,7 @@ def _records(spark: SparkSession, root: str, max_files: int | None) -> DataFrame
 
 
 def stream_extract_events(
-    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = 1
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Extract landed records continuously into the flat table by batch date."""
     out = out or scratch_path(spark, "stream-extract")
@@ -44,28 +45,28 @@ def _running(spark, root, out, purpose, keys_and_aggs, max_files):
     out = out or scratch_path(spark, purpose)
     keys, aggs = keys_and_aggs
     query = counts.start_running_counts(
-        _records(spark, root, max_files), keys, aggs, f"{out}/updates", f"{out}/checkpoint"
+        _records(spark, root, max_files), keys, aggs, f"{out}/counts", f"{out}/checkpoint"
     )
     query.awaitTermination()
-    return counts.current_counts(spark, f"{out}/updates", keys)
+    return counts.current_counts(spark, f"{out}/counts", keys)
 
 
 def stream_hourly_funnel(
-    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = 1
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Hourly product, cart and purchase views kept current as records stream in."""
     return _running(spark, root, out, "stream-hourly", counts.hourly_funnel_aggregates(), max_files)
 
 
 def stream_journey_totals(
-    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = 1
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Journey view totals kept current as records stream in."""
     return _running(spark, root, out, "stream-journeys", counts.journey_total_aggregates(), max_files)
 
 
 def stream_ingest_event_json(
-    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = 1
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Validate and flatten landed JSON lines continuously, quarantining bad lines."""
     out = out or scratch_path(spark, "stream-ingest")
@@ -85,7 +86,7 @@ def stream_hourly_windows(
     out = out or scratch_path(spark, "stream-windows")
     records = file_stream(spark, landing, RAW_STREAM_SCHEMA, max_files_per_trigger=1)
     start_windowed_views(records, f"{out}/windows", f"{out}/checkpoint", lateness).awaitTermination()
-    return spark.read.parquet(f"{out}/windows")
+    return spark.read.schema(windowed_views(records, lateness).schema).parquet(f"{out}/windows")
 
 
 # Reference SQL (DuckDB): the stream's final content is the flat table of every record.

@@ -126,11 +126,7 @@ def ingest_stage(lines: DataFrame, landed: DataFrame, layout: Layout, tz: str =
 
 def _ingests(spark: SparkSession, layout: Layout) -> DataFrame:
     """The finished ingests of each file."""
-    schema = "file_name string, ingest bigint"
-    try:
-        return spark.read.schema(schema).parquet(layout.ingests)
-    except AnalysisException:  # nothing ingested yet
-        return spark.createDataFrame([], schema)
+    return _read(spark, layout.ingests, T.StructType.fromDDL("file_name string, ingest bigint"))
 
 
 def _current(spark: SparkSession, layout: Layout, path: str, schema: T.StructType) -> DataFrame:
@@ -149,15 +145,22 @@ def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
     return _current(spark, layout, layout.quarantine, T.StructType.fromDDL(QUARANTINE_SCHEMA))
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table; no rows where nothing has been stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_flat(spark: SparkSession, path: str) -> DataFrame:
-    """Flat events stored by batch date, in column order; no rows where none were stored."""
-    return spark.read.schema(FLAT_SCHEMA).parquet(path).select(*FLAT_SCHEMA.fieldNames())
+    """Flat events stored by batch date, in column order."""
+    return _read(spark, path, FLAT_SCHEMA).select(*FLAT_SCHEMA.fieldNames())
 
 
 def read_features(spark: SparkSession, layout: Layout) -> DataFrame:
     """The stored features of all batches; no rows where no event had a visitor."""
-    schema = T.StructType([*FEATURE_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
-    return spark.read.schema(schema).parquet(layout.features)
+    return _read(spark, layout.features, T.StructType([*FEATURE_SCHEMA.fields, T.StructField("batch_date", T.DateType())]))
 
 
 def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date] | None) -> None:

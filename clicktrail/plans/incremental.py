@@ -1,15 +1,17 @@
 """Merging daily batches into stored keyed tables without double counting.
 
-Each store keeps three things under its root:
+Each store keeps under its root:
 
-- ``events/attempt=<attempt>/``: the events that each attempt at a merge added, partitioned by event
-  ``date``, so looking up a batch's ids reads only the dates the batch touches;
+- ``events/attempt=<attempt>/``: the events that each attempt at a merge added, by event ``date``;
+- ``replaced/attempt=<attempt>/``: copies that an attempt found to be outdated, because it brought
+  one of an earlier batch;
 - ``log/``: one row per committed batch, written last; it is the commit point and names the
   attempt (and version of the state) that counts;
 - the keyed table itself (``stats/`` by event date, or ``state/<attempt>/`` versions).
 
 A batch already in the log is skipped, so re-merging it changes nothing. A merge that stopped
-before its log row is done again in a new attempt; what the old one left is never read.
+before its log row is done again in a new attempt; what the old one left is never read. Of an
+event's copies that of the earliest batch counts, and within a batch that of the first file.
 Batches may come in any order.
 """
 
@@ -18,7 +20,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,15 +27,19 @@ from pyspark.sql.utils import AnalysisException
 
 from clicktrail.operators.features import earliest_event
 from clicktrail.operators.joins import join_on_keys
+from clicktrail.session import Scratch
 
 STATS_COLUMNS = ["customer_binary", "date", "n_events", "n_views", "n_users"]
 STATE_COLUMNS = [
     "customer_binary", "user_binary", "first_seen", "last_seen", "n_events", "n_views",
     "n_purchase_views", "first_type", "last_batch",
 ]
-
-
+STATE_SCHEMA = (
+    "customer_binary string, user_binary string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_events bigint, "
+    "n_views bigint, n_purchase_views bigint, first_type bigint, last_batch date"
+)
 LOG_SCHEMA = "merged_in date, number int, attempt string"
+REPLACED_SCHEMA = T.StructType([T.StructField("id_binary", T.StringType()), T.StructField("batch_date", T.DateType())])
 
 
 class MergeStore:
@@ -43,6 +48,7 @@ class MergeStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.events = f"{self.root}/events"
+        self.replaced = f"{self.root}/replaced"
         self.log = f"{self.root}/log"
         self.stats = f"{self.root}/stats"
         self.state = f"{self.root}/state"
@@ -59,12 +65,19 @@ class MergeStore:
         row = (batch, len(self.committed(spark)) + 1, attempt)
         spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(self.log)
 
-    def read_events(self, spark: SparkSession, attempts: list[str], schema: T.StructType) -> DataFrame:
-        if not attempts:
+    def read(self, spark: SparkSession, path: str, attempts: list[str], schema: T.StructType) -> DataFrame:
+        """The rows that ``attempts`` stored under ``path``."""
+        whole = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+        try:
+            rows = spark.read.schema(whole).parquet(path)
+        except AnalysisException:  # nothing stored there yet
             return spark.createDataFrame([], schema)
-        schema = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
-        events = spark.read.schema(schema).parquet(self.events)
-        return events.where(F.col("attempt").isin(attempts)).drop("attempt")
+        return rows.where(F.col("attempt").isin(attempts)).select(*schema.fieldNames())
+
+    def current_events(self, spark: SparkSession, attempts: list[str], schema: T.StructType) -> DataFrame:
+        """One copy of every event that ``attempts`` merged."""
+        gone = self.read(spark, self.replaced, attempts, REPLACED_SCHEMA).select("id_binary", "batch_date")
+        return self.read(spark, self.events, attempts, schema).join(gone, ["id_binary", "batch_date"], "left_anti")
 
 
 def _date_filter(dates: list) -> F.Column:
@@ -73,22 +86,30 @@ def _date_filter(dates: list) -> F.Column:
     return cond | F.col("date").isNull() if None in dates else cond
 
 
-def _fresh_events(
-    spark: SparkSession, store: MergeStore, batch: DataFrame, batch_date: dt.date
+def _store_events(
+    spark: SparkSession, store: MergeStore, batch: DataFrame, batch_date: dt.date, replace: bool = True
 ) -> tuple[str, list]:
-    """Store the events of ``batch`` (one copy per id) that no committed batch has merged;
-    return the attempt that holds them and the batch's event dates."""
+    """Store the events of ``batch`` that have no copy of an earlier batch yet (without ``replace``:
+    none at all); return the attempt that holds them and the event dates that change.
+
+    ``batch`` has ``id_binary``, ``batch_date``, ``date`` and ``file_name``. Copies may differ in their
+    date, so ids are looked up among all merged events; only ids and dates of those are read.
+    """
     attempt = f"{batch_date.isoformat()}-{uuid.uuid4().hex}"
-    # Kept for the length of this step: its dates are read first, then it is written.
-    one_copy = batch.dropDuplicates(["id_binary"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        dates = [r["date"] for r in one_copy.select("date").distinct().collect()]
-        seen = store.read_events(spark, [r.attempt for r in store.committed(spark)], batch.schema)
-        seen = seen.where(_date_filter(dates)).select("id_binary")
-        fresh = one_copy.join(seen, "id_binary", "left_anti")
-        fresh.hint("rebalance", "date").write.partitionBy("date").parquet(f"{store.events}/attempt={attempt}")
-    finally:
-        one_copy.unpersist()
+    scratch = Scratch(spark, "merge")
+    rest = [c for c in batch.columns if c not in ("id_binary", "file_name")]
+    copies = batch.groupBy("id_binary").agg(F.min(F.struct("file_name", *rest)).alias("_copy"))
+    copies = copies.select("id_binary", *[f"_copy.{c}" for c in rest])
+    merged = store.current_events(spark, [r.attempt for r in store.committed(spark)], copies.schema)
+    merged = merged.select("id_binary", F.col("batch_date").alias("_old_batch"), F.col("date").alias("_old_date"))
+    found = scratch.store(join_on_keys(copies, merged, ["id_binary"], "left"), "found")
+    fresh = found.where("_old_batch IS NULL OR _old_batch > batch_date" if replace else "_old_batch IS NULL")
+    outdated = fresh.where("_old_batch IS NOT NULL")
+    dates = [r[0] for r in fresh.select("date").union(outdated.select("_old_date")).distinct().collect()]
+    fresh.select(*copies.columns).hint("rebalance", "date").write.partitionBy("date").parquet(f"{store.events}/attempt={attempt}")
+    old = outdated.select("id_binary", F.col("_old_batch").alias("batch_date"))
+    old.write.parquet(f"{store.replaced}/attempt={attempt}")
+    scratch.drop()
     return attempt, dates
 
 
@@ -99,12 +120,16 @@ def merge_daily_customer_stats(
     committed = store.committed(spark)
     if batch_date in [r.merged_in for r in committed]:
         return
-    batch = flat_batch.select("id_binary", "customer_binary", "date", "user_binary", "url")
-    attempt, dates = _fresh_events(spark, store, batch, batch_date)
-    counted = store.read_events(spark, [*(r.attempt for r in committed), attempt], batch.schema)
+    batch = flat_batch.select("id_binary", "customer_binary", "date", "user_binary", "url", "batch_date", "file_name")
+    attempt, dates = _store_events(spark, store, batch, batch_date)
+    events = T.StructType([f for f in batch.schema.fields if f.name != "file_name"])
+    counted = store.current_events(spark, [*(r.attempt for r in committed), attempt], events)
+    # One row for each date, so that a date whose last event went is replaced too.
+    marks = spark.createDataFrame([(d,) for d in dates], "date date")
+    counted = counted.where(_date_filter(dates)).unionByName(marks, allowMissingColumns=True)
     # The store holds each event once, so only visitors need a distinct count.
-    stats = counted.where(_date_filter(dates)).groupBy("customer_binary", "date").agg(
-        F.count(F.lit(1)).alias("n_events"),
+    stats = counted.groupBy("customer_binary", "date").agg(
+        F.count("batch_date").alias("n_events"),
         F.count("url").alias("n_views"),
         F.count_distinct("user_binary").alias("n_users"),
     )
@@ -118,16 +143,10 @@ def merge_daily_customer_stats(
 
 
 def read_daily_customer_stats(spark: SparkSession, store: MergeStore) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("customer_binary", T.StringType()),
-            T.StructField("n_events", T.LongType()),
-            T.StructField("n_views", T.LongType()),
-            T.StructField("n_users", T.LongType()),
-            T.StructField("date", T.DateType()),
-        ]
-    )
-    return spark.read.schema(schema).parquet(store.stats).select(*STATS_COLUMNS)
+    schema = "customer_binary string, n_events bigint, n_views bigint, n_users bigint, date date"
+    if not store.committed(spark):
+        return spark.createDataFrame([], schema).select(*STATS_COLUMNS)
+    return spark.read.schema(schema).parquet(store.stats).where("n_events > 0").select(*STATS_COLUMNS)
 
 
 def _add(a: str, b: str) -> F.Column:
@@ -137,14 +156,17 @@ def _add(a: str, b: str) -> F.Column:
 def merge_journey_state(
     spark: SparkSession, store: MergeStore, flat_batch: DataFrame, batch_date: dt.date
 ) -> None:
-    """Merge one batch's new events into the cumulative per-journey state."""
+    """Merge one batch's new events into the cumulative per-journey state.
+
+    An event that any batch has merged is not new: a state can't give back what a copy added.
+    """
     committed = store.committed(spark)
     if batch_date in [r.merged_in for r in committed]:
         return
-    cols = ["id_binary", "customer_binary", "user_binary", "create_date", "url", "type_value", "date"]
-    known = flat_batch.where(F.col("user_binary").isNotNull()).select(*cols)
-    attempt, _ = _fresh_events(spark, store, known, batch_date)
-    fresh = store.read_events(spark, [attempt], known.schema)
+    cols = ["id_binary", "customer_binary", "user_binary", "create_date", "url", "type_value", "date", "batch_date"]
+    known = flat_batch.where(F.col("user_binary").isNotNull()).select(*cols, "file_name")
+    attempt, _ = _store_events(spark, store, known, batch_date, replace=False)
+    fresh = store.read(spark, store.events, [attempt], known.select(*cols).schema)
     keys = ["customer_binary", "user_binary"]
     delta = fresh.groupBy(*keys).agg(
         F.min("create_date").alias("d_first_seen"),
@@ -183,14 +205,18 @@ def merge_journey_state(
 
 
 def read_journey_state(spark: SparkSession, store: MergeStore) -> DataFrame:
-    state = spark.read.parquet(f"{store.state}/{store.committed(spark)[-1].attempt}")
+    committed = store.committed(spark)
+    if not committed:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    state = spark.read.parquet(f"{store.state}/{committed[-1].attempt}")
     return state.select(
         *STATE_COLUMNS[:7], F.col("first.type_value").alias("first_type"), "last_batch"
     )
 
 
 def merge_batches(spark, store, flat: DataFrame, merge_one, batches=None) -> None:
-    """Merge the batches of ``flat`` one after another in batch-date order."""
+    """Merge the batches of ``flat``, which carries ``file_name``, one after another: ``batches``, or
+    all in order of their dates."""
     if batches is None:
         batches = sorted(r["batch_date"] for r in flat.select("batch_date").distinct().collect())
     for day in batches:

@@ -145,7 +145,9 @@ def _flat_field(pv: Column, name: str, dtype) -> Column:
         # The value's own JSON text, keys in the order the client sent them.
         value = _sub(pv, ("Parameters",))
         text = F.get_json_object(F.col("body"), "$.Parameters")
-        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+        first = F.to_json(F.try_parse_json(text)).eqNullSafe(F.to_json(value))  # of a repeated field, the last counts
+        kind = F.schema_of_variant(value)
+        return F.when(kind != "VOID", F.when((kind == "STRING") | ~first, F.to_json(value)).otherwise(text))
     mapping = {
         "_id_binary": ("_id", "$binary"),
         "_id_type": ("_id", "$type"),

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from clicktrail.schemas import LANDED_EVENT_SCHEMA as RAW_STREAM_SCHEMA
 from clicktrail.sources.tables import table_path
 
+BATCH_BYTES = 64 << 30
 LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -20,11 +21,14 @@ LINES_SCHEMA = T.StructType(
 def file_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a file, a folder or a glob) with a declared schema."""
+    """Stream the Parquet files at ``path`` (a file, a folder or a glob) with a declared schema.
+
+    A micro-batch takes up to ``max_files_per_trigger`` files, or else about ``BATCH_BYTES``.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
 def table_stream(

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import types as T
+
+from clicktrail.operators.quality import dedupe_events
 from clicktrail.plans import incremental
 from clicktrail.schemas import FLAT_SCHEMA
 
@@ -11,13 +14,13 @@ D1, D2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
 
 def _flat(spark, rows):
     full = []
-    for eid, cust, user, day, url, tv, batch in rows:
+    for eid, cust, user, day, url, tv, batch, *file in rows:
         r = {f.name: None for f in FLAT_SCHEMA.fields}
         ts = None if day is None else dt.datetime.combine(day, dt.time(10)) + dt.timedelta(minutes=len(full))
         r.update(id_binary=eid, customer_binary=cust, user_binary=user, date=day, url=url,
                  type_value=tv, create_date=ts, batch_date=batch)
-        full.append(r)
-    return spark.createDataFrame(full, FLAT_SCHEMA)
+        full.append(r | {"file_name": file[0] if file else f"{batch}/1"})
+    return spark.createDataFrame(full, T.StructType([*FLAT_SCHEMA.fields, T.StructField("file_name", T.StringType())]))
 
 
 # Made-up events for the test: (id, customer, visitor, date, url, type, batch).
@@ -57,7 +60,8 @@ def test_remerge_and_interrupted_merge(spark, tmp_path):
 
     incremental.merge_daily_customer_stats(spark, store, batch(B1), B1)
     # An interrupted merge of B2: its events are stored but it never commits.
-    incremental._fresh_events(spark, store, batch(B2).select("id_binary", "customer_binary", "date", "user_binary", "url"), B2)
+    cols = ["id_binary", "customer_binary", "date", "user_binary", "url", "batch_date", "file_name"]
+    incremental._store_events(spark, store, batch(B2).select(*cols), B2)
     incremental.merge_daily_customer_stats(spark, store, batch(B2), B2)
     incremental.merge_daily_customer_stats(spark, store, batch(B2), B2)
     incremental.merge_daily_customer_stats(spark, store, batch(B3), B3)
@@ -95,3 +99,19 @@ def test_stopped_merge_that_another_batch_overtakes(spark, tmp_path, monkeypatch
             results.append(sorted(map(tuple, read(spark, store).collect()), key=str))
         assert results[0] == results[1]
         assert sum(r[2] if merge is incremental.merge_daily_customer_stats else r[4] for r in results[0]) in (5, 4)
+
+
+def test_copies_that_differ_count_by_batch_and_file(spark, tmp_path):
+    """Whatever the order of the batches, the stats are those of the first copy of each event."""
+    rows = [
+        ("a", "C", "u1", D2, "/x", 2, B2), ("a", "D", "u2", D1, None, 2, B1, "b"), ("a", "E", "u3", D1, None, 2, B1, "c"),
+        ("b", "C", "u1", D2, "/x", 2, B3), ("b", "C", "u1", D1, "/x", 2, B2),
+    ]
+    flat = _flat(spark, rows)
+    first = dedupe_events(flat).select("id_binary", "customer_binary", "date", "batch_date").collect()
+    assert sorted(map(tuple, first)) == [("a", "D", D1, B1), ("b", "C", D1, B2)]
+    for name, order in (("rising", [B1, B2, B3]), ("falling", [B3, B2, B1]), ("mixed", [B2, B3, B1])):
+        store = incremental.MergeStore(str(tmp_path / name))
+        incremental.merge_batches(spark, store, flat, incremental.merge_daily_customer_stats, order)
+        got = sorted(map(tuple, incremental.read_daily_customer_stats(spark, store).collect()))
+        assert got == [("C", D1, 1, 1, 1), ("D", D1, 1, 0, 1)]

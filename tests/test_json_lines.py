@@ -75,6 +75,9 @@ EXTRA_LINES = [
     "[",
     '{"_id": {"$binary": "a"}} trailing',
     '{"_id": {"$binary": "a"}',
+    '{"_id": {"$binary": "a", "$binary": "b"}, "Url": "/1", "Url": "/2", "Parameters": {"x": 1, "x": 2}}',
+    '{"_id": null, "_id": {"$binary": "a"}, "Parameters": 1, "Parameters": [2]}',
+    '{"_id": {"$binary": "a"}, "_id": {"$binary": ""}}',
     '{"_id": {"$binary": "caf\\u00e9"}, "Url": "https://x.example/ü"}',
 ]
 

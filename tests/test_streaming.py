@@ -1,5 +1,7 @@
 """Streams end with exactly the batch result, across restarts and new files."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from clicktrail.jobs import streams, transform
@@ -42,9 +44,10 @@ def test_running_counts_match_batch(spark, sf0001, out_dir):
         part.write.parquet(path)
         source = file_stream(spark, f"{out_dir}/landing/*", RAW_STREAM_SCHEMA, 1)
         counts.start_running_counts(
-            source, keys, aggs, f"{out_dir}/updates", f"{out_dir}/checkpoint"
+            source, keys, aggs, f"{out_dir}/counts", f"{out_dir}/checkpoint", whole_every=2
         ).awaitTermination()
-    got = counts.current_counts(spark, f"{out_dir}/updates", keys)
+    assert os.path.exists(f"{out_dir}/counts/whole/{counts.BATCH}=1")
+    got = counts.current_counts(spark, f"{out_dir}/counts", keys)
     want = transform.journey_totals(spark, sf0001)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
