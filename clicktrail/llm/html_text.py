@@ -20,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Markup that is not text, or one tag. What isn't closed reaches to the end of the page.
+#: What follows a tag's name: quotes only count after an equals sign.
+_REST = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
+#: Markup that is not text, or one tag. What isn't closed reaches to the end of the page, and no
+#: part is tried in two ways, so reading takes time in proportion to the page.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(?P<hidden>script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas)\b[^>]*>
-        .*?(?:</(?P=hidden)\s*>|\Z)
-    |<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)
+    |<(?P<hidden>script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas)(?=[\s/>]){_REST}(?:>|\Z)
+        .*?(?:</(?P=hidden)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)
+    |<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*+)(?P<attributes>{_REST})(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.VERBOSE | re.IGNORECASE,
 )
 #: Tags that stand inside a line of text; all others begin and end blocks.
@@ -76,10 +79,46 @@ def described(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
     return (f"in={tag}", *sorted(found)), main
 
 
+@dataclass
+class Element:
+    """An open element: features of it and all around it, whether it is in main text, and the
+    places of the last container and of the last one that isn't a cell."""
+
+    tag: str
+    features: frozenset[str]
+    main: bool
+    container: int
+    table: int
+
+
+class Open:
+    """The open elements at a point of a page."""
+
+    def __init__(self):
+        self.elements = [Element("", frozenset(), False, -1, -1)]
+        self.places: dict[str, list[int]] = {}
+
+    def add(self, tag: str, attributes: str) -> None:
+        names, main = described(tag, attributes)
+        around, place = self.elements[-1], len(self.elements)
+        features = around.features if around.features.issuperset(names) else around.features.union(names)
+        container = place if tag in CONTAINERS else around.container
+        table = around.table if tag in ("td", "th") else max(container if tag in CONTAINERS else -1, around.table)
+        self.elements.append(Element(tag, features, main or around.main, container, table))
+        self.places.setdefault(tag, []).append(place)
+
+    def close(self, tags: Iterable[str], border: int = -1) -> None:
+        """Close the last element of these tags, if it isn't before ``border``, and all in it."""
+        last = max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+        if last >= max(border, 0):
+            while len(self.elements) > last:
+                self.places[self.elements.pop().tag].pop()
+
+
 def blocks(html: str | None) -> list[Block]:
     """Leaf blocks of a page in order, with character references decoded and white space joined."""
     out: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    around = Open()
     text: list[str] = []
     linked = in_link = 0
 
@@ -87,18 +126,10 @@ def blocks(html: str | None) -> list[Block]:
         nonlocal linked
         words = "".join(text).split()
         if words:
-            out.append(_block(words, linked, [described(*e) for e in stack], stack[-1][0] if stack else ""))
+            out.append(_block(words, linked, around.elements[-1]))
         text.clear()
         linked = 0
 
-    def close(kinds: Iterable[str], stop: frozenset[str]) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in kinds:
-                del stack[i:]
-                return
-            if stack[i][0] in stop:
-                return
-
     at, html = 0, html or ""
     for m in MARKUP.finditer(html):
         if m.start() > at:
@@ -116,34 +147,34 @@ def blocks(html: str | None) -> list[Block]:
             end_block()
             in_link = 0
             if m["close"]:
-                close((tag,), frozenset())
+                around.close((tag,))
             else:
                 if tag in NO_PARAGRAPH:
-                    close(("p",), CONTAINERS)
+                    around.close(("p",), around.elements[-1].container)
                 if tag in IMPLIED_END:
-                    close(IMPLIED_END[tag], CONTAINERS - {"td", "th"} if tag in ("td", "th") else CONTAINERS)
+                    inner = around.elements[-1]
+                    around.close(IMPLIED_END[tag], inner.table if tag in ("td", "th") else inner.container)
                 if tag not in EMPTY:
-                    stack.append((tag, m["attributes"]))
+                    around.add(tag, m["attributes"])
     text.append(unescape(html[at:]))
     end_block()
     return out
 
 
-def _block(words: list[str], linked: int, around: list[tuple[tuple[str, ...], bool]], parent: str) -> Block:
+def _block(words: list[str], linked: int, parent: Element) -> Block:
     joined = " ".join(words)
     marks = sum(map(joined.count, ".,;:!?"))
-    features = {f for names, _ in around for f in names}
-    features |= {
+    features = parent.features | {
         "any",
-        f"tag={parent}",
+        f"tag={parent.tag}",
         f"words={min(len(words).bit_length(), 8)}",
         f"links={min(int(4 * linked / len(joined)), 4)}",
         f"marks={min(marks.bit_length(), 5)}",
         f"ends={joined[-1] in '.!?:' + chr(0x201D) + chr(34)}",
     }
     if "\N{COPYRIGHT SIGN}" in joined:
-        features.add("copyright")
-    return Block(joined, sorted(features), any(main for _, main in around))
+        features |= {"copyright"}
+    return Block(joined, sorted(features), parent.main)
 
 
 @dataclass
