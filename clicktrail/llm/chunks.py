@@ -3,8 +3,10 @@
 A gear hash rolls over the bytes of each text and ends a chunk after a word wherever its value
 is low, so chunk borders depend only on the few bytes before them: text inserted further up
 moves no border below it, and two copies of a passage are cut alike. Where white space is far,
-as in Chinese, Japanese or Thai, a chunk may end after any character. Chunks that an earlier
-document has too are known by their digest, and longer runs of them are removed.
+as in Chinese, Japanese or Thai, a chunk may end after any character. From each chunk on, the
+run of chunks that is just long enough for a passage is known by its digest, and runs that an
+earlier document has too are removed. Short phrases that many texts share make no such run,
+however many of them follow each other.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.operators.joins import join_sized_keys
 from clicktrail.session import Scratch
 
 #: Bytes that decide whether a chunk ends; bits of the gear hash.
@@ -67,49 +70,61 @@ def borders(data: bytes, words: int) -> np.ndarray:
     return ends
 
 
-def digests(data: bytes, ends: np.ndarray) -> np.ndarray:
-    """64-bit digest of each chunk."""
-    stops = ends.tolist()
-    found = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip([0, *stops], stops)]
-    return np.array(found, np.uint64).view(np.int64)
-
-
-def chunk_digests(words: int):
+def word_ninths(data: bytes, at: np.ndarray) -> np.ndarray:
+    """Ninths of words before each of the rising places ``at``. Stretches too long for a word count by
+    their bytes."""
+    b = np.frombuffer(data, np.uint8)
+    spaces = np.r_[-1, np.flatnonzero((b == 32) | ((b >= 9) & (b <= 13))), len(b)]
+    begins, sizes = spaces[:-1] + 1, np.diff(spaces) - 1
+    long = sizes > UNSPACED
+    count = WORD * np.searchsorted(begins[(sizes > 0) & ~long], at)
+    if long.any():
+        begins, sizes = begins[long], sizes[long]
+        last = np.searchsorted(begins, at, "right") - 1
+        inside = np.cumsum(np.r_[0, sizes])[last] + np.minimum(at - begins[last], sizes[last])
+        count = count + np.where(last >= 0, inside, 0)
+    return count
+
+
+def runs(data: bytes, words: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and 64-bit digest of the shortest run of at least ``least`` words from each chunk
+    on, and of the shortest one that ends with the text."""
+    stops = np.r_[0, borders(data, words)]
+    before = word_ninths(data, stops)
+    last = np.searchsorted(before, before[:-1] + WORD * least)
+    first = np.flatnonzero(last < len(stops))
+    last = last[first]
+    if len(first) and last[-1] < len(stops) - 1:
+        first, last = np.r_[first, first[-1]], np.r_[last, len(stops) - 1]
+    begins, ends = stops[first], stops[last]
+    found = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
+    return begins, ends, np.array(found, np.uint64).view(np.int64)
+
+
+def run_digests(words: int, least: int):
     @F.arrow_udf("array<bigint>")
     def found(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             data = (text.as_py() or "").encode()
-            out.append(np.unique(digests(data, borders(data, words))) if data else np.zeros(0, np.int64))
+            out.append(np.unique(runs(data, words, least)[2]) if data else np.zeros(0, np.int64))
         ends = np.cumsum([0, *map(len, out)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate(out) if out else np.zeros(0, np.int64))
 
     return found
 
 
-def n_words(passage: bytes) -> int:
-    """White-space separated words; stretches too long for a word count by their length."""
-    return sum(len(w) // WORD if len(w) > UNSPACED else 1 for w in passage.split())
-
-
 def cut(text: str, known: np.ndarray, words: int, least: int) -> tuple[str, int]:
-    """``text`` without runs of at least ``least`` words that consist of chunks in ``known``
-    or found earlier in the text, and how many characters went."""
+    """``text`` without the runs in ``known`` and those it has had before, and how many characters
+    went."""
     data = text.encode()
-    ends = borders(data, words)
-    own = digests(data, ends)
-    first = np.zeros(len(own), bool)
-    first[np.unique(own, return_index=True)[1]] = True
-    gone = ~first | np.isin(own, known)
-    if not gone.any():
-        return text, 0
-    begins = np.r_[0, ends[:-1]]
-    edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
+    begins, ends, own = runs(data, words, least)
+    _, first, same = np.unique(own, return_index=True, return_inverse=True)
+    gone = np.isin(own, known) | (begins >= ends[first[same]])  # a run may overlap its own copy
     kept, at = [], 0
-    for a, b in zip(edges[::2], edges[1::2]):
-        if n_words(data[begins[a] : ends[b - 1]]) >= least:
-            kept.append(data[at : begins[a]])
-            at = ends[b - 1]
+    for a, b in zip(begins[gone].tolist(), ends[gone].tolist()):
+        kept.append(data[at : max(a, at)])
+        at = max(b, at)
     left = b"".join([*kept, data[at:]]).decode()
     return left, len(text) - len(left)
 
@@ -125,14 +140,15 @@ def without_repeats(docs: DataFrame, words: int = 4, least: int = 20) -> DataFra
     as one document when it comes to which copy stays, as do rows without an id, which come
     last. Other columns stay as they are; an ``n_removed`` column is replaced.
     """
+    # Rows without an id are told apart by their text, so that none gathers the runs of all.
     owner = F.coalesce("doc_id", F.lit(NO_ID)).alias("_owner")
-    chunks = docs.select(owner, F.explode(chunk_digests(words)(F.col("text"))).alias("digest"))
-    shared = chunks.groupBy("digest").agg(F.min("_owner").alias("first"), F.max("_owner").alias("last"))
-    shared = shared.where("first < last").select("digest", "first")
+    which = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0).alias("_which")
+    found = docs.select(owner, which, F.explode(run_digests(words, least)(F.col("text"))).alias("digest"))
+    shared = found.groupBy("digest").agg(F.min("_owner").alias("first"), F.max("_owner").alias("last"), F.count("*").alias("n"))
     scratch = Scratch(docs.sparkSession, "chunks")
-    shared = scratch.store(shared, "shared")
-    repeats = chunks.join(shared, "digest").where("_owner > first")
-    known = scratch.store(repeats.groupBy("_owner").agg(F.collect_set("digest").alias("_known")), "known")
+    shared = scratch.store(shared.where("first < last").drop("last"), "shared")
+    repeats = join_sized_keys(found, shared, ["digest"], "n").where("_owner > first")
+    known = scratch.store(repeats.groupBy("_owner", "_which").agg(F.collect_set("digest").alias("_known")), "known")
     scratch.drop("shared")
 
     @F.arrow_udf("struct<text: string, n_removed: bigint>")
@@ -145,8 +161,8 @@ def without_repeats(docs: DataFrame, words: int = 4, least: int = 20) -> DataFra
             rows.append({"text": left, "n_removed": n})
         return pa.array(rows, pa.struct([("text", pa.string()), ("n_removed", pa.int64())]))
 
-    joined = docs.withColumn("_owner", owner).join(known, "_owner", "left")
+    joined = docs.select("*", owner, which).join(known, ["_owner", "_which"], "left")
     left = joined.withColumn("_left", shorten("text", "_known"))
     return left.withColumns({"text": F.col("_left.text"), "n_removed": F.col("_left.n_removed")}).drop(
-        "_owner", "_known", "_left"
+        "_owner", "_which", "_known", "_left"
     )

@@ -48,5 +48,50 @@ def test_passages_without_spaces_stay_once(spark):
         assert len(got[9]) < 80
 
 
+def test_text_made_of_common_phrases_stays_whole(spark):
+    """Every phrase of it is in an earlier document, but no 20 words in a row are."""
+    phrases = [words(i, 14) for i in range(12)]
+    rows = [(i, f"{words(50 + i, 30)} {p} {words(80 + i, 30)}") for i, p in enumerate(phrases)]
+    rows.append((99, " ".join(phrases)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in chunks.without_repeats(docs).collect()} == dict(rows)
+
+
+def test_cuts_against_all_stretches_of_words(spark):
+    """What goes has been seen before in stretches of 20 words, and no long seen stretch is left."""
+    rng = random.Random(8)
+    common = [words(1000 + i, rng.randint(5, 90)) for i in range(25)]
+    rows = [(i, " ".join(rng.choice([*common, words(7 * i + j, 30)]) for j in range(12))) for i in range(60)]
+    got = {r.doc_id: r.text for r in chunks.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen = set()
+    for i, text in rows:
+        own = text.split()
+        stretches = [tuple(own[at : at + 20]) for at in range(len(own) - 19)]
+        before, repeated = set(seen), [False] * len(own)
+        for at, stretch in enumerate(stretches):
+            if stretch in before:
+                repeated[at : at + 20] = [True] * 20
+            if at >= 19:
+                before.add(stretches[at - 19])
+        seen |= set(stretches)
+        left, at = got[i].split(), 0
+        run = 0  # repeated words left in a row
+        for word, again in zip(own, repeated):
+            stays = at < len(left) and left[at] == word
+            assert stays or again
+            at += stays
+            run = run + 1 if stays and again else 0
+            assert run < 60
+        assert at == len(left)
+
+
+def test_long_texts_and_rows_without_id(spark):
+    long = words(3, 200_000)
+    rows = [(1, long), (2, f"new {long}"), (None, words(4, 50)), (None, words(5, 50)), (None, words(4, 50))]
+    got = chunks.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted((r.doc_id or 9, len(r.text)) for r in got)
+    assert texts[0] == (1, len(long)) and texts[1][1] < 300 and [n for _, n in texts[2:]] == sorted(len(t) for _, t in rows[2:])
+
+
 def test_empty_table(spark):
     assert chunks.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
