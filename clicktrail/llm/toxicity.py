@@ -9,7 +9,9 @@ sentences offend.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,48 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.labels import labelled
 
-SENTENCE_END = re.compile(r"[.!?\n]+")
-WORD = re.compile(r"[^\W\d_]+")
-#: The same words in Spark's regular expressions.
-WORD_SQL = r"[\p{L}\p{M}]+"
+SENTENCE_END = re.compile(r"[.!?\n\u0964\u0965\u3002\uff01\uff0e\uff1f\uff61]+")
+#: Scripts written without spaces between words: Thai to Tibetan, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: Letters of the word beginnings that are features besides the words, and of the pieces that
+#: stand for words where no spaces do.
+STEMS, PIECES = range(4, 8), range(2, 7)
+
+
+LETTERS = re.compile(r"[^\W\d_]+")
+
+
+@cache
+def special_letters() -> tuple[re.Pattern, re.Pattern]:
+    """Finds marks and scripts without spaces; and words where there are any: letters with their
+    marks, or a run without spaces."""
+    marks = "".join(chr(c) for c in range(0x300, 0x20000) if unicodedata.category(chr(c))[0] == "M")
+    return re.compile(f"[{UNSPACED}{marks}]"), re.compile(f"[{UNSPACED}]+|(?:[^\\W\\d_{UNSPACED}]+[{marks}]*)+")
+
+
+def word_pattern(text: str) -> re.Pattern:
+    """What finds the words of a text. Most need only the plain pattern, which is much faster."""
+    try:
+        text.encode("latin-1")
+        return LETTERS
+    except UnicodeEncodeError:
+        special, words = special_letters()
+        return words if special.search(text) else LETTERS
+
+
+@cache
+def unspaced() -> re.Pattern:
+    return re.compile(f"[{UNSPACED}]")
 
 
-#: Letters of the word beginnings that are features besides the words.
-STEMS = range(4, 8)
 #: Words whose features a worker remembers.
 REMEMBERED = 500_000
 
 
 def features(word: str) -> list[str]:
-    """A word and its beginnings, which end in ``*``."""
+    """A word and its beginnings, which end in ``*``, or all short pieces of a run without spaces."""
+    if unspaced().match(word):
+        return list({word[i : i + n] for n in PIECES for i in range(len(word) - n + 1)})
     return [word, *(f"{word[:n]}*" for n in STEMS if n <= len(word))]
 
 
@@ -68,8 +98,10 @@ class Model:
     def sentences(self, text: str) -> tuple[int, list[tuple[int, list[int]]]]:
         """How many sentences a text has, and number and known features of those with any."""
         n, found = 0, []
-        for sentence in SENTENCE_END.split(text.lower()):
-            words = WORD.findall(sentence)
+        text = text.lower()
+        pattern = word_pattern(text)
+        for sentence in SENTENCE_END.split(text):
+            words = pattern.findall(sentence)
             if words:
                 known = [f for fs in map(self.known.__getitem__, words) if fs for f in fs]
                 if known:
@@ -98,12 +130,20 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 20_000, words: int = 2_0
     if not total or not toxic or toxic == total:
         return Model([], [], -20.0)
     rate = toxic / total
-    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_SQL), F.lit(0)))
-    by_word = sample.select("label", F.explode(found).alias("word")).groupBy("word")
+
+    @F.arrow_udf("array<string>")
+    def words_of(texts: pa.Array) -> pa.Array:
+        lower = [t.as_py().lower() for t in texts]
+        return pa.array([sorted(set(word_pattern(t).findall(t))) for t in lower], pa.list_(pa.string()))
+
+    @F.arrow_udf("array<string>")
+    def names_of(words: pa.Array) -> pa.Array:
+        return pa.array([features(w.as_py()) for w in words], pa.list_(pa.string()))
+
+    by_word = sample.select("label", F.explode(words_of("text")).alias("word")).groupBy("word")
     by_word = by_word.agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-    stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
-    names = F.explode(F.array_compact(F.array("word", *stems))).alias("name")
-    counts = by_word.select("n", "toxic", names).groupBy("name").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    counts = by_word.select("n", "toxic", F.explode(names_of("word")).alias("name")).groupBy("name")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     surprise = (F.col("toxic") - rate * F.col("n")) / F.sqrt(rate * F.col("n") + 1)
     top = counts.where("toxic >= 2").select("name", surprise.alias("z")).where("z > 1")
     vocabulary = sorted(r.name for r in top.orderBy(F.desc("z"), "name").limit(words).collect())
@@ -164,7 +204,7 @@ def train(
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``score``, the probability of being toxic, and ``offending``, the numbers
     (from 0) of the sentences that make it so. Null and empty texts score 0. Columns of these
-    names are replaced; nothing but ``text`` is read."""
+    names are replaced; nothing but ``text`` is read. Rows that repeat score alike."""
     weights = docs.sparkSession.sparkContext.broadcast(model)  # at most the model's words
 
     @F.arrow_udf("struct<score: double, offending: array<int>>")
