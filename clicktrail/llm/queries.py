@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class, its chance of being sampled, and whether it is."""
-    docs = mixing.mixed(table(spark, sf_dir, "documents"))
+    docs = mixing.mixed(table(spark, sf_dir, "documents"), byte_bpe(spark))
     return docs.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm import eigen
+from clicktrail.llm.sums import added
 
 #: Steps in one unit of an entry, and the most steps that an entry may have.
 STEPS, MOST = 64, 2.0**31
@@ -67,33 +68,8 @@ def _steps(vectors: pa.Array) -> np.ndarray:
     return np.floor(STEPS * flat).astype(np.int64).reshape(len(vectors), -1)
 
 
-def _added(vectors: DataFrame, length: int, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all rows of ``measure``, a matrix for a block of vectors.
-
-    Each partition sends one matrix, row by row; a task adds up the rows of one number.
-    """
-
-    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                own = measure(_steps(batch.column("embedding")))
-                total = own if total is None else total + own
-        if total is not None:
-            yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array(total.tolist())], ["row", "parts"])
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {}
-        for batch in batches:
-            for row, parts in zip(batch.column("row").to_pylist(), batch.column("parts")):
-                own = parts.values.to_numpy()
-                total[row] = total[row] + own if row in total else own
-        if total:
-            yield pa.record_batch([pa.array(total, pa.int32()), pa.array([v.tolist() for v in total.values()])], ["row", "parts"])
-
-    schema = f"row int, parts array<{kind}>"
-    rows = vectors.select("embedding").mapInArrow(part, schema).repartition("row").mapInArrow(whole, schema).collect()
-    return np.array([r.parts for r in sorted(rows, key=lambda r: r.row)]).reshape(length, -1)
+def _added(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+    return added(vectors.select("embedding"), lambda batch: measure(_steps(batch.column("embedding"))), kind)
 
 
 def fit(rows: DataFrame, components: int = 32) -> tuple[DataFrame, Whitening]:
@@ -109,13 +85,13 @@ def fit(rows: DataFrame, components: int = 32) -> tuple[DataFrame, Whitening]:
     vectors = rows.where(_finite() & (F.size("embedding") == length))
     model = Whitening(n, np.zeros(length, np.int64), np.zeros(0), np.zeros((0, length)), np.zeros(0))
     if n:
-        model.sums = _added(vectors, length, lambda x: x.sum(0)[:, None], "bigint")[:, 0]
+        model.sums = _added(vectors, lambda x: x.sum(0)[:, None], "bigint")[:, 0]
 
         def products(steps: np.ndarray) -> np.ndarray:
             x = model.centred(steps)
             return x.T @ x
 
-        covariance = _added(vectors, length, products, "double") / n
+        covariance = _added(vectors, products) / n
         values, found = eigen.leading(covariance, components)
         real = values > NOTHING * np.trace(covariance)
         model.values, model.components = values[real], found[real]
@@ -126,7 +102,7 @@ def fit(rows: DataFrame, components: int = 32) -> tuple[DataFrame, Whitening]:
             x = model.whiten(steps)
             return x.T @ x
 
-        spread = _added(vectors, len(model.values), whitened_products, "double") / n
+        spread = _added(vectors, whitened_products) / n
         model.identity_error = float(np.abs(spread - np.eye(len(spread))).max())
     return vectors, model
 
