@@ -6,6 +6,8 @@ result is stored, and the next stage reads it from there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,26 +16,37 @@ from clicktrail.llm.queries import THRESHOLD, byte_bpe
 from clicktrail.session import Scratch
 
 
+def apart(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``step`` makes of ``docs``, with their own columns. Those that no step reads are renamed
+    for it, so that none of them is taken for a result of the step."""
+    names = {c: c if c in ("doc_id", "text", "source", "lang") else f"own_{i}" for i, c in enumerate(docs.columns)}
+    done = step(docs.withColumnsRenamed(names))
+    return done.select(*[F.col(own).alias(c) for c, own in names.items()])
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are probably toxic."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where(F.col("score") < THRESHOLD).select(docs.columns)
+    return apart(docs, lambda d: toxicity.score(d, model).where(F.col("score") < THRESHOLD))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return simhash.without_near_duplicates(docs, words=3, radius=2)
+    return apart(docs, lambda d: simhash.without_near_duplicates(d, words=3, radius=2))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; ``n_chars`` follows the text."""
-    left = chunks.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    """Cut passages that an earlier document has, and drop documents that had nothing else; a
+    column ``n_chars`` follows the text."""
+    left = apart(docs, lambda d: chunks.without_repeats(d).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that small sources, languages and topics count for more."""
-    return mixing.mixed(docs).where("kept").select(docs.columns)
+    return apart(docs, lambda d: mixing.mixed(d, byte_bpe(spark)).where("kept"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
