@@ -159,28 +159,27 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 20_000, words: int = 2_0
         kinds = [("n", pa.int32()), ("sentence", pa.list_(pa.int32())), ("feature", pa.list_(pa.int32()))]
         return pa.array(rows, pa.struct(kinds))
 
-    rows = sample.select("label", hits("text").alias("f")).collect()
-    weights, base = train(
-        np.array([r.label for r in rows], float),
-        np.array([r.f.n for r in rows]),
-        [(d, s, w) for d, r in enumerate(rows) for s, w in zip(r.f.sentence, r.f.feature)],
-        len(vocabulary),
-    )
+    # Arrow's columns take a few bytes for each hit, rows of Python objects a hundred.
+    rows = sample.select("label", hits("text").alias("f")).select("label", "f.*").toArrow().combine_chunks()
+    label, n, sentence, feature = (rows[c].combine_chunks() for c in ("label", "n", "sentence", "feature"))
+    doc = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(sentence.offsets.to_numpy()))
+    found = np.array([doc, sentence.flatten().to_numpy(), feature.flatten().to_numpy()])
+    weights, base = train(label.to_numpy().astype(float), n.to_numpy(), found, len(vocabulary))
     used = [(name, float(x)) for name, x in zip(vocabulary, weights) if abs(x) > 0.02]
     return Model([name for name, _ in used], [x for _, x in used], base)
 
 
 def train(
-    labels: np.ndarray, sentences: np.ndarray, hits: list[tuple[int, int, int]], words: int,
+    labels: np.ndarray, sentences: np.ndarray, hits: np.ndarray, words: int,
     steps: int = 400, rate: float = 0.1, penalty: float = 0.2,
 ) -> tuple[np.ndarray, float]:
     """Weights and base of the noisy-or model: gradient ascent (Adam) on the log-likelihood.
 
-    ``hits`` lists document, sentence and feature; ``sentences`` counts each document's. The
+    ``hits`` has rows of documents, their sentences and features; ``sentences`` counts each document's. The
     penalty keeps features that occur a few times from being believed.
     """
-    doc, sentence, word = np.array(hits, np.int64).reshape(-1, 3).T
-    keys, at = np.unique(doc * (sentences.max(initial=0) + 1) + sentence, return_inverse=True)
+    doc, sentence, word = hits
+    keys, at = np.unique(doc * (np.int64(sentences.max(initial=0)) + 1) + sentence, return_inverse=True)
     owner = keys // (sentences.max(initial=0) + 1)
     rest = sentences - np.bincount(owner, minlength=len(labels))
     x = np.r_[np.zeros(words), -6.0]
