@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.llm.bpe import blocks
 from clicktrail.llm.labels import labelled
 
 SENTENCE_END = re.compile(r"[.!?\n\u0964\u0965\u3002\uff01\uff0e\uff1f\uff61]+")
@@ -133,8 +134,12 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 20_000, words: int = 2_0
 
     @F.arrow_udf("array<string>")
     def words_of(texts: pa.Array) -> pa.Array:
-        lower = [t.as_py().lower() for t in texts]
-        return pa.array([sorted(set(word_pattern(t).findall(t))) for t in lower], pa.list_(pa.string()))
+        def words(text: str) -> set[str]:
+            return set(word_pattern(text).findall(text))
+
+        kind = pa.list_(pa.string())
+        found = [pa.array([list(words(t.lower())) for t in block.to_pylist()], kind) for block in blocks(texts)]
+        return pa.concat_arrays(found) if found else pa.array([], kind)
 
     @F.arrow_udf("array<string>")
     def names_of(words: pa.Array) -> pa.Array:
@@ -151,13 +156,14 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 20_000, words: int = 2_0
 
     @F.arrow_udf("struct<n: int, sentence: array<int>, feature: array<int>>")
     def hits(texts: pa.Array) -> pa.Array:
-        rows = []
+        numbers, found = pa.list_(pa.int32()), [[], [], []]
         for text in texts:
             n, known = reader.sentences(text.as_py())
-            pairs = [(at, f) for at, fs in known for f in fs]
-            rows.append({"n": n, "sentence": [at for at, _ in pairs], "feature": [f for _, f in pairs]})
-        kinds = [("n", pa.int32()), ("sentence", pa.list_(pa.int32())), ("feature", pa.list_(pa.int32()))]
-        return pa.array(rows, pa.struct(kinds))
+            sentence = np.repeat(np.array([at for at, _ in known], np.int32), [len(fs) for _, fs in known])
+            feature = np.array([f for _, fs in known for f in fs], np.int32)
+            for column, own in zip(found, (n, sentence, feature)):
+                column.append(own)
+        return pa.StructArray.from_arrays([pa.array(found[0], pa.int32()), *(pa.array(f, numbers) for f in found[1:])], ["n", "sentence", "feature"])
 
     # Arrow's columns take a few bytes for each hit, rows of Python objects a hundred.
     rows = sample.select("label", hits("text").alias("f")).select("label", "f.*").toArrow().combine_chunks()
