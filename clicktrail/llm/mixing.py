@@ -62,7 +62,11 @@ def unit(x: np.ndarray) -> np.ndarray:
 
 
 def matrix(profiles: pa.Array) -> np.ndarray:
-    return unit(np.array([np.frombuffer(p.as_buffer(), np.uint8) for p in profiles], float).reshape(-1, PROFILE))
+    """Profiles as unit vectors, read from the column's buffer, where they follow one another."""
+    if not len(profiles):
+        return np.zeros((0, PROFILE))
+    first = int(np.frombuffer(profiles.buffers()[1], "<i4")[profiles.offset])
+    return unit(np.frombuffer(profiles.buffers()[2], np.uint8)[first : first + PROFILE * len(profiles)].reshape(-1, PROFILE).astype(np.float32))
 
 
 @dataclass
