@@ -1,8 +1,8 @@
-"""Scalar column expressions: event times, calendar fields, URL hosts and labels."""
+"""Scalar column expressions: event times, calendar fields, URLs and labels."""
 
 from clicktrail.functions.labels import fill_label, label_columns
 from clicktrail.functions.times import calendar_fields, local_time, parse_event_time
-from clicktrail.functions.urls import url_host
+from clicktrail.functions.urls import search_term, url_host
 
 __all__ = [
     "calendar_fields",
@@ -10,5 +10,6 @@ __all__ = [
     "label_columns",
     "local_time",
     "parse_event_time",
+    "search_term",
     "url_host",
 ]

@@ -140,6 +140,31 @@ def backfill_range(
     return daily.backfill(spark, raw, daily.Layout(_out(spark, out, "backfill")), first, last, tz=tz)
 
 
+def backfill_interrupted(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A drill for restarts: stop a backfill partway, start it again, and count what its files hold.
+
+    The first half of the dates finish. The next one gets its flat events and features, but only the
+    morning's rows are exported; then the backfill starts anew. ``finished_in`` is the run (1 or 2)
+    that finished a date.
+    """
+    raw, layout = read_raw_events(spark, root), daily.Layout(_out(spark, out, "backfill"))
+    days = daily.batch_dates(raw)
+    half = len(days) // 2
+    if half:
+        daily.backfill(spark, raw, layout, last=days[half - 1])
+    first_run = daily.finished_dates(spark, layout)
+    for day in days[half : half + 1]:
+        daily.extract_stage(raw, layout, [day])
+        daily.transform_stage(spark, layout, [day])
+        morning = daily.read_features(spark, layout).where((F.col("batch_date") == F.lit(day)) & (F.col("hour") < 12))
+        daily.export_days(layout, morning, export.number_customers(morning, ["batch_date"]), [day])
+    customers = daily.backfill(spark, raw, layout).drop("n_rows")
+    exported = daily.read_exports(spark, layout, days).groupBy("batch_date", "customer_no").agg(F.count("*").alias("n_rows"))
+    finished_in = F.when(F.col("batch_date").isin([F.lit(d) for d in first_run]), 1).otherwise(2)
+    rows = exported.join(customers, ["batch_date", "customer_no"], "left").withColumn("finished_in", finished_in)
+    return rows.select("batch_date", "customer_no", "customer_binary", "n_rows", "finished_in")
+
+
 def erase_visitors(
     spark: SparkSession, root: str, visitors: DataFrame | None = None, out: str | None = None
 ) -> DataFrame:
@@ -207,6 +232,11 @@ DAILY_RUN_SQL = export.batch_manifest_sql(
     "batch_date = (SELECT max(CAST(batch_date AS DATE)) FROM raw_events)",
 )
 BACKFILL_RANGE_SQL = export.batch_manifest_sql(features.BATCH_JOURNEY_FEATURES_SQL)
+BACKFILL_INTERRUPTED_SQL = (
+    "SELECT *, CAST(CASE WHEN batch_date IN (SELECT d FROM (SELECT d, row_number() OVER (ORDER BY d) AS r, count(*) OVER () AS n FROM "
+    "(SELECT DISTINCT CAST(batch_date AS DATE) AS d FROM raw_events)) WHERE r <= n // 2) THEN 1 ELSE 2 END AS INT) AS finished_in "
+    f"FROM ({BACKFILL_RANGE_SQL})"
+)
 
 # Reference SQL (DuckDB): features of every ingested batch in Berlin time, numbered by customer.
 _BERLIN_EVENTS_SQL = (

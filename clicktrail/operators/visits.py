@@ -21,11 +21,12 @@ from clicktrail.schemas import DEFAULT_FUNNEL
 CART, PURCHASE = DEFAULT_FUNNEL["cart"], DEFAULT_FUNNEL["purchase"]
 
 
-def _known(events: DataFrame) -> DataFrame:
+def known_visitors(events: DataFrame) -> DataFrame:
+    """Events that have a visitor and a time."""
     return events.where(F.col("user_binary").isNotNull() & F.col("create_date").isNotNull())
 
 
-def _slot(minutes: int) -> Column:
+def time_slot(minutes: int) -> Column:
     """Microsecond at which the ``minutes`` long slot of ``create_date`` starts."""
     at = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), F.col("create_date"))
     return at - F.pmod(at, F.lit(minutes * 60_000_000))
@@ -37,6 +38,17 @@ def _earliest(value: Column, when: Column | None = None) -> Column:
     return F.min(event if when is None else F.when(when, event))
 
 
+def number_visits(slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add ``session_no``, the visit that each of a visitor's slots belongs to, from 1 by time.
+
+    Slots are ``gap_minutes`` long and have the times of their first and last event.
+    """
+    by_time = Window.partitionBy(*JOURNEY_KEYS).orderBy("slot")
+    gap = F.col("started_at") - F.lag("ended_at").over(by_time) > F.make_dt_interval(mins=F.lit(gap_minutes))
+    slots = slots.withColumn("opens", F.coalesce(gap, F.lit(True)).cast("bigint"))
+    return slots.withColumn("session_no", F.sum("opens").over(by_time)).drop("opens")
+
+
 def visit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each visitor to each customer, numbered from 1 by time.
 
@@ -45,7 +57,7 @@ def visit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     view = F.col("url").isNotNull()
     views = {"page": view} | {step: view & (F.col("type_value") == code) for step, code in DEFAULT_FUNNEL.items()}
-    slots = _known(events).groupBy(*JOURNEY_KEYS, _slot(gap_minutes).alias("slot")).agg(
+    slots = known_visitors(events).groupBy(*JOURNEY_KEYS, time_slot(gap_minutes).alias("slot")).agg(
         F.min("create_date").alias("started_at"),
         F.max("create_date").alias("ended_at"),
         F.count("*").alias("n_events"),
@@ -53,10 +65,7 @@ def visit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         _earliest(F.col("url"), view).alias("entry"),
         _earliest(F.col("referrer")).alias("first"),
     )
-    by_time = Window.partitionBy(*JOURNEY_KEYS).orderBy("slot")
-    gap = F.col("started_at") - F.lag("ended_at").over(by_time) > F.make_dt_interval(mins=F.lit(gap_minutes))
-    slots = slots.withColumn("opens", F.coalesce(gap, F.lit(True)).cast("bigint"))
-    slots = slots.withColumn("session_no", F.sum("opens").over(by_time))
+    slots = number_visits(slots, gap_minutes)
     visits = slots.groupBy(*JOURNEY_KEYS, "session_no").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
@@ -76,7 +85,7 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
 
     A purchase clears the whole cart.
     """
-    events = _known(events)
+    events = known_visitors(events)
     bought = events.where(F.col("type_value") == PURCHASE).groupBy(*JOURNEY_KEYS)
     carts = events.where(F.col("type_value") == CART).select(*JOURNEY_KEYS, "item_binary", "create_date")
     carts = join_hot_keys(carts, bought.agg(F.max("create_date").alias("bought_at")), JOURNEY_KEYS, "left")
@@ -95,8 +104,8 @@ def purchase_attribution(events: DataFrame, slot_minutes: int = 60) -> DataFrame
     host = url_host(F.col("referrer"))
     outside = host.isNotNull() & ~host.eqNullSafe(url_host(F.col("url")))
     touch = F.when(outside, F.struct("create_date", "id_binary", host.alias("host")))
-    events = _known(events).select(
-        "id_binary", *JOURNEY_KEYS, "create_date", "type_value", _slot(slot_minutes).alias("slot"), touch.alias("touch")
+    events = known_visitors(events).select(
+        "id_binary", *JOURNEY_KEYS, "create_date", "type_value", time_slot(slot_minutes).alias("slot"), touch.alias("touch")
     )
     events = events.where(F.col("touch").isNotNull() | (F.col("type_value") == PURCHASE))
     keys = [*JOURNEY_KEYS, "slot"]
@@ -134,11 +143,12 @@ _EVENTS = f"{DEDUPE_ALL_SQL}, known AS (SELECT * FROM deduped WHERE user_binary
 _BY_VISITOR = "PARTITION BY customer_binary, user_binary ORDER BY create_date, id_binary"
 
 # Reference SQL (DuckDB): visits from the gaps between single events.
-VISIT_SESSIONS_SQL = f"""{_EVENTS}, gaps AS (
+VISITS_SQL = f"""{_EVENTS}, gaps AS (
     SELECT *, create_date - lag(create_date) OVER ({_BY_VISITOR}) > INTERVAL 30 MINUTE AS opens FROM known
 ), visits AS (
     SELECT *, 1 + coalesce(sum(opens::INT) OVER ({_BY_VISITOR}), 0) AS session_no FROM gaps
-)
+)"""
+VISIT_SESSIONS_SQL = f"""{VISITS_SQL}
 SELECT customer_binary, user_binary, session_no::BIGINT AS session_no, min(create_date) AS started_at,
     max(create_date) AS ended_at, count(*) AS n_events, count(url) AS page_views,
     count(url) FILTER (type_value = 2) AS product_views, count(url) FILTER (type_value = 4) AS cart_views,

@@ -278,6 +278,16 @@ def daily_run(spark: SparkSession, raw: DataFrame, layout: Layout, day, tz: str
     return read_manifest(spark, layout, [day])
 
 
+def batch_dates(raw: DataFrame, first=None, last=None) -> list[dt.date]:
+    """The batch dates with data in ``[first, last]``, in ascending order."""
+    present = raw.select(F.col("batch_date").cast("date").alias("batch_date")).distinct()
+    if first is not None:
+        present = present.where(F.col("batch_date") >= F.lit(_dates([first])[0]))
+    if last is not None:
+        present = present.where(F.col("batch_date") <= F.lit(_dates([last])[0]))
+    return sorted(r["batch_date"] for r in present.collect())
+
+
 def backfill(
     spark: SparkSession,
     raw: DataFrame,
@@ -293,12 +303,7 @@ def backfill(
     finished per group, so a stop loses at most the group in flight, which is redone whole.
     Returns the union of the per-date manifests.
     """
-    present = raw.select(F.col("batch_date").cast("date").alias("batch_date")).distinct()
-    if first is not None:
-        present = present.where(F.col("batch_date") >= F.lit(_dates([first])[0]))
-    if last is not None:
-        present = present.where(F.col("batch_date") <= F.lit(_dates([last])[0]))
-    days = sorted(r["batch_date"] for r in present.collect())
+    days = batch_dates(raw, first, last)
     done = finished_dates(spark, layout)
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), days_per_run):

@@ -67,6 +67,7 @@ CASES = [
     (load.customer_slice, load.CUSTOMER_SLICE_SQL),
     (load.batch_journey_features, load.BATCH_JOURNEY_FEATURES_SQL),
     (load.daily_run, load.DAILY_RUN_SQL),
+    (load.backfill_interrupted, load.BACKFILL_INTERRUPTED_SQL),
     (load.full_run_local_time, load.FULL_RUN_LOCAL_TIME_SQL),
     (streams.stream_extract_events, streams.STREAM_EXTRACT_EVENTS_SQL),
 ]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.functions import calendar_fields, parse_event_time, url_host
+from clicktrail.functions import calendar_fields, parse_event_time, search_term, url_host
 
 # Made-up referrer URLs for the test; the credentials in them are invented.
 HOST_CASES = [
@@ -140,3 +140,24 @@ def test_event_times_without_digit_limits(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: r.p for r in rows.select("t", parse_event_time("t").cast("string").alias("p")).collect()}
     assert got == texts
+
+
+def test_search_terms_of_urls(spark):
+    """Made-up URLs with several parameters, odd escapes and none at all."""
+    cases = {
+        "http://s/search?q=Red+Shoes": "red shoes",
+        "http://s/search?x=1&q=%C3%89t%C3%A9%20%09+2#q=no": "\u00e9t\u00e9 2",
+        "http://s/?q=a&q=b": "a",
+        "http://s/?qq=a&Q=b": None,
+        "http://s/?q=100%": "100%",
+        "http://s/?q=%zz1": "%zz1",
+        "http://s/?q=%FF": None,
+        "http://s/?q=%C3x%A9": None,
+        "http://s/?q=%EF%BF%BD": "\ufffd",
+        "http://s/?q=++": None,
+        "http://s/#?q=a": "a",
+        "http://s/q=a": None,
+        None: None,
+    }
+    rows = spark.createDataFrame([(u,) for u in cases], "url string").select("url", search_term("url").alias("term")).collect()
+    assert {r.url: r.term for r in rows} == cases
