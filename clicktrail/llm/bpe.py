@@ -277,6 +277,7 @@ class Transducer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text."""
         found = [encode_texts(block, self.pieces, self.added, self.memory) for block in blocks(texts)]
+        pa.default_memory_pool().release_unused()  # workers live on, also those that wait
         return pa.concat_arrays(found) if found else lists(np.zeros(1), [])
 
     def decode(self, ids: np.ndarray) -> str:
@@ -329,7 +330,9 @@ def decode(ids: Column, spark: SparkSession, vocabulary: str) -> Column:
         decoder = transducer(shared.value)
         values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
         rows = zip(ends, ends[1:], rows.is_null().to_pylist())
-        return pa.array([None if empty else decoder.decode(values[a:b]) for a, b, empty in rows], pa.string())
+        found = pa.array([None if empty else decoder.decode(values[a:b]) for a, b, empty in rows], pa.string())
+        pa.default_memory_pool().release_unused()
+        return found
 
     return texts(ids)
 
