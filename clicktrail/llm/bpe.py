@@ -33,7 +33,7 @@ WORD = regex.compile(
 #: Pieces between spaces whose words depend on the space before or after them.
 AT_WHITE_SPACE = r"^$|^[\x09-\x0d\x1c-\x20\x{85}\p{Z}]|[\x09-\x0d\x1c-\x20\x{85}\p{Z}]$"
 #: Bytes of a word read between two emissions, characters of text and ids handled at once.
-BLOCK_BYTES, BLOCK_CHARS, BLOCK_IDS = 4096, 8_000_000, 65_536
+BLOCK_BYTES, BLOCK_CHARS, BLOCK_IDS = 4096, 4_000_000, 65_536
 #: Pieces of text whose ids a worker keeps.
 REMEMBERED = 600_000
 NEVER = np.iinfo(np.int64).max
