@@ -24,8 +24,11 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
-    """Replace the CSV folder at ``path`` with ``df``; every file carries a header row."""
+def write_csv(df: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
+    """Replace the CSV folder at ``path`` with ``df``; every file carries a header row.
+
+    Values may span lines, so a file can't be split and one task reads all of it: files are small.
+    """
     (
         df.write.mode("overwrite")
         .options(**CSV_OPTIONS)

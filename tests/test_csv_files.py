@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from clicktrail.schemas import FEATURE_SCHEMA, FLAT_SCHEMA
 from clicktrail.sources.csv_files import read_csv, write_csv
 from tests.golden import golden_flat
@@ -40,3 +42,11 @@ def test_features_survive_and_overwrite(spark, out_dir):
     write_csv(feats, out_dir)
     back = read_csv(spark, out_dir, FEATURE_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, feats.collect()), key=str)
+
+
+def test_a_large_table_gets_several_files(spark, out_dir):
+    rows = spark.range(250_000).coalesce(1)
+    write_csv(rows, out_dir)
+    files = spark.read.text(out_dir).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and max(n for _, n in files) <= 100_001
+    assert read_csv(spark, out_dir, rows.schema).distinct().count() == 250_000
