@@ -14,7 +14,7 @@ from clicktrail.jobs.ingest import INGEST_EVENT_JSON_SQL
 from clicktrail.operators.extract import EXTRACT_EVENTS_SQL
 from clicktrail.plans.daily import read_flat
 from clicktrail.schemas import INGEST_SCHEMA
-from clicktrail.session import scratch_path
+from clicktrail.session import scratch_path, shuffle_partitions
 from clicktrail.sources.tables import read_table
 from clicktrail.streaming import counts
 from clicktrail.streaming.extract import start_extract
@@ -79,12 +79,18 @@ def stream_ingest_event_json(
 
 
 def stream_hourly_windows(
-    spark: SparkSession, landing: str, out: str | None = None, lateness: str = "6 hours"
+    spark: SparkSession, landing: str, out: str | None = None, lateness: str = "6 hours", max_files: int = 1
 ) -> DataFrame:
     """Closed one-hour view windows per customer over records landing under ``landing``,
-    one landed file per micro-batch in arrival order."""
+    ``max_files`` landed files per micro-batch in arrival order.
+
+    Only counts of open windows are kept between micro-batches. They are few, so a partition of them
+    for each core will do; every further one would only add files to each micro-batch.
+    """
     out = out or scratch_path(spark, "stream-windows")
-    records = file_stream(spark, landing, RAW_STREAM_SCHEMA, max_files_per_trigger=1)
+    session = spark.newSession()  # the number of partitions is a setting of the session
+    session.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    records = file_stream(session, landing, RAW_STREAM_SCHEMA, max_files_per_trigger=max_files)
     start_windowed_views(records, f"{out}/windows", f"{out}/checkpoint", lateness).awaitTermination()
     return spark.read.schema(windowed_views(records, lateness).schema).parquet(f"{out}/windows")
 
