@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.functions import calendar_fields, parse_event_time, search_term, url_host
+from clicktrail.operators.extract import extract_events
+from clicktrail.schemas import LANDED_EVENT_SCHEMA
 
 # Made-up referrer URLs for the test; the credentials in them are invented.
 HOST_CASES = [
@@ -161,3 +163,18 @@ def test_search_terms_of_urls(spark):
     }
     rows = spark.createDataFrame([(u,) for u in cases], "url string").select("url", search_term("url").alias("term")).collect()
     assert {r.url: r.term for r in rows} == cases
+
+
+def test_fractions_and_offsets_are_read_by_their_place(spark):
+    cases = [("2019-03-14T23:30:00.1234567+05:30", dt.datetime(2019, 3, 14, 18, 0, 0, 123456)),
+             ("2019-03-14T23:30:00.12345678Z", dt.datetime(2019, 3, 14, 23, 30, 0, 123456)),
+             ("2019-03-14T23:30:00-00:30", dt.datetime(2019, 3, 15)), ("2019-03-14T23:30:00+24:00", None)]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string").coalesce(1)
+    assert [r[0] for r in df.select(parse_event_time("t")).collect()] == [e for _, e in cases]
+
+
+def test_extraction_runs_in_methods_that_the_jvm_compiles(spark):
+    raw = spark.createDataFrame([], LANDED_EVENT_SCHEMA)
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    extract_events(raw)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
