@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.schemas import RAW_EVENT_SCHEMA
+from clicktrail.session import split_large_methods
 
 _ID = {"$binary": "string", "$type": "string"}
 _DATE = {"$date": "date"}
@@ -110,6 +111,7 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     setting of the session, which this turns on.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    split_large_methods(lines.sparkSession)
     text = F.col(body)
     # One value and nothing after it: a closing bracket in the text would end one of the two
     # wrappings early.
