@@ -49,30 +49,39 @@ def customer_slice(features: DataFrame, customer: str | None) -> DataFrame:
 
 
 def write_customer_export(
-    features: DataFrame, numbers: DataFrame, path: str, max_records_per_file: int = 1_000_000
+    features: DataFrame,
+    numbers: DataFrame,
+    path: str,
+    max_records_per_file: int = 1_000_000,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``path/customer_no=<n>/part-*.csv`` with a header, replacing ``path`` as a whole.
 
+    With ``group_cols`` (for example ``batch_date``) every group has its own customer numbers and
+    its own folder above those of its customers. Only folders that get rows are then replaced.
+
     ``features`` must be a stored table: a row's place in it tells equal rows apart, which may be
     many and are spread over several tasks. A task that runs again finds every row in its place.
     Returns the manifest: customer_no, customer_binary and the rows written for it.
     """
-    placed = features.select(*EXPORT_COLUMNS, F.monotonically_increasing_id().alias("_place"))
-    numbered = join_on_keys(placed, numbers, ["customer_binary"])
-    keys = [F.col("customer_no"), *export_sort_keys()]
+    placed = features.select(*group_cols, *EXPORT_COLUMNS, F.monotonically_increasing_id().alias("_place"))
+    numbered = join_on_keys(placed, numbers, ["customer_binary", *group_cols])
+    folders = [*group_cols, "customer_no"]
+    keys = [*[F.col(c) for c in folders], *export_sort_keys()]
     ordered = numbered.repartitionByRange(*keys, "_place")
     ordered = ordered.sortWithinPartitions(*keys)
     (
-        ordered.select("customer_no", *EXPORT_COLUMNS)
+        ordered.select(*folders, *EXPORT_COLUMNS)
         .write.mode("overwrite")
-        .partitionBy("customer_no")
+        .option("partitionOverwriteMode", "dynamic" if group_cols else "static")
+        .partitionBy(*folders)
         .options(**CSV_OPTIONS)
         .option("maxRecordsPerFile", max_records_per_file)
         .csv(path)
     )
-    counts = features.groupBy("customer_binary").agg(F.count(F.lit(1)).alias("n_rows"))
-    manifest = join_on_keys(numbers, counts, ["customer_binary"])
-    return manifest.select(*MANIFEST_COLUMNS)
+    counts = features.groupBy("customer_binary", *group_cols).agg(F.count(F.lit(1)).alias("n_rows"))
+    manifest = join_on_keys(numbers, counts, ["customer_binary", *group_cols])
+    return manifest.select(*group_cols, *MANIFEST_COLUMNS)
 
 
 def read_customer_export(spark, path: str) -> DataFrame:

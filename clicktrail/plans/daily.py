@@ -13,8 +13,7 @@ Every stage stores its output by ``batch_date`` under one output root:
   redoing finished dates and redoes an unfinished one completely.
 
 Batches never share vocabularies, journeys or customer numbers: ``batch_date`` is part of
-every grouping key. Several dates are therefore computed in one Spark job; only the export,
-whose folders are replaced per day, writes once per date.
+every grouping key. Several dates are therefore computed and written in one Spark job.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 import secrets
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -176,38 +174,27 @@ def transform_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date]
     write_by_day(result.features, layout.features)
 
 
-def load_stage(
-    spark: SparkSession, layout: Layout, days: Sequence[dt.date], parallel_days: int = 4
-) -> None:
-    """Number each day's customers, export them per customer and store the manifest.
-
-    Each day's export folder is replaced by its own write; up to ``parallel_days`` of those
-    writes run at once, sharing the cluster.
-    """
+def load_stage(spark: SparkSession, layout: Layout, days: Sequence[dt.date]) -> None:
+    """Number each day's customers, export them per customer and store the manifest."""
     features = read_features(spark, layout).where(_in(days))
-    export_days(layout, features, number_customers(features, ["batch_date"]), days, parallel_days)
+    export_days(layout, features, number_customers(features, ["batch_date"]), days)
 
 
-def export_days(
-    layout: Layout, features: DataFrame, numbers: DataFrame, days: Sequence[dt.date], parallel_days: int = 4
-) -> None:
+def export_days(layout: Layout, features: DataFrame, numbers: DataFrame, days: Sequence[dt.date]) -> None:
     """Replace the exports of ``days`` and their manifest. ``numbers`` has the customer numbers of
-    each date."""
-
-    def export_day(day: dt.date) -> DataFrame:
-        one_day = features.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
-        day_numbers = numbers.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
-        manifest = write_customer_export(one_day, day_numbers, layout.export_day(day))
-        return manifest.select(F.lit(day).alias("batch_date"), *MANIFEST_COLUMNS)
+    each date.
 
+    The folder of each day is emptied first, so that no customer of an earlier run stays; then one
+    write fills them all, sharing the rows out to tasks whatever the size of a day.
+    """
     if not days:
         return
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(days)))) as pool:
-        manifests = list(pool.map(export_day, days))
-    union = manifests[0]
-    for m in manifests[1:]:
-        union = union.unionByName(m)
-    write_by_day(union.select(*MANIFEST_COLUMNS, "batch_date"), layout.manifest)
+    features = features.where(_in(days))
+    nothing = numbers.where(F.lit(False)).select("customer_no", "customer_binary")
+    for day in days:
+        nothing.write.mode("overwrite").partitionBy("customer_no").csv(layout.export_day(day))
+    manifest = write_customer_export(features, numbers, layout.export, group_cols=["batch_date"])
+    write_by_day(manifest.select(*MANIFEST_COLUMNS, "batch_date"), layout.manifest)
 
 
 def finished_dates(spark: SparkSession, layout: Layout) -> set[dt.date]:
@@ -234,6 +221,11 @@ def run_days(
     if not days:
         return
     extract_stage(raw, layout, days, tz)
+    _run_extracted(spark, layout, days)
+
+
+def _run_extracted(spark: SparkSession, layout: Layout, days: Sequence[dt.date]) -> None:
+    """Transform and load batches whose flat events are stored, then mark them finished."""
     transform_stage(spark, layout, days)
     load_stage(spark, layout, days)
     _mark_finished(spark, layout, days)
@@ -246,9 +238,7 @@ def run_ingested(spark: SparkSession, layout: Layout) -> list[dt.date]:
     days = [r["batch_date"] for r in events.select("batch_date").distinct().sort("batch_date").collect()]
     if days:
         write_by_day(events, layout.flat)
-        transform_stage(spark, layout, days)
-        load_stage(spark, layout, days)
-        _mark_finished(spark, layout, days)
+        _run_extracted(spark, layout, days)
     return days
 
 

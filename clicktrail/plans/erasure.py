@@ -1,9 +1,9 @@
 """Erasing visitors from everything that the daily runs have stored.
 
 Exports hold no visitor id. They are written again from the features that are left, under the
-customer numbers they had, so every other row stays as it was. For each date the export is
-replaced first, then the features and last the flat events: a run that stops still finds the
-visitors in what it has yet to do.
+customer numbers they had, so every other row stays as it was. The features are replaced first,
+then the exports and last the flat events, which tell the dates to work on: a run that stops
+still finds the visitors there when it starts again.
 """
 
 from __future__ import annotations
@@ -42,28 +42,33 @@ def erase_visitors(spark: SparkSession, layout: daily.Layout, visitors: DataFram
     visitors = scratch.store(visitors.select("user_binary").where("user_binary IS NOT NULL").distinct(), "visitors")
     days = sorted(daily.finished_dates(spark, layout))
     exported = _by_day(daily.read_exports(spark, layout, days))
-    report, steps = [], []
-    for name, path, rows in (
-        ("features", layout.features, daily.read_features(spark, layout)),
-        ("flat", layout.flat, daily.read_flat(spark, layout.flat)),
-    ):
-        before = _by_day(rows)
-        found = _by_day(rows.join(visitors, "user_binary", "left_semi"))
-        touched = [day for day in days if found.get(day)]
-        rest = rows.where(F.col("batch_date").isin(touched)).join(visitors, "user_binary", "left_anti")
-        rest = scratch.store(rest.select(*rows.columns), name)
+    features, flat = daily.read_features(spark, layout), daily.read_flat(spark, layout.flat)
+    report, counts = [], {}
+    for name, rows in (("features", features), ("flat", flat)):
+        before, found = _by_day(rows), _by_day(rows.join(visitors, "user_binary", "left_semi"))
         report += [(day, name, found.get(day, 0), before.get(day, 0) - found.get(day, 0)) for day in days]
-        steps.append((rest, path, touched, [day for day in touched if before[day] == found[day]]))
-    rest, _, touched, emptied = steps[0]
+        counts[name] = before, found
+    touched = [day for day in days if any(found.get(day) for _, found in counts.values())]
+
+    def erase(name: str, rows: DataFrame, path: str) -> None:
+        """The rows left are read from the folders that they replace: a write by date puts its
+        files in place only when all are complete."""
+        before, found = counts[name]
+        these = [day for day in touched if found.get(day)]
+        if these:
+            rest = rows.where(F.col("batch_date").isin(these)).join(visitors, "user_binary", "left_anti")
+            daily.write_by_day(rest.select(*rows.columns), path)
+            _empty(rows, path, [day for day in these if before[day] == found[day]])
+
+    erase("features", features, layout.features)
     if touched:
         manifest = scratch.store(daily.read_manifest(spark, layout, touched), "manifest")
-        daily.export_days(layout, rest, manifest.select("batch_date", "customer_binary", "customer_no"), touched)
-        _empty(manifest, layout.manifest, emptied)
-    for rest, path, touched, emptied in steps:
-        if touched:
-            daily.write_by_day(rest, path)
-            _empty(rest, path, emptied)
-    now = exported | dict.fromkeys(steps[0][2], 0) | _by_day(daily.read_exports(spark, layout, steps[0][2]))
+        numbers = manifest.select("batch_date", "customer_binary", "customer_no")
+        daily.export_days(layout, daily.read_features(spark, layout), numbers, touched)
+        left = {r["batch_date"] for r in daily.read_features(spark, layout).select("batch_date").distinct().collect()}
+        _empty(manifest, layout.manifest, [day for day in touched if day not in left])
+    erase("flat", flat, layout.flat)
+    now = exported | dict.fromkeys(touched, 0) | _by_day(daily.read_exports(spark, layout, touched))
     report += [(day, "export", exported.get(day, 0) - now.get(day, 0), now.get(day, 0)) for day in days]
     scratch.drop()
     return spark.createDataFrame(report, ERASURE_SCHEMA)

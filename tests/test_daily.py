@@ -5,13 +5,17 @@ import glob
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from clicktrail.jobs import transform
 from clicktrail.jobs.transform import flat_events
+from clicktrail.operators.export import number_customers
 from clicktrail.operators.features import journey_features
 from clicktrail.plans import daily, erasure
-from clicktrail.schemas import EXPORT_COLUMNS
+from clicktrail.schemas import EXPORT_COLUMNS, FEATURE_SCHEMA
+from clicktrail.session import materialize
 from clicktrail.sources.tables import read_raw_events
 
 
@@ -62,6 +66,27 @@ def test_backfill_resumes_after_a_stop(spark, sf0001, tmp_path):
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
 
 
+def test_days_are_exported_by_one_write_that_leaves_no_earlier_customer(spark, out_dir, monkeypatch):
+    layout, days = daily.Layout(out_dir), [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+    schema = StructType([*FEATURE_SCHEMA.fields, StructField("batch_date", DateType())])
+    writes, write = [], daily.write_customer_export
+    monkeypatch.setattr(daily, "write_customer_export", lambda *args, **options: writes.append(args[2]) or write(*args, **options))
+
+    def export(rows, days):
+        """Made-up features, (day, customer) each."""
+        features = [(c, "u", *[0.0] * 4, *[1] * 11, day) for day, c in rows]
+        stored = materialize(spark.createDataFrame(features, schema), "features")
+        daily.export_days(layout, stored, number_customers(stored, ["batch_date"]), days)
+        return Counter((r.batch_date, r.customer_no, r.customer_binary) for r in daily.read_exports(spark, layout, days_stored).collect())
+
+    a, b, c = days_stored = days
+    first = export([(a, "x"), (a, "y"), (a, "y"), (b, "y"), (b, None), (c, "z")], days)
+    assert first == Counter({(a, 1, "x"): 1, (a, 2, "y"): 2, (b, 1, "y"): 1, (b, 0, None): 1, (c, 1, "z"): 1})
+    assert len(writes) == 1
+    # The first day comes again with one customer, the second with none.
+    assert export([(a, "y")], [a, b]) == Counter({(a, 1, "y"): 1, (c, 1, "z"): 1})
+
+
 def test_ingest_stores_and_reingest_replaces(spark, sf0001, out_dir):
     from clicktrail.jobs.ingest import quarantined_lines
     from clicktrail.sources.tables import read_table
@@ -147,3 +172,21 @@ def test_erased_visitors_are_gone_from_every_table(spark, sf0001, out_dir):
     gone = spark.createDataFrame([(name,) for name in names], "user_binary string")
     again = erasure.erase_visitors(spark, layout, gone).collect()
     assert all(r.n_erased == 0 and r.n_left == report[r.batch_date, r.stored_table][1] for r in again)
+
+
+def test_a_stopped_erasure_is_completed_by_the_next(spark, sf0001, tmp_path, monkeypatch):
+    raw = read_raw_events(spark, sf0001)
+    days = daily.batch_dates(raw)[:1]
+    layout = daily.Layout(str(tmp_path))
+    daily.run_days(spark, raw, layout, days)
+    gone = daily.read_flat(spark, layout.flat).select("user_binary").where("user_binary < 'V'").distinct().localCheckpoint()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(daily, "export_days", stop)
+        erasure.erase_visitors(spark, layout, gone)
+    report = {r.stored_table: r for r in erasure.erase_visitors(spark, layout, gone).collect()}
+    assert report["export"].n_erased == report["flat"].n_erased > 0
+    assert report["export"].n_left == report["features"].n_left == daily.read_exports(spark, layout, days).count() > 0
