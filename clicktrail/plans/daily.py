@@ -289,15 +289,18 @@ def backfill(
 ) -> DataFrame:
     """Run every batch date with data in ``[first, last]``, skipping dates already finished.
 
-    Dates are processed ``days_per_run`` at a time (each still its own batch) and marked
-    finished per group, so a stop loses at most the group in flight, which is redone whole.
+    The landed records are read and extracted once for all these dates. Dates are then processed
+    ``days_per_run`` at a time (each still its own batch) and marked finished per group. After a
+    stop, every date not marked is redone whole, from its landed records.
     Returns the union of the per-date manifests.
     """
     days = batch_dates(raw, first, last)
     done = finished_dates(spark, layout)
     todo = [d for d in days if d not in done]
+    if todo:
+        extract_stage(raw, layout, todo, tz)
     for i in range(0, len(todo), days_per_run):
-        run_days(spark, raw, layout, todo[i : i + days_per_run], tz)
+        _run_extracted(spark, layout, todo[i : i + days_per_run])
     if not days:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     return read_manifest(spark, layout, days)

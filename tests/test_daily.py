@@ -66,6 +66,16 @@ def test_backfill_resumes_after_a_stop(spark, sf0001, tmp_path):
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
 
 
+def test_backfill_reads_the_landed_records_once(spark, sf0001, out_dir, monkeypatch):
+    raw = read_raw_events(spark, sf0001)
+    days = daily.batch_dates(raw)[:3]
+    extracted, extract = [], daily.extract_stage
+    monkeypatch.setattr(daily, "extract_stage", lambda raw, layout, days, tz: extracted.append(days) or extract(raw, layout, days, tz))
+    manifest = daily.backfill(spark, raw, daily.Layout(out_dir), days[0], days[-1], days_per_run=2)
+    assert extracted == [days]
+    assert {r.batch_date for r in manifest.collect()} == set(days)
+
+
 def test_days_are_exported_by_one_write_that_leaves_no_earlier_customer(spark, out_dir, monkeypatch):
     layout, days = daily.Layout(out_dir), [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
     schema = StructType([*FEATURE_SCHEMA.fields, StructField("batch_date", DateType())])
